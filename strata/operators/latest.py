@@ -1,14 +1,11 @@
 """Keeping one row per key: the newest version, by a total order.
 
-Two plans, both skew-safe because each reduces rows *before* the shuffle:
-
-* :func:`greatest_per_key` when every ordering column ranks "greater wins"
-  with NULL lowest: a ``max`` over a struct, which Spark aggregates partially
-  on the map side, so a key on a third of the rows still ships one row per
-  map task.
-* :func:`first_per_key` for mixed directions: ``row_number() == 1`` over the
-  key, which the optimizer turns into a window group limit that also runs
-  partially before the exchange.
+The plan is skew-safe because it reduces rows *before* the shuffle:
+``row_number() == 1`` over the key, which the optimizer turns into a window
+group limit that runs partially before the exchange: each map task keeps
+one row per key, so a key holding a third of the rows still ships at most
+one row per map task.  (A ``max`` over a struct gives the same answer but
+needs a sort-based aggregate; measured slower.)
 """
 
 from __future__ import annotations
@@ -24,16 +21,13 @@ def greatest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     """One row per ``keys``: the row greatest by ``order`` compared left to right,
     NULL lowest.  ``carry`` columns ride along (default: every other column);
     the greatest row by ``order + carry`` wins, so ties on ``order`` are broken
-    by the carried columns too.
+    by the carried columns too and the pick is deterministic.
     """
     keys = list(keys)
     carry = [c for c in (carry if carry is not None else df.columns)
              if c not in keys and c not in order]
-    fields = list(order) + carry
-    packed = F.max(F.struct(*[F.col(c) for c in fields])).alias("_top")
-    return (df.groupBy(*keys).agg(packed)
-            .select(*keys, *[F.col(f"_top.{c}").alias(c) for c in fields])
-            .select(*[c for c in df.columns if c in keys or c in fields]))
+    ranking = [F.col(c).desc_nulls_last() for c in list(order) + carry]
+    return first_per_key(df, keys, ranking)
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:

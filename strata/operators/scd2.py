@@ -109,32 +109,40 @@ def expire_changed(history: DataFrame, source: DataFrame, keys: Sequence[str],
             .select(*history.columns))
 
 
-def merge(history: DataFrame, source: DataFrame, keys: Sequence[str], as_of: _dt.date,
-          compare: str = "columns") -> DataFrame:
-    """The whole history after merging ``source`` (unique, non-NULL keys) on ``as_of``.
-
-    One full outer join of the current versions to the source on the key.
-    Each joined row yields its old version (closed when the key changed) and,
-    for exactly one row per key, the new version when the key changed or had
-    no current version.  A window over the key, on the join's own
-    partitioning, decides "changed" for keys holding several current rows.
-    Closed versions bypass the join and are unioned back.
-    """
+def _merge_frame(history: DataFrame, source: DataFrame, keys: Sequence[str],
+                 compare: str) -> DataFrame:
+    """Current versions fully outer joined to the source on the key, with
+    ``_changed`` (some current version of the key differs) and ``_rn`` (exactly
+    one row per key has 1)."""
     cols = check_source(history, source, keys)
-    hist_cols = history.columns
     keys = list(keys)
-    h = current_rows(history).select(*keys, F.struct(*hist_cols).alias("h"))
+    h = current_rows(history).select(*keys, F.struct(*history.columns).alias("h"))
     s = source.select(*keys, F.struct(*source.columns).alias("s"))
     j = h.join(s, keys, "full_outer")
     differs = F.when(F.col("h").isNotNull() & F.col("s").isNotNull(),
                      _differs("h", "s", cols, compare))
     w = Window.partitionBy(*keys).orderBy(F.col(f"h.{VALID_FROM}").asc_nulls_first())
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    j = j.select(
+    return j.select(
         "h", "s",
         (F.max(F.coalesce(differs, F.lit(False)).cast("int")).over(whole) == 1).alias("_changed"),
         F.row_number().over(w).alias("_rn"),
     )
+
+
+def merge(history: DataFrame, source: DataFrame, keys: Sequence[str], as_of: _dt.date,
+          compare: str = "columns") -> DataFrame:
+    """The whole history after merging ``source`` (unique, non-NULL keys) on ``as_of``.
+
+    One full outer join of the current versions to the source on the key.
+    Each joined row yields its old version (closed when the key changed) and,
+    for exactly one row per key, the new version when the key changed or had
+    no current version.  A window over the key, on the join's own
+    partitioning, decides "changed" for keys holding several current rows.
+    Closed versions bypass the join and are unioned back.
+    """
+    hist_cols = history.columns
+    j = _merge_frame(history, source, keys, compare)
     changed = F.col("_changed")
     new_day = F.lit(as_of).cast("date")
     old_version = F.when(F.col("h").isNotNull(), F.struct(
@@ -158,8 +166,64 @@ def merge(history: DataFrame, source: DataFrame, keys: Sequence[str], as_of: _dt
     return closed_rows(history).unionByName(merged)
 
 
+def merge_stats(history: DataFrame, source: DataFrame, keys: Sequence[str],
+                compare: str = "columns") -> DataFrame:
+    """One row of what a merge of ``source`` does: changed, new, unchanged and
+    absent keys, and the number of current rows after it, from one
+    aggregation over the same join the merge uses."""
+    j = _merge_frame(history, source, keys, compare)
+    first = F.col("_rn") == 1
+    has_h, has_s, changed = F.col("h").isNotNull(), F.col("s").isNotNull(), F.col("_changed")
+    return j.agg(
+        F.count_if(first & has_s & changed).cast("long").alias("changed_keys"),
+        F.count_if(first & has_s & ~has_h).cast("long").alias("new_keys"),
+        F.count_if(first & has_s & has_h & ~changed).cast("long").alias("unchanged_keys"),
+        F.count_if(first & ~has_s & has_h).cast("long").alias("absent_keys"),
+        (F.count_if(has_h & ~changed) + F.count_if(first & has_s & (changed | ~has_h)))
+        .cast("long").alias("current_after"),
+    )
+
+
 def as_of_date(history: DataFrame, t: _dt.date) -> DataFrame:
     """Versions valid on day ``t`` (inclusive ends; inverted ranges match nothing)."""
     day = F.lit(t).cast("date")
     return history.where((F.col(VALID_FROM) <= day)
                          & (F.col(VALID_TO).isNull() | (F.col(VALID_TO) >= day)))
+
+
+def integrity_report(history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the counts of Type 2 rule breaks; only keys with a break.
+
+    ``overlap_pairs`` counts unordered pairs of versions sharing a day without
+    forming the pairs: two non-empty ranges either overlap or one ends before
+    the other starts, so overlaps = C(n, 2) - #(i, j with end_i < start_j).
+    The second term is a sweep over start and end events sorted per key, a
+    running sum of ends seen before each start.
+    """
+    keys = list(keys)
+    start, end = F.col(VALID_FROM), F.col(VALID_TO)
+    inverted = end.isNotNull() & (end < start)
+    spans = history.where(start.isNotNull() & ~F.coalesce(inverted, F.lit(False)))
+    events = (spans.select(*keys, start.alias("_day"), F.lit(0).alias("_kind"))
+              .unionByName(spans.where(end.isNotNull())
+                           .select(*keys, end.alias("_day"), F.lit(1).alias("_kind"))))
+    w = (Window.partitionBy(*keys).orderBy("_day", "_kind")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ended_before = (events.withColumn("_ends", F.sum("_kind").over(w))
+                    .where(F.col("_kind") == 0)
+                    .groupBy(*keys)
+                    .agg(F.count(F.lit(1)).alias("_n"), F.sum("_ends").alias("_apart")))
+    pairs = ended_before.select(
+        *keys, ((F.col("_n") * (F.col("_n") - 1)) / 2 - F.col("_apart")).cast("long")
+        .alias("overlap_pairs"))
+    counts = history.groupBy(*keys).agg(
+        F.count_if(is_current()).cast("long").alias("current_rows"),
+        F.count_if(F.coalesce(inverted, F.lit(False))).cast("long").alias("inverted_rows"),
+        F.count_if(~F.col(IS_CURRENT).eqNullSafe(end.isNull())).cast("long")
+        .alias("flag_mismatches"))
+    out = (counts.join(pairs, keys, "left")
+           .select(*keys, "current_rows", "inverted_rows",
+                   F.coalesce("overlap_pairs", F.lit(0)).cast("long").alias("overlap_pairs"),
+                   "flag_mismatches"))
+    return out.where((F.col("current_rows") > 1) | (F.col("inverted_rows") > 0)
+                     | (F.col("overlap_pairs") > 0) | (F.col("flag_mismatches") > 0))

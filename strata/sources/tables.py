@@ -90,12 +90,16 @@ class TableStore:
             raise FileNotFoundError(f"table {layer}.{name} does not exist under {self.root}")
         return self.spark.read.parquet(path)
 
-    def replace(self, df: DataFrame, layer: str, name: str) -> str:
+    def replace(self, df: DataFrame, layer: str, name: str,
+                partition_by: list[str] | None = None) -> str:
         """Publish ``df`` as the new content of ``layer.name``; returns the version folder."""
         numbers = self._all_version_numbers(layer, name)
         nxt = (numbers[-1] + 1) if numbers else 1
         path = f"{self.table_dir(layer, name)}/{VERSION_PREFIX}{nxt:08d}"
-        df.write.mode("errorifexists").parquet(path)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
         return path
 
     def append(self, df: DataFrame, layer: str, name: str) -> str:
@@ -106,6 +110,28 @@ class TableStore:
         df.write.mode("append").parquet(path)
         return path
 
+    def mark(self, layer: str, name: str, label: str) -> None:
+        """Tag the current version with an empty ``_<label>`` file.
+
+        Readers skip names starting with ``_`` unless they contain ``=``
+        (a partition folder), so a label must not contain ``=``.
+        """
+        if "=" in label:
+            raise ValueError("a tag label must not contain '='")
+        path = self.current_path(layer, name)
+        if path is None:
+            raise FileNotFoundError(f"table {layer}.{name} does not exist under {self.root}")
+        fs, hpath = _fs(self.spark, f"{path}/_{label}")
+        fs.create(hpath, True).close()
+
+    def marks(self, layer: str, name: str) -> list[str]:
+        """Labels of the current version's tags."""
+        path = self.current_path(layer, name)
+        if path is None:
+            return []
+        return [e[1:] for e, is_dir in list_dir(self.spark, path)
+                if not is_dir and e.startswith("_") and e != COMMIT_MARKER]
+
     def replace_if_rows(self, df: DataFrame, layer: str, name: str) -> bool:
         """Replace only when ``df`` has a row; an empty result keeps the old table."""
         if df.isEmpty():
