@@ -67,8 +67,10 @@ SELECT release_date, day_offset, month_offset, year_offset,
 FROM o
 """
 
-DATE_DIMENSION_BUILD_SQL = """
-WITH run AS (SELECT max(snapshot_date) AS as_of FROM release_snapshots),
+def date_dimension_sql(as_of_sql: str = "(SELECT max(snapshot_date) FROM release_snapshots)") -> str:
+    """Reference SQL of the calendar for the run day given by ``as_of_sql``."""
+    return f"""
+WITH run AS (SELECT {as_of_sql} AS as_of),
      spine AS (
        SELECT CAST(d AS DATE) AS date_actual
        FROM generate_series(TIMESTAMP '2025-01-01',
@@ -98,6 +100,9 @@ FROM spine, run
 """
 
 
+DATE_DIMENSION_BUILD_SQL = date_dimension_sql()
+
+
 def date_spine(spark: SparkSession, data_dir: str, start: _dt.date | None = None,
                end: _dt.date | None = None) -> DataFrame:
     """One row per day from ``start`` to ``end``, both included.
