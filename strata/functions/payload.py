@@ -105,7 +105,7 @@ def _date_from_parts(y: Column, m: Column, d: Column) -> Column:
     text = F.concat(F.lpad(y.cast("string"), 4, "0"), F.lit("-"),
                     F.lpad(m.cast("string"), 2, "0"), F.lit("-"),
                     F.lpad(d.cast("string"), 2, "0"))
-    return F.when(ok, F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(ok, F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def normalise_release_date(entry) -> tuple[Column, Column]:
@@ -121,8 +121,8 @@ def normalise_release_date(entry) -> tuple[Column, Column]:
     from_object = F.when(kind.startswith("OBJECT"), _date_from_parts(
         _integer_part(node, "year"), _integer_part(node, "month"), _integer_part(node, "day")))
     s = F.when(kind == "STRING", F.try_variant_get(node, "$", "string"))
-    from_text = (F.when(s.rlike(ISO_DATE_TEXT), F.try_to_date(s, F.lit("yyyy-MM-dd")))
-                 .when(s.rlike(DAY_MONTH_YEAR_TEXT), F.try_to_date(s, F.lit("d MMM yyyy"))))
+    from_text = (F.when(s.rlike(ISO_DATE_TEXT), F.try_to_date(s, "yyyy-MM-dd"))
+                 .when(s.rlike(DAY_MONTH_YEAR_TEXT), F.try_to_date(s, "d MMM yyyy")))
     release_date = F.coalesce(from_object, from_text)
     form = (F.when(from_object.isNotNull(), F.lit("object"))
             .when(from_text.isNotNull(), F.lit("text")))
