@@ -36,13 +36,19 @@ class Star:
     are computed once and checkpointed rather than recomputed per consumer.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, as_of: _dt.date | None = None):
-        self.inputs = Inputs(spark, data_dir)
-        self.as_of = as_of or self.inputs.history_run_day()
-        latest = latest_films(self.inputs.history).checkpoint(eager=True)
-        self.film_dim = build_film_dimension(latest, self.inputs.film_dim).checkpoint(eager=True)
-        self.fact = build_fact(latest, self.film_dim)
-        self.calendar = build_calendar(spark, self.as_of)
+    def __init__(self, film_dim: DataFrame, fact: DataFrame, calendar: DataFrame,
+                 as_of: _dt.date, inputs: Inputs | None = None):
+        self.film_dim, self.fact, self.calendar = film_dim, fact, calendar
+        self.as_of, self.inputs = as_of, inputs
+
+    @classmethod
+    def build(cls, spark: SparkSession, data_dir: str, as_of: _dt.date | None = None) -> "Star":
+        inputs = Inputs(spark, data_dir)
+        as_of = as_of or inputs.history_run_day()
+        latest = latest_films(inputs.history).checkpoint(eager=True)
+        film_dim = build_film_dimension(latest, inputs.film_dim).checkpoint(eager=True)
+        return cls(film_dim, build_fact(latest, film_dim), build_calendar(spark, as_of), as_of,
+                   inputs)
 
     def rows(self) -> DataFrame:
         """Fact joined to film and calendar: one descriptive row per film release."""
@@ -57,7 +63,7 @@ class Star:
 
 def release_star_rows(spark: SparkSession, data_dir: str, as_of: _dt.date | None = None) -> DataFrame:
     """One row per fact with its film and calendar attributes."""
-    return Star(spark, data_dir, as_of).rows().select(
+    return Star.build(spark, data_dir, as_of).rows().select(
         FILM_KEY, FILM_ID, "movie_title", "date_actual", "day_name", "week_of_year",
         "day_offset", "release_count")
 
@@ -65,7 +71,7 @@ def release_star_rows(spark: SparkSession, data_dir: str, as_of: _dt.date | None
 def weekly_release_counts(spark: SparkSession, data_dir: str,
                           as_of: _dt.date | None = None) -> DataFrame:
     """Upcoming releases per (calendar year, ISO week)."""
-    return (Star(spark, data_dir, as_of).upcoming()
+    return (Star.build(spark, data_dir, as_of).upcoming()
             .groupBy("year_actual", "week_of_year")
             .agg(F.count(F.lit(1)).cast("long").alias("film_count"),
                  F.sum("release_count").cast("long").alias("total_releases")))
@@ -74,7 +80,7 @@ def weekly_release_counts(spark: SparkSession, data_dir: str,
 def genre_release_counts(spark: SparkSession, data_dir: str,
                          as_of: _dt.date | None = None) -> DataFrame:
     """Distinct upcoming films per genre and release month, through the genre bridge."""
-    star = Star(spark, data_dir, as_of)
+    star = Star.build(spark, data_dir, as_of)
     genres = build_genre_dimension(star.film_dim)
     links = build_genre_bridge(star.film_dim, genres).join(genres, "sk_genre")
     films = star.upcoming().select(FILM_KEY, F.date_format("date_actual", "yyyy-MM")
@@ -87,7 +93,7 @@ def genre_release_counts(spark: SparkSession, data_dir: str,
 def actor_release_counts(spark: SparkSession, data_dir: str,
                          as_of: _dt.date | None = None) -> DataFrame:
     """The 100 actors in most upcoming films, ties by name in code-point order."""
-    star = Star(spark, data_dir, as_of)
+    star = Star.build(spark, data_dir, as_of)
     actors = build_actor_dimension(star.film_dim, star.inputs.actor_keys)
     links = build_actor_bridge(star.film_dim, actors)
     counts = (star.upcoming().select(FILM_KEY).join(links, FILM_KEY, "inner")
@@ -118,7 +124,7 @@ def upcoming_report_rows(star: Star, size: int = REPORT_SIZE) -> DataFrame:
 def upcoming_releases_report(spark: SparkSession, data_dir: str,
                              as_of: _dt.date | None = None) -> DataFrame:
     """Write and return the next-20-releases report dataset."""
-    report = upcoming_report_rows(Star(spark, data_dir, as_of))
+    report = upcoming_report_rows(Star.build(spark, data_dir, as_of))
     store = work_store(spark, "reports")
     store.replace(report, "gold", "upcoming_releases")
     return store.read("gold", "upcoming_releases")

@@ -44,6 +44,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def list_dir(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
     """(name, is_directory) of the entries of a folder; empty when it is missing."""
     fs, hpath = _fs(spark, path)
