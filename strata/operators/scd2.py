@@ -227,3 +227,83 @@ def integrity_report(history: DataFrame, keys: Sequence[str]) -> DataFrame:
                    "flag_mismatches"))
     return out.where((F.col("current_rows") > 1) | (F.col("inverted_rows") > 0)
                      | (F.col("overlap_pairs") > 0) | (F.col("flag_mismatches") > 0))
+
+
+def replay(initial: DataFrame, sources: DataFrame, keys: Sequence[str], day_col: str,
+           compare: str = "columns") -> tuple[DataFrame, DataFrame]:
+    """Merging every day of ``sources`` in day order, computed in one pass.
+
+    ``sources`` holds one row per (day, key).  Returns (history after the last
+    day, one statistics row per day), equal to merging day by day with
+    :func:`merge` and :func:`merge_stats`, at the cost of a few shuffles
+    instead of one job per day.
+
+    Per key, only its own days matter: on its first day it is new (no
+    current version), changed (some current version differs) or unchanged;
+    afterwards it is changed exactly when its content differs from its
+    previous day's (a lag over the key's days).  Each change or first
+    appearance opens a version that a ``lead`` over the key's openings closes;
+    the initial current versions close the day before the key's first opening.
+    The per-day counts come from running sums over the per-day totals, whose
+    size is the number of days, not rows.
+    """
+    keys = list(keys)
+    cols = check_source(initial, sources.drop(day_col), keys)
+    hist_cols = initial.columns
+    by_day = Window.partitionBy(*keys).orderBy(day_col)
+    src = sources.select(day_col, *keys, F.struct(*cols).alias("c"))
+    src = src.select("*", F.lag("c").over(by_day).alias("p"),
+                     (F.row_number().over(by_day) == 1).alias("first"))
+    cur = current_rows(initial)
+    n0 = cur.groupBy(*keys).agg(F.count(F.lit(1)).alias("n0"))
+    firsts = src.where("first").select(*keys, F.col("c").alias("c1"))
+    first_diff = (cur.select(*keys, F.struct(*cols).alias("h")).join(firsts, keys, "inner")
+                  .groupBy(*keys)
+                  .agg(F.max(_differs("h", "c1", cols, compare).cast("int")).alias("fd")))
+    status = (src.join(n0, keys, "left").join(first_diff, keys, "left")
+              .select(day_col, *keys, "c", F.coalesce("n0", F.lit(0)).alias("n0"),
+                      F.when(F.col("first") & F.col("n0").isNull(), F.lit("new"))
+                      .when(F.col("first") & (F.col("fd") == 1), F.lit("changed"))
+                      .when(F.col("first"), F.lit("unchanged"))
+                      .when(_differs("p", "c", cols, compare), F.lit("changed"))
+                      .otherwise(F.lit("unchanged")).alias("status")))
+    status = status.checkpoint(eager=True)
+
+    opens = status.where(F.col("status") != "unchanged")
+    next_open = F.lead(day_col).over(Window.partitionBy(*keys).orderBy(day_col))
+    new_day = F.col(day_col).cast("date")
+    versions = opens.select(
+        *[F.col(f"c.{c}").cast(initial.schema[c].dataType).alias(c) if c in cols
+          else (F.col(c) if c in keys else F.lit(None).cast(initial.schema[c].dataType).alias(c))
+          for c in hist_cols if c not in VALIDITY],
+        new_day.alias(VALID_FROM), F.date_sub(next_open, 1).alias(VALID_TO),
+        next_open.isNull().alias(IS_CURRENT))
+    first_open = opens.groupBy(*keys).agg(F.min(day_col).alias("_f"))
+    closed_initial = (cur.join(first_open, keys, "left")
+                      .withColumns({
+                          VALID_TO: F.when(F.col("_f").isNotNull(), F.date_sub("_f", 1))
+                          .otherwise(F.col(VALID_TO)),
+                          IS_CURRENT: F.when(F.col("_f").isNotNull(), F.lit(False))
+                          .otherwise(F.col(IS_CURRENT))})
+                      .select(*hist_cols))
+    history = (closed_rows(initial).unionByName(closed_initial)
+               .unionByName(versions.select(*hist_cols)))
+
+    t0 = cur.count()
+    k0 = n0.count()
+    increments = (opens.join(first_open, keys, "inner").where(F.col(day_col) == F.col("_f"))
+                  .groupBy(day_col).agg(F.sum(1 - F.col("n0")).alias("inc")))
+    per_day = (status.groupBy(day_col).agg(
+        F.count_if(F.col("status") == "changed").cast("long").alias("changed_keys"),
+        F.count_if(F.col("status") == "new").cast("long").alias("new_keys"),
+        F.count_if(F.col("status") == "unchanged").cast("long").alias("unchanged_keys"))
+        .join(increments, day_col, "left"))
+    running = Window.orderBy(day_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.orderBy(day_col).rowsBetween(Window.unboundedPreceding, -1)
+    stats = per_day.select(
+        day_col, "changed_keys", "new_keys", "unchanged_keys",
+        (F.lit(k0) + F.coalesce(F.sum("new_keys").over(before), F.lit(0))
+         - F.col("changed_keys") - F.col("unchanged_keys")).cast("long").alias("absent_keys"),
+        (F.lit(t0) + F.sum(F.coalesce("inc", F.lit(0))).over(running)).cast("long")
+        .alias("current_after"))
+    return history, stats

@@ -337,9 +337,7 @@ def release_date_slips(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_daily_sources(inputs: Inputs, store: TableStore) -> list[_dt.date]:
     """Reduce every snapshot day to one row per key in one pass, written by day
     so that each replayed day reads only its own partition; returns the days."""
-    staged = latest_per_merge_key(inputs.snapshots, extra_keys=["snapshot_date"])
-    staged = staged.where(F.col(MERGE_KEY).isNotNull()).select("snapshot_date", *LANDING_COLUMNS)
-    store.replace(staged, "work", "daily_sources", partition_by=["snapshot_date"])
+    store.replace(daily_sources(inputs), "work", "daily_sources", partition_by=["snapshot_date"])
     days = store.read("work", "daily_sources").select("snapshot_date").distinct()
     return sorted(r[0] for r in days.collect())
 
@@ -400,13 +398,34 @@ def history_backfill(spark: SparkSession, data_dir: str, store: TableStore | Non
     return store.read(BRONZE_LAYER, HISTORY_TABLE).select(*HISTORY_COLUMNS)
 
 
+def daily_sources(inputs: Inputs) -> DataFrame:
+    """Every snapshot day reduced to one row per merge key (all days in one pass)."""
+    staged = latest_per_merge_key(inputs.snapshots, extra_keys=["snapshot_date"])
+    return staged.where(F.col(MERGE_KEY).isNotNull()).select("snapshot_date", *LANDING_COLUMNS)
+
+
 def history_change_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per replayed day: changed, new, unchanged and absent keys, current rows after."""
-    store = work_store(spark, "replay")
-    stats = replay_history(spark, Inputs(spark, data_dir), store, with_stats=True)
-    schema = ("snapshot_date date, changed_keys bigint, new_keys bigint, unchanged_keys bigint, "
-              "absent_keys bigint, current_after bigint")
-    return spark.createDataFrame(stats, schema)
+    """Per replayed day: changed, new, unchanged and absent keys, current rows after.
+
+    Computed in one pass over all days (see :func:`strata.operators.scd2.replay`),
+    equal to replaying day by day.
+    """
+    inputs = Inputs(spark, data_dir)
+    scd2.check_merge_date(inputs.history, inputs.snapshots.agg(F.min("snapshot_date")).first()[0])
+    _, stats = scd2.replay(inputs.history, daily_sources(inputs), [MERGE_KEY], "snapshot_date")
+    return stats
+
+
+def history_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history after replaying every snapshot day, computed in one pass.
+
+    Same rows as :func:`history_backfill`, without writing a version per day:
+    the choice when a whole backfill is rebuilt at once.
+    """
+    inputs = Inputs(spark, data_dir)
+    scd2.check_merge_date(inputs.history, inputs.snapshots.agg(F.min("snapshot_date")).first()[0])
+    rebuilt, _ = scd2.replay(inputs.history, daily_sources(inputs), [MERGE_KEY], "snapshot_date")
+    return rebuilt.select(*HISTORY_COLUMNS)
 
 
 # ---------------------------------------------------------------- rules

@@ -113,19 +113,21 @@ def _merge_completed_days(spark: SparkSession, store: TableStore, raw_folder: st
 
 
 def stream_snapshot_history(spark: SparkSession, source: DataFrame, seed_history: DataFrame,
-                            work_dir: str) -> DataFrame:
+                            work_dir: str, input_complete: bool = False) -> DataFrame:
     """Maintain the history from a stream of snapshot rows.
 
-    Rows are staged per batch and day; a day is merged once, when it is
+    Rows are staged per batch, sorted by day so that Parquet row-group
+    statistics let a day's read skip the rest; a day is merged once, when it is
     complete, and the history version written for it is tagged with the day,
-    so a restart skips every merged day.  When the stream has caught up with
-    its input, the remaining days are merged too.
+    so a restart skips every merged day.  With ``input_complete`` (the whole
+    table has arrived) the days still open are merged once the stream has
+    caught up; otherwise they wait for later rows.
     """
     store = TableStore(spark, f"{work_dir}/warehouse")
     raw = f"{work_dir}/staged_snapshots"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(batch, raw, batch_id, partition_by=["snapshot_date"])
+        write_batch_once(batch.sortWithinPartitions("snapshot_date"), raw, batch_id)
         newest = read_batches(spark, raw, schemas.RELEASE_SNAPSHOTS).agg(
             F.to_date(F.max("loaded_at"))).first()[0]
         if newest is not None:
@@ -134,7 +136,8 @@ def stream_snapshot_history(spark: SparkSession, source: DataFrame, seed_history
     query = (source.writeStream.option("checkpointLocation", f"{work_dir}/checkpoint")
              .foreachBatch(each_batch).trigger(availableNow=True).start())
     _run(query)
-    _merge_completed_days(spark, store, raw, seed_history, None)
+    if input_complete:
+        _merge_completed_days(spark, store, raw, seed_history, None)
     if store.exists(BRONZE_LAYER, HISTORY_TABLE):
         return store.read(BRONZE_LAYER, HISTORY_TABLE).select(*schemas.HISTORY_COLUMNS)
     return seed_history
@@ -142,11 +145,15 @@ def stream_snapshot_history(spark: SparkSession, source: DataFrame, seed_history
 
 def snapshot_stream_history(spark: SparkSession, data_dir: str,
                             work_dir: str | None = None) -> DataFrame:
-    """The history maintained from the snapshot stream, once every day is complete."""
+    """The history maintained from the snapshot stream, once every day is complete.
+
+    The stored table is read to its end, so the stream's input is complete
+    when it has caught up.
+    """
     inputs = Inputs(spark, data_dir)
     work_dir = work_dir or fresh_work_dir(spark, "snapshot-stream")
     return stream_snapshot_history(spark, table_stream(spark, data_dir, "release_snapshots"),
-                                   inputs.history, work_dir)
+                                   inputs.history, work_dir, input_complete=True)
 
 
 # ---------------------------------------------------------------- quality log
