@@ -11,7 +11,7 @@ Rules kept by every operator here:
   different from NULL.  The hash test (:func:`strata.functions.text.row_fingerprint`)
   is an option; it cannot tell ``('ab', 'c')`` from ``('a', 'bc')``.
 
-Closed versions never take part in a join: only current versions meet the
+Closed versions never take part in a shuffle: only current versions meet the
 source, so a merge's shuffle grows with the live set, not the whole history.
 """
 
@@ -111,35 +111,45 @@ def expire_changed(history: DataFrame, source: DataFrame, keys: Sequence[str],
 
 def _merge_frame(history: DataFrame, source: DataFrame, keys: Sequence[str],
                  compare: str) -> DataFrame:
-    """Current versions fully outer joined to the source on the key, with
-    ``_changed`` (some current version of the key differs) and ``_rn`` (exactly
-    one row per key has 1)."""
+    """Current versions and source rows side by side, grouped by key in one shuffle.
+
+    The two inputs are unioned (a current version in ``h``, a source row in
+    ``s``) and windows over the key, all on that single exchange, attach to
+    every row the key's source row (``_src``), whether the key has a current
+    version (``_has_h``) and whether any of them differs from the source
+    (``_changed``).  A join would shuffle both sides and then, because a full
+    outer join's output partitioning is unknown to Spark, shuffle again for
+    the per-key window.
+    """
     cols = check_source(history, source, keys)
     keys = list(keys)
-    h = current_rows(history).select(*keys, F.struct(*history.columns).alias("h"))
-    s = source.select(*keys, F.struct(*source.columns).alias("s"))
-    j = h.join(s, keys, "full_outer")
-    differs = F.when(F.col("h").isNotNull() & F.col("s").isNotNull(),
-                     _differs("h", "s", cols, compare))
-    w = Window.partitionBy(*keys).orderBy(F.col(f"h.{VALID_FROM}").asc_nulls_first())
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return j.select(
-        "h", "s",
-        (F.max(F.coalesce(differs, F.lit(False)).cast("int")).over(whole) == 1).alias("_changed"),
-        F.row_number().over(w).alias("_rn"),
-    )
+    h_struct = F.struct(*history.columns)
+    s_struct = F.struct(*source.columns)
+    h_type = history.select(h_struct.alias("x")).schema["x"].dataType
+    s_type = source.select(s_struct.alias("x")).schema["x"].dataType
+    current = current_rows(history).select(*keys, h_struct.alias("h"),
+                                           F.lit(None).cast(s_type).alias("s"))
+    incoming = source.select(*keys, F.lit(None).cast(h_type).alias("h"), s_struct.alias("s"))
+    per_key = Window.partitionBy(*keys)
+    both = current.unionByName(incoming).select(
+        *keys, "h", "s", F.first("s", ignorenulls=True).over(per_key).alias("_src"),
+        (F.max(F.col("h").isNotNull().cast("int")).over(per_key) == 1).alias("_has_h"))
+    differs = F.when(F.col("h").isNotNull() & F.col("_src").isNotNull(),
+                     _differs("h", "_src", cols, compare))
+    return both.select(
+        "*", (F.max(F.coalesce(differs, F.lit(False)).cast("int")).over(per_key) == 1)
+        .alias("_changed"))
 
 
 def merge(history: DataFrame, source: DataFrame, keys: Sequence[str], as_of: _dt.date,
           compare: str = "columns") -> DataFrame:
     """The whole history after merging ``source`` (unique, non-NULL keys) on ``as_of``.
 
-    One full outer join of the current versions to the source on the key.
-    Each joined row yields its old version (closed when the key changed) and,
-    for exactly one row per key, the new version when the key changed or had
-    no current version.  A window over the key, on the join's own
-    partitioning, decides "changed" for keys holding several current rows.
-    Closed versions bypass the join and are unioned back.
+    Current versions and the source meet in one shuffle on the key (see
+    :func:`_merge_frame`).  A current version is closed on ``as_of - 1`` when
+    its key changed; the source row opens a version when its key changed or
+    had no current version.  Closed versions bypass the shuffle and are
+    unioned back.
     """
     hist_cols = history.columns
     j = _merge_frame(history, source, keys, compare)
@@ -153,7 +163,7 @@ def merge(history: DataFrame, source: DataFrame, keys: Sequence[str], as_of: _dt
     ))
     source_value = {c: F.col(f"s.{c}") for c in source.columns}
     new_version = F.when(
-        F.col("s").isNotNull() & (F.col("_rn") == 1) & (changed | F.col("h").isNull()),
+        F.col("s").isNotNull() & (changed | ~F.col("_has_h")),
         F.struct(
             *[(source_value[c] if c in source_value else F.lit(None)).cast(
                 history.schema[c].dataType).alias(c)
@@ -161,25 +171,29 @@ def merge(history: DataFrame, source: DataFrame, keys: Sequence[str], as_of: _dt
             new_day.alias(VALID_FROM), F.lit(None).cast("date").alias(VALID_TO),
             F.lit(True).alias(IS_CURRENT),
         ))
-    versions = F.filter(F.array(old_version, new_version), lambda v: v.isNotNull())
-    merged = j.select(F.inline(versions)).select(*hist_cols)
-    return closed_rows(history).unionByName(merged)
+    version = F.coalesce(old_version, new_version)
+    merged = j.select(version.alias("v")).where(F.col("v").isNotNull()).select("v.*")
+    return closed_rows(history).unionByName(merged.select(*hist_cols))
 
 
 def merge_stats(history: DataFrame, source: DataFrame, keys: Sequence[str],
                 compare: str = "columns") -> DataFrame:
     """One row of what a merge of ``source`` does: changed, new, unchanged and
-    absent keys, and the number of current rows after it, from one
-    aggregation over the same join the merge uses."""
+    absent keys, and the number of current rows after it, from the same
+    grouping the merge uses.  Source rows are unique per key, so counting
+    source rows counts keys."""
+    keys = list(keys)
     j = _merge_frame(history, source, keys, compare)
-    first = F.col("_rn") == 1
-    has_h, has_s, changed = F.col("h").isNotNull(), F.col("s").isNotNull(), F.col("_changed")
+    has_h, has_s = F.col("_has_h"), F.col("s").isNotNull()
+    changed = F.col("_changed")
+    absent_key = F.when(F.col("h").isNotNull() & F.col("_src").isNull(),
+                        F.struct(*[F.col(f"h.{k}") for k in keys]))
     return j.agg(
-        F.count_if(first & has_s & changed).cast("long").alias("changed_keys"),
-        F.count_if(first & has_s & ~has_h).cast("long").alias("new_keys"),
-        F.count_if(first & has_s & has_h & ~changed).cast("long").alias("unchanged_keys"),
-        F.count_if(first & ~has_s & has_h).cast("long").alias("absent_keys"),
-        (F.count_if(has_h & ~changed) + F.count_if(first & has_s & (changed | ~has_h)))
+        F.count_if(has_s & has_h & changed).cast("long").alias("changed_keys"),
+        F.count_if(has_s & ~has_h).cast("long").alias("new_keys"),
+        F.count_if(has_s & has_h & ~changed).cast("long").alias("unchanged_keys"),
+        F.countDistinct(absent_key).cast("long").alias("absent_keys"),
+        (F.count_if(F.col("h").isNotNull() & ~changed) + F.count_if(has_s & (changed | ~has_h)))
         .cast("long").alias("current_after"),
     )
 

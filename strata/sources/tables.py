@@ -67,24 +67,18 @@ class TableStore:
     def table_dir(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
-    def _versions(self, layer: str, name: str) -> list[int]:
-        out = []
-        tdir = self.table_dir(layer, name)
-        for entry, is_dir in list_dir(self.spark, tdir):
-            if is_dir and entry.startswith(VERSION_PREFIX) and entry[1:].isdigit():
-                if path_exists(self.spark, f"{tdir}/{entry}/{COMMIT_MARKER}"):
-                    out.append(int(entry[1:]))
-        return sorted(out)
-
     def _all_version_numbers(self, layer: str, name: str) -> list[int]:
         return sorted(int(e[1:]) for e, d in list_dir(self.spark, self.table_dir(layer, name))
                       if d and e.startswith(VERSION_PREFIX) and e[1:].isdigit())
 
     def current_path(self, layer: str, name: str) -> str | None:
-        versions = self._versions(layer, name)
-        if not versions:
-            return None
-        return f"{self.table_dir(layer, name)}/{VERSION_PREFIX}{versions[-1]:08d}"
+        """The newest version whose write committed, checking newest first."""
+        tdir = self.table_dir(layer, name)
+        for number in reversed(self._all_version_numbers(layer, name)):
+            path = f"{tdir}/{VERSION_PREFIX}{number:08d}"
+            if path_exists(self.spark, f"{path}/{COMMIT_MARKER}"):
+                return path
+        return None
 
     def exists(self, layer: str, name: str) -> bool:
         return self.current_path(layer, name) is not None
