@@ -23,6 +23,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.functions.text import row_fingerprint
 
@@ -125,8 +126,8 @@ def _merge_frame(history: DataFrame, source: DataFrame, keys: Sequence[str],
     keys = list(keys)
     h_struct = F.struct(*history.columns)
     s_struct = F.struct(*source.columns)
-    h_type = history.select(h_struct.alias("x")).schema["x"].dataType
-    s_type = source.select(s_struct.alias("x")).schema["x"].dataType
+    h_type = T.StructType(list(history.schema.fields))
+    s_type = T.StructType(list(source.schema.fields))
     current = current_rows(history).select(*keys, h_struct.alias("h"),
                                            F.lit(None).cast(s_type).alias("s"))
     incoming = source.select(*keys, F.lit(None).cast(h_type).alias("h"), s_struct.alias("s"))
@@ -141,39 +142,85 @@ def _merge_frame(history: DataFrame, source: DataFrame, keys: Sequence[str],
         .alias("_changed"))
 
 
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _differs_sql(h: str, s: str, cols: Sequence[str], compare: str) -> str:
+    if not cols:
+        return "false"
+    if compare == "hash":
+        def fp(side):
+            return "md5(concat(" + ", ".join(
+                f"coalesce(CAST({side}.{_q(c)} AS STRING), '')" for c in cols) + "))"
+        return f"{fp(h)} <> {fp(s)}"
+    return " OR ".join(f"NOT ({h}.{_q(c)} <=> {s}.{_q(c)})" for c in cols)
+
+
 def merge(history: DataFrame, source: DataFrame, keys: Sequence[str], as_of: _dt.date,
           compare: str = "columns") -> DataFrame:
     """The whole history after merging ``source`` (unique, non-NULL keys) on ``as_of``.
 
-    Current versions and the source meet in one shuffle on the key (see
-    :func:`_merge_frame`).  A current version is closed on ``as_of - 1`` when
-    its key changed; the source row opens a version when its key changed or
-    had no current version.  Closed versions bypass the shuffle and are
-    unioned back.
+    Current versions and source rows are unioned and grouped by key in one
+    shuffle; windows over the key attach the key's source row, whether it
+    has a current version and whether any current version differs.  A
+    current version is closed on ``as_of - 1`` when its key changed; the
+    source row opens a version when its key changed or had no current
+    version.  Closed versions bypass the shuffle and are unioned back.  (A
+    full outer join would shuffle both sides and then again for the window,
+    since its output partitioning is unknown to Spark.)  The plan is one
+    SQL statement over the two DataFrames, so building it costs one call
+    rather than one per column expression.
     """
+    cols = check_source(history, source, keys)
+    keys = list(keys)
     hist_cols = history.columns
-    j = _merge_frame(history, source, keys, compare)
-    changed = F.col("_changed")
-    new_day = F.lit(as_of).cast("date")
-    old_version = F.when(F.col("h").isNotNull(), F.struct(
-        *[F.col(f"h.{c}").alias(c) for c in hist_cols if c not in VALIDITY],
-        F.col(f"h.{VALID_FROM}").alias(VALID_FROM),
-        F.when(changed, F.date_sub(new_day, 1)).otherwise(F.col(f"h.{VALID_TO}")).alias(VALID_TO),
-        F.when(changed, F.lit(False)).otherwise(F.col(f"h.{IS_CURRENT}")).alias(IS_CURRENT),
-    ))
-    source_value = {c: F.col(f"s.{c}") for c in source.columns}
-    new_version = F.when(
-        F.col("s").isNotNull() & (changed | ~F.col("_has_h")),
-        F.struct(
-            *[(source_value[c] if c in source_value else F.lit(None)).cast(
-                history.schema[c].dataType).alias(c)
-              for c in hist_cols if c not in VALIDITY],
-            new_day.alias(VALID_FROM), F.lit(None).cast("date").alias(VALID_TO),
-            F.lit(True).alias(IS_CURRENT),
-        ))
-    version = F.coalesce(old_version, new_version)
-    merged = j.select(version.alias("v")).where(F.col("v").isNotNull()).select("v.*")
-    return closed_rows(history).unionByName(merged.select(*hist_cols))
+    key_list = ", ".join(_q(k) for k in keys)
+    h_type = T.StructType(list(history.schema.fields)).simpleString()
+    s_type = T.StructType(list(source.schema.fields)).simpleString()
+    day = f"DATE'{as_of.isoformat()}'"
+    content = [c for c in hist_cols if c not in VALIDITY]
+
+    def value(c):
+        if c in source.columns:
+            return f"s.{_q(c)}"
+        return f"CAST(NULL AS {history.schema[c].dataType.simpleString()})"
+
+    old_fields = ", ".join(
+        [f"h.{_q(c)} AS {_q(c)}" for c in content]
+        + [f"h.{VALID_FROM} AS {VALID_FROM}",
+           f"CASE WHEN _changed THEN date_sub({day}, 1) ELSE h.{VALID_TO} END AS {VALID_TO}",
+           f"CASE WHEN _changed THEN false ELSE h.{IS_CURRENT} END AS {IS_CURRENT}"])
+    new_fields = ", ".join(
+        [f"{value(c)} AS {_q(c)}" for c in content]
+        + [f"{day} AS {VALID_FROM}", f"CAST(NULL AS DATE) AS {VALID_TO}",
+           f"true AS {IS_CURRENT}"])
+    sql = f"""
+    WITH u AS (
+      SELECT {key_list}, struct({", ".join(_q(c) for c in hist_cols)}) AS h,
+             CAST(NULL AS {s_type}) AS s
+      FROM {{hist}} WHERE coalesce({IS_CURRENT}, false)
+      UNION ALL
+      SELECT {key_list}, CAST(NULL AS {h_type}) AS h,
+             struct({", ".join(_q(c) for c in source.columns)}) AS s
+      FROM {{src}}),
+    w1 AS (
+      SELECT *, first(s, true) OVER (PARTITION BY {key_list}) AS _src,
+             max(CAST(h IS NOT NULL AS INT)) OVER (PARTITION BY {key_list}) = 1 AS _has_h
+      FROM u),
+    w2 AS (
+      SELECT *, max(CAST(coalesce(CASE WHEN h IS NOT NULL AND _src IS NOT NULL
+                                       THEN {_differs_sql("h", "_src", cols, compare)} END,
+                                  false) AS INT)) OVER (PARTITION BY {key_list}) = 1 AS _changed
+      FROM w1),
+    v AS (
+      SELECT CASE WHEN h IS NOT NULL THEN struct({old_fields})
+                  WHEN _changed OR NOT _has_h THEN struct({new_fields}) END AS v
+      FROM w2)
+    SELECT {", ".join(f"v.{_q(c)}" for c in hist_cols)} FROM v WHERE v IS NOT NULL
+    """
+    merged = history.sparkSession.sql(sql, hist=history, src=source)
+    return closed_rows(history).unionByName(merged)
 
 
 def merge_stats(history: DataFrame, source: DataFrame, keys: Sequence[str],
