@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.text import row_fingerprint
@@ -332,6 +332,46 @@ def release_date_slips(spark: SparkSession, data_dir: str) -> DataFrame:
                         .cast("int")))
 
 
+def release_date_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per film, every day on which its announced release date changed.
+
+    A film's date on a snapshot day is the one on its most recently loaded
+    row that day (ties to the later date).  Rows are first reduced to one per
+    (film, day) by a grouped aggregate, which combines on each task, so the
+    per-film window afterwards holds one row per day however many rows a
+    busy film has.  One output row per change: the day it was seen, the
+    previous and the new date, and the shift in days.
+    """
+    snaps = Inputs(spark, data_dir).snapshots.where(F.col("imdb_id_ref").isNotNull())
+    per_day = (snaps.groupBy("imdb_id_ref", "snapshot_date")
+               .agg(F.max(F.struct("loaded_at", "release_date"))["release_date"]
+                    .alias("release_date")))
+    by_day = Window.partitionBy("imdb_id_ref").orderBy("snapshot_date")
+    changes = per_day.select("imdb_id_ref", "snapshot_date",
+                             F.lag("release_date").over(by_day).alias("previous_release_date"),
+                             "release_date")
+    return (changes.where(F.col("previous_release_date").isNotNull()
+                          & (F.col("previous_release_date") != F.col("release_date")))
+            .withColumn("shift_days",
+                        F.datediff("release_date", "previous_release_date").cast("int")))
+
+
+RELEASE_DATE_CHANGE_LOG_SQL = """
+WITH per_day AS (
+  SELECT imdb_id_ref, snapshot_date, arg_max(release_date, (loaded_at, release_date)) AS release_date
+  FROM release_snapshots WHERE imdb_id_ref IS NOT NULL GROUP BY 1, 2),
+c AS (
+  SELECT imdb_id_ref, snapshot_date,
+         lag(release_date) OVER (PARTITION BY imdb_id_ref ORDER BY snapshot_date)
+           AS previous_release_date,
+         release_date
+  FROM per_day)
+SELECT imdb_id_ref, snapshot_date, previous_release_date, release_date,
+       CAST(release_date - previous_release_date AS INTEGER) AS shift_days
+FROM c WHERE previous_release_date IS NOT NULL AND previous_release_date <> release_date
+"""
+
+
 # ---------------------------------------------------------------- replay
 
 def stage_daily_sources(inputs: Inputs, store: TableStore) -> list[_dt.date]:

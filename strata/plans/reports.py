@@ -130,6 +130,18 @@ def upcoming_releases_report(spark: SparkSession, data_dir: str,
     return store.read("gold", "upcoming_releases")
 
 
+PREVIEW_ROWS = 5
+
+
+def film_preview(spark: SparkSession, data_dir: str, rows: int = PREVIEW_ROWS) -> DataFrame:
+    """A few rows of the film dimension to eyeball after a load, lowest keys first.
+
+    The limit is the point of a preview; ordering by the key makes it the
+    same rows on every run, planned as a top-k rather than a full sort.
+    """
+    return Inputs(spark, data_dir).film_dim.orderBy(FILM_KEY).limit(rows)
+
+
 def safe_title_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each film's display label: letters, digits, space, '-', '_'; 31 code points."""
     return Inputs(spark, data_dir).film_dim.select(FILM_ID, safe_label("movie_title")
@@ -210,6 +222,10 @@ SELECT CAST(rn AS INTEGER) AS rank, sk_film_release, movie_title, release_date,
 FROM top WHERE rn <= 20
 """
 
+FILM_PREVIEW_SQL = """
+SELECT * FROM film_dim_prior ORDER BY sk_film_release LIMIT 5
+"""
+
 SAFE_TITLE_LABEL_SQL = r"""
 SELECT imdb_id_ref,
        substring(regexp_replace(movie_title, '[^\p{L}\p{N} _-]', '', 'g'), 1, 31) AS title_label

@@ -1,25 +1,14 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the stored tables."""
+"""Shared fixtures: one local Spark session and the folders of stored tables."""
 
 from __future__ import annotations
 
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from strata.session import build_session
-
-TABLES = ["release_pages", "release_snapshots", "release_history", "film_dim_prior",
-          "actor_keys", "quality_log", "job_schedule", "merge_rules", "view_specs"]
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(scale: str = "sf0.01") -> str:
-    return os.path.join(data_root(), scale)
+from tables import data_dir, data_root
 
 
 @pytest.fixture(scope="session")
@@ -44,11 +33,3 @@ def sf0001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(data_root(), "odd")
-
-
-def duck(folder: str):
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con

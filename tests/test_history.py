@@ -134,3 +134,39 @@ def test_integrity_report_counts_overlaps_without_pairs(spark):
                                 r["flag_mismatches"])
            for r in scd2.integrity_report(h, ["uk_release_id"]).collect()}
     assert got == {1: (2, 1, 1, 0), 3: (0, 0, 0, 1)}
+
+
+def test_single_pass_rebuild_equals_day_by_day_backfill(spark, sf0001):
+    rebuilt = history.history_rebuild(spark, sf0001)
+    replayed = history.history_backfill(spark, sf0001)
+    assert rows(rebuilt, HISTORY_COLUMNS) == rows(replayed, HISTORY_COLUMNS)
+
+
+def test_single_pass_change_volume_equals_day_by_day_statistics(spark, sf0001):
+    single = sorted(tuple(r) for r in history.history_change_volume(spark, sf0001).collect())
+    looped = history.replay_history(spark, Inputs(spark, sf0001), work_store(spark, "stats"),
+                                    with_stats=True)
+    assert single == sorted(tuple(r) for r in looped)
+
+
+def test_replay_of_made_up_days_with_dirty_history(spark):
+    # made-up history: key 1 has two differing current rows, key 2 only closed rows
+    schema = "k int, a string, valid_from_uda date, valid_to_uda date, is_current_uda boolean"
+    initial = spark.createDataFrame([
+        (1, "x", D1, None, True), (1, "y", D1, None, True), (2, "z", D1, D1, False),
+        (3, "w", D1, None, True)], schema)
+    days = [dt.date(2025, 12, 3), dt.date(2025, 12, 4), dt.date(2025, 12, 5)]
+    sources = spark.createDataFrame([
+        (days[0], 1, "x"), (days[0], 2, "z"), (days[1], 1, "x"), (days[1], 3, "w"),
+        (days[2], 1, "q"), (days[2], 2, "z"), (days[2], 4, None)], "d date, k int, a string")
+    rebuilt, stats = scd2.replay(initial, sources, ["k"], "d")
+    looped = initial
+    for day in days:
+        src = sources.where(sources.d == day).drop("d")
+        looped = scd2.merge(looped, src, ["k"], day).checkpoint(eager=True)
+    cols = ["k", "a", "valid_from_uda", "valid_to_uda", "is_current_uda"]
+    assert rows(rebuilt, cols) == rows(looped, cols)
+    got = {r["d"]: tuple(r)[1:] for r in stats.collect()}
+    assert got[days[0]] == (1, 1, 0, 1, 3)
+    assert got[days[1]] == (0, 0, 2, 1, 3)
+    assert got[days[2]] == (1, 1, 1, 1, 4)

@@ -8,11 +8,12 @@ files directly) and are compared as bags, order ignored.
 from __future__ import annotations
 
 import inspect
+import os
 
 import pytest
 
 from compare import assert_same_bag
-from conftest import duck
+from tables import data_root, duck
 from strata.plans import (calendar, dimensions, history, ingest, publish, quality, reports,
                           schedule)
 from strata.streaming import jobs as streaming
@@ -42,8 +43,6 @@ def test_reference_sql_is_found():
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", JOBS)
-def test_job_matches_reference_sql(spark, scale, job, sql, request):
-    from conftest import data_root
-    import os
+def test_job_matches_reference_sql(spark, scale, job, sql):
     folder = os.path.join(data_root(), scale)
     assert_same_bag(job(spark, folder), duck(folder), sql)
