@@ -290,27 +290,12 @@ def integrity_report(history: DataFrame, keys: Sequence[str]) -> DataFrame:
                      | (F.col("overlap_pairs") > 0) | (F.col("flag_mismatches") > 0))
 
 
-def replay(initial: DataFrame, sources: DataFrame, keys: Sequence[str], day_col: str,
-           compare: str = "columns") -> tuple[DataFrame, DataFrame]:
-    """Merging every day of ``sources`` in day order, computed in one pass.
+OPENED, NEXT_OPEN, FIRST_OPEN = "_opened", "_next_open", "_first_open"
 
-    ``sources`` holds one row per (day, key).  Returns (history after the last
-    day, one statistics row per day), equal to merging day by day with
-    :func:`merge` and :func:`merge_stats`, at the cost of a few shuffles
-    instead of one job per day.
-
-    Per key, only its own days matter: on its first day it is new (no
-    current version), changed (some current version differs) or unchanged;
-    afterwards it is changed exactly when its content differs from its
-    previous day's (a lag over the key's days).  Each change or first
-    appearance opens a version that a ``lead`` over the key's openings closes;
-    the initial current versions close the day before the key's first opening.
-    The per-day counts come from running sums over the per-day totals, whose
-    size is the number of days, not rows.
-    """
-    keys = list(keys)
-    cols = check_source(initial, sources.drop(day_col), keys)
-    hist_cols = initial.columns
+
+def _replay_status(initial: DataFrame, sources: DataFrame, keys: list[str], day_col: str,
+                   cols: list[str], compare: str) -> tuple[DataFrame, DataFrame]:
+    """(status per (day, key), current-row count per key) of a replay."""
     by_day = Window.partitionBy(*keys).orderBy(day_col)
     src = sources.select(day_col, *keys, F.struct(*cols).alias("c"))
     src = src.select("*", F.lag("c").over(by_day).alias("p"),
@@ -328,30 +313,86 @@ def replay(initial: DataFrame, sources: DataFrame, keys: Sequence[str], day_col:
                       .when(F.col("first"), F.lit("unchanged"))
                       .when(_differs("p", "c", cols, compare), F.lit("changed"))
                       .otherwise(F.lit("unchanged")).alias("status")))
+    return status, n0
+
+
+def replay_versions(initial: DataFrame, sources: DataFrame, keys: Sequence[str], day_col: str,
+                    compare: str = "columns") -> tuple[DataFrame, DataFrame]:
+    """Every row that the history holds on any replayed day, with the days bounding it.
+
+    ``sources`` holds one row per (day, key).  Per key, only its own days
+    matter: on its first day it is new (no current version), changed (some
+    current version differs) or unchanged; afterwards it is changed exactly
+    when its content differs from its previous day's (a lag over the key's
+    days).  Each change or first appearance opens a version (``_opened``),
+    which the key's next opening (``_next_open``, a lead) closes; the initial
+    current versions close the day before the key's first opening
+    (``_first_open``).  Returns (versions, status per day and key); use
+    :func:`history_on` for the history after a given day.
+    """
+    keys = list(keys)
+    cols = check_source(initial, sources.drop(day_col), keys)
+    hist_cols = initial.columns
+    status, _ = _replay_status(initial, sources, keys, day_col, cols, compare)
     status = status.checkpoint(eager=True)
-
     opens = status.where(F.col("status") != "unchanged")
     next_open = F.lead(day_col).over(Window.partitionBy(*keys).orderBy(day_col))
-    new_day = F.col(day_col).cast("date")
-    versions = opens.select(
+    content = [c for c in hist_cols if c not in VALIDITY]
+    opened = opens.select(
         *[F.col(f"c.{c}").cast(initial.schema[c].dataType).alias(c) if c in cols
           else (F.col(c) if c in keys else F.lit(None).cast(initial.schema[c].dataType).alias(c))
-          for c in hist_cols if c not in VALIDITY],
-        new_day.alias(VALID_FROM), F.date_sub(next_open, 1).alias(VALID_TO),
-        next_open.isNull().alias(IS_CURRENT))
-    first_open = opens.groupBy(*keys).agg(F.min(day_col).alias("_f"))
-    closed_initial = (cur.join(first_open, keys, "left")
-                      .withColumns({
-                          VALID_TO: F.when(F.col("_f").isNotNull(), F.date_sub("_f", 1))
-                          .otherwise(F.col(VALID_TO)),
-                          IS_CURRENT: F.when(F.col("_f").isNotNull(), F.lit(False))
-                          .otherwise(F.col(IS_CURRENT))})
-                      .select(*hist_cols))
-    history = (closed_rows(initial).unionByName(closed_initial)
-               .unionByName(versions.select(*hist_cols)))
+          for c in content],
+        F.col(day_col).cast("date").alias(VALID_FROM), F.lit(None).cast("date").alias(VALID_TO),
+        F.lit(True).alias(IS_CURRENT), F.col(day_col).cast("date").alias(OPENED),
+        next_open.cast("date").alias(NEXT_OPEN), F.lit(None).cast("date").alias(FIRST_OPEN))
+    first_open = opens.groupBy(*keys).agg(F.min(day_col).cast("date").alias(FIRST_OPEN))
+    initial_current = (current_rows(initial).join(first_open, keys, "left")
+                       .select(*hist_cols, F.lit(None).cast("date").alias(OPENED),
+                               F.lit(None).cast("date").alias(NEXT_OPEN), FIRST_OPEN))
+    initial_closed = closed_rows(initial).select(
+        *hist_cols, F.lit(None).cast("date").alias(OPENED),
+        F.lit(None).cast("date").alias(NEXT_OPEN), F.lit(None).cast("date").alias(FIRST_OPEN))
+    versions = (initial_closed.unionByName(initial_current)
+                .unionByName(opened.select(*hist_cols, OPENED, NEXT_OPEN, FIRST_OPEN)))
+    return versions, status
+
+
+def history_on(versions: DataFrame, day: _dt.date) -> DataFrame:
+    """The history after every replayed day up to ``day``: a filter and a
+    projection of :func:`replay_versions`' rows, no shuffle."""
+    d = F.lit(day).cast("date")
+    hist_cols = [c for c in versions.columns if c not in (OPENED, NEXT_OPEN, FIRST_OPEN)]
+    closes = (F.when(F.col(NEXT_OPEN).isNotNull() & (F.col(NEXT_OPEN) <= d), F.col(NEXT_OPEN))
+              .when(F.col(FIRST_OPEN).isNotNull() & (F.col(FIRST_OPEN) <= d), F.col(FIRST_OPEN)))
+    return (versions.where(F.col(OPENED).isNull() | (F.col(OPENED) <= d))
+            .withColumns({
+                VALID_TO: F.when(closes.isNotNull(), F.date_sub(closes, 1))
+                .otherwise(F.col(VALID_TO)),
+                IS_CURRENT: F.when(closes.isNotNull(), F.lit(False)).otherwise(F.col(IS_CURRENT))})
+            .select(*hist_cols))
+
+
+def replay(initial: DataFrame, sources: DataFrame, keys: Sequence[str], day_col: str,
+           compare: str = "columns") -> tuple[DataFrame, DataFrame]:
+    """Merging every day of ``sources`` in day order, computed in one pass.
 
+    Returns (history after the last day, one statistics row per day), equal to
+    merging day by day with :func:`merge` and :func:`merge_stats`, at the
+    cost of a few shuffles instead of one job per day.  The per-day counts
+    come from running sums over the per-day totals, whose size is the number
+    of days, not rows.
+    """
+    keys = list(keys)
+    versions, status = replay_versions(initial, sources, keys, day_col, compare)
+    last_day = status.agg(F.max(day_col)).first()[0]
+    history = versions.select(*initial.columns) if last_day is None else history_on(versions,
+                                                                                   last_day)
+    cur = current_rows(initial)
     t0 = cur.count()
+    n0 = cur.groupBy(*keys).agg(F.count(F.lit(1)).alias("n0"))
     k0 = n0.count()
+    opens = status.where(F.col("status") != "unchanged")
+    first_open = opens.groupBy(*keys).agg(F.min(day_col).alias("_f"))
     increments = (opens.join(first_open, keys, "inner").where(F.col(day_col) == F.col("_f"))
                   .groupBy(day_col).agg(F.sum(1 - F.col("n0")).alias("inc")))
     per_day = (status.groupBy(day_col).agg(

@@ -392,16 +392,44 @@ def last_merged_day(store: TableStore) -> _dt.date | None:
     return _dt.date.fromisoformat(max(days)) if days else None
 
 
+def publish_days(store: TableStore, history: DataFrame, sources: DataFrame,
+                 days: list[_dt.date], stop_after: _dt.date | None = None,
+                 compare: str = "columns") -> None:
+    """Write the history after each of ``days`` (ascending) and tag it with the day.
+
+    All days are replayed in one pass (:func:`strata.operators.scd2.replay_versions`,
+    checkpointed once); each day's history is then a filter and projection of
+    those rows, so publishing a day costs one narrow write, not a merge.
+    """
+    if not days:
+        return
+    scd2.check_merge_date(history, days[0])
+    day_rows = (sources.where(F.col("snapshot_date").isin(days))
+                .select("snapshot_date", *LANDING_COLUMNS))
+    versions, _ = scd2.replay_versions(history, day_rows, [MERGE_KEY], "snapshot_date", compare)
+    versions = versions.checkpoint(eager=True)
+    for d in days:
+        store.replace(scd2.history_on(versions, d), BRONZE_LAYER, HISTORY_TABLE)
+        store.mark(BRONZE_LAYER, HISTORY_TABLE, f"{DAY_TAG}{d.isoformat()}")
+        if stop_after is not None and d >= stop_after:
+            break
+
+
 def replay_history(spark: SparkSession, inputs: Inputs, store: TableStore,
                    stop_after: _dt.date | None = None, with_stats: bool = False,
-                   compare: str = "columns") -> list:
+                   compare: str = "columns", day_by_day: bool = False) -> list:
     """Merge every snapshot day, oldest first, into the history kept in ``store``.
 
     The history is written after each day and tagged with that day; a rerun
-    with the same store resumes after the last tagged day.  A stop between
-    the write and the tag replays that day once more, which changes nothing,
-    because merging the same snapshot again is idempotent.  Returns per-day
-    statistics rows when ``with_stats`` is set.
+    with the same store resumes after the last tagged day, from the history
+    written then.  A stop between a write and its tag replays that day once
+    more, which changes nothing, because merging the same snapshot again is
+    idempotent.
+
+    By default the pending days are replayed in one pass and each day's
+    history is published from it.  ``day_by_day`` (implied by ``with_stats``,
+    which also returns per-day statistics rows) runs one merge per day
+    instead: the plain definition the single pass must equal.
     """
     if not store.exists("work", "daily_sources"):
         stage_daily_sources(inputs, store)
@@ -413,6 +441,9 @@ def replay_history(spark: SparkSession, inputs: Inputs, store: TableStore,
     else:
         history = inputs.history
     pending = [d for d in days if done is None or d > done]
+    if not (with_stats or day_by_day):
+        publish_days(store, history, sources, pending, stop_after, compare)
+        return []
     if pending:
         scd2.check_merge_date(history, pending[0])
     stats = []

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import scd2
-from strata.plans.history import (BRONZE_LAYER, DAY_TAG, HISTORY_TABLE, MERGE_KEY,
-                                  last_merged_day, latest_per_merge_key)
+from strata.plans.history import (BRONZE_LAYER, HISTORY_TABLE, MERGE_KEY, last_merged_day,
+                                  latest_per_merge_key, publish_days)
 from strata.plans.ingest import (RELEASE_INGEST_SQL, entry_fields, entry_rows, landing_rows,
                                  page_payloads)
 from strata.plans.inputs import Inputs
@@ -93,23 +93,28 @@ def _merge_completed_days(spark: SparkSession, store: TableStore, raw_folder: st
 
     A day is complete once a row loaded more than ``LATE_DAYS`` days after it
     has arrived (``newest_load_day`` is the UTC date of the newest load seen),
-    or when ``newest_load_day`` is None (the input has ended).
+    or when ``newest_load_day`` is None (the input has ended).  The days that
+    complete together are reduced to one row per key in one pass and their
+    histories published day by day (:func:`strata.plans.history.publish_days`).
     """
     staged = read_batches(spark, raw_folder, schemas.RELEASE_SNAPSHOTS)
     done = last_merged_day(store)
     days = sorted(r[0] for r in staged.select("snapshot_date").distinct().collect())
+    ready = []
     for d in days:
         if done is not None and d <= done:
             continue
         if newest_load_day is not None and newest_load_day <= d + _dt.timedelta(days=LATE_DAYS):
             break
-        history = (store.read(BRONZE_LAYER, HISTORY_TABLE).select(*schemas.HISTORY_COLUMNS)
-                   if store.exists(BRONZE_LAYER, HISTORY_TABLE) else seed_history)
-        day_rows = staged.where(F.col("snapshot_date") == F.lit(d))
-        source = latest_per_merge_key(day_rows).where(F.col(MERGE_KEY).isNotNull()) \
-            .select(*schemas.LANDING_COLUMNS)
-        store.replace(scd2.merge(history, source, [MERGE_KEY], d), BRONZE_LAYER, HISTORY_TABLE)
-        store.mark(BRONZE_LAYER, HISTORY_TABLE, f"{DAY_TAG}{d.isoformat()}")
+        ready.append(d)
+    if not ready:
+        return
+    history = (store.read(BRONZE_LAYER, HISTORY_TABLE).select(*schemas.HISTORY_COLUMNS)
+               if store.exists(BRONZE_LAYER, HISTORY_TABLE) else seed_history)
+    rows = staged.where(F.col("snapshot_date").isin(ready))
+    sources = latest_per_merge_key(rows, extra_keys=["snapshot_date"]) \
+        .where(F.col(MERGE_KEY).isNotNull()).select("snapshot_date", *schemas.LANDING_COLUMNS)
+    publish_days(store, history, sources, ready)
 
 
 def stream_snapshot_history(spark: SparkSession, source: DataFrame, seed_history: DataFrame,

@@ -136,10 +136,16 @@ def test_integrity_report_counts_overlaps_without_pairs(spark):
     assert got == {1: (2, 1, 1, 0), 3: (0, 0, 0, 1)}
 
 
-def test_single_pass_rebuild_equals_day_by_day_backfill(spark, sf0001):
-    rebuilt = history.history_rebuild(spark, sf0001)
-    replayed = history.history_backfill(spark, sf0001)
-    assert rows(rebuilt, HISTORY_COLUMNS) == rows(replayed, HISTORY_COLUMNS)
+def day_by_day(spark, folder):
+    store = work_store(spark, "day-by-day")
+    history.replay_history(spark, Inputs(spark, folder), store, day_by_day=True)
+    return store.read("bronze", "release_history").select(*HISTORY_COLUMNS)
+
+
+def test_single_pass_rebuild_and_backfill_equal_merging_day_by_day(spark, sf0001):
+    reference = rows(day_by_day(spark, sf0001), HISTORY_COLUMNS)
+    assert rows(history.history_rebuild(spark, sf0001), HISTORY_COLUMNS) == reference
+    assert rows(history.history_backfill(spark, sf0001), HISTORY_COLUMNS) == reference
 
 
 def test_single_pass_change_volume_equals_day_by_day_statistics(spark, sf0001):
@@ -160,11 +166,13 @@ def test_replay_of_made_up_days_with_dirty_history(spark):
         (days[0], 1, "x"), (days[0], 2, "z"), (days[1], 1, "x"), (days[1], 3, "w"),
         (days[2], 1, "q"), (days[2], 2, "z"), (days[2], 4, None)], "d date, k int, a string")
     rebuilt, stats = scd2.replay(initial, sources, ["k"], "d")
+    versions, _ = scd2.replay_versions(initial, sources, ["k"], "d")
+    cols = ["k", "a", "valid_from_uda", "valid_to_uda", "is_current_uda"]
     looped = initial
     for day in days:
         src = sources.where(sources.d == day).drop("d")
         looped = scd2.merge(looped, src, ["k"], day).checkpoint(eager=True)
-    cols = ["k", "a", "valid_from_uda", "valid_to_uda", "is_current_uda"]
+        assert rows(scd2.history_on(versions, day), cols) == rows(looped, cols)
     assert rows(rebuilt, cols) == rows(looped, cols)
     got = {r["d"]: tuple(r)[1:] for r in stats.collect()}
     assert got[days[0]] == (1, 1, 0, 1, 3)
