@@ -89,11 +89,12 @@ def changed_keys(history: DataFrame, source: DataFrame, keys: Sequence[str],
                  compare: str = "columns") -> DataFrame:
     """Source keys with at least one current version whose content differs."""
     cols = check_source(history, source, keys)
-    s = source.alias("s")
-    h = current_rows(history).alias("h")
-    cond = reduce(lambda a, b: a & b, [F.col(f"s.{k}") == F.col(f"h.{k}") for k in keys])
-    return (s.join(h, cond & _differs("h", "s", cols, compare), "left_semi")
-            .select(*[F.col(f"s.{k}").alias(k) for k in keys]))
+    s = source.alias("_src_rows")
+    h = current_rows(history).alias("_cur_rows")
+    cond = reduce(lambda a, b: a & b,
+                  [F.col(f"_src_rows.{k}") == F.col(f"_cur_rows.{k}") for k in keys])
+    return (s.join(h, cond & _differs("_cur_rows", "_src_rows", cols, compare), "left_semi")
+            .select(*[F.col(f"_src_rows.{k}").alias(k) for k in keys]))
 
 
 def unmatched_rows(history: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -114,8 +115,8 @@ def _merge_frame(history: DataFrame, source: DataFrame, keys: Sequence[str],
                  compare: str) -> DataFrame:
     """Current versions and source rows side by side, grouped by key in one shuffle.
 
-    The two inputs are unioned (a current version in ``h``, a source row in
-    ``s``) and windows over the key, all on that single exchange, attach to
+    The two inputs are unioned (a current version in ``_h``, a source row in
+    ``_s``) and windows over the key, all on that single exchange, attach to
     every row the key's source row (``_src``), whether the key has a current
     version (``_has_h``) and whether any of them differs from the source
     (``_changed``).  A join would shuffle both sides and then, because a full
@@ -128,15 +129,15 @@ def _merge_frame(history: DataFrame, source: DataFrame, keys: Sequence[str],
     s_struct = F.struct(*source.columns)
     h_type = T.StructType(list(history.schema.fields))
     s_type = T.StructType(list(source.schema.fields))
-    current = current_rows(history).select(*keys, h_struct.alias("h"),
-                                           F.lit(None).cast(s_type).alias("s"))
-    incoming = source.select(*keys, F.lit(None).cast(h_type).alias("h"), s_struct.alias("s"))
+    current = current_rows(history).select(*keys, h_struct.alias("_h"),
+                                           F.lit(None).cast(s_type).alias("_s"))
+    incoming = source.select(*keys, F.lit(None).cast(h_type).alias("_h"), s_struct.alias("_s"))
     per_key = Window.partitionBy(*keys)
     both = current.unionByName(incoming).select(
-        *keys, "h", "s", F.first("s", ignorenulls=True).over(per_key).alias("_src"),
-        (F.max(F.col("h").isNotNull().cast("int")).over(per_key) == 1).alias("_has_h"))
-    differs = F.when(F.col("h").isNotNull() & F.col("_src").isNotNull(),
-                     _differs("h", "_src", cols, compare))
+        *keys, "_h", "_s", F.first("_s", ignorenulls=True).over(per_key).alias("_src"),
+        (F.max(F.col("_h").isNotNull().cast("int")).over(per_key) == 1).alias("_has_h"))
+    differs = F.when(F.col("_h").isNotNull() & F.col("_src").isNotNull(),
+                     _differs("_h", "_src", cols, compare))
     return both.select(
         "*", (F.max(F.coalesce(differs, F.lit(False)).cast("int")).over(per_key) == 1)
         .alias("_changed"))
@@ -183,41 +184,41 @@ def merge(history: DataFrame, source: DataFrame, keys: Sequence[str], as_of: _dt
 
     def value(c):
         if c in source.columns:
-            return f"s.{_q(c)}"
+            return f"_s.{_q(c)}"
         return f"CAST(NULL AS {history.schema[c].dataType.simpleString()})"
 
     old_fields = ", ".join(
-        [f"h.{_q(c)} AS {_q(c)}" for c in content]
-        + [f"h.{VALID_FROM} AS {VALID_FROM}",
-           f"CASE WHEN _changed THEN date_sub({day}, 1) ELSE h.{VALID_TO} END AS {VALID_TO}",
-           f"CASE WHEN _changed THEN false ELSE h.{IS_CURRENT} END AS {IS_CURRENT}"])
+        [f"_h.{_q(c)} AS {_q(c)}" for c in content]
+        + [f"_h.{VALID_FROM} AS {VALID_FROM}",
+           f"CASE WHEN _changed THEN date_sub({day}, 1) ELSE _h.{VALID_TO} END AS {VALID_TO}",
+           f"CASE WHEN _changed THEN false ELSE _h.{IS_CURRENT} END AS {IS_CURRENT}"])
     new_fields = ", ".join(
         [f"{value(c)} AS {_q(c)}" for c in content]
         + [f"{day} AS {VALID_FROM}", f"CAST(NULL AS DATE) AS {VALID_TO}",
            f"true AS {IS_CURRENT}"])
     sql = f"""
-    WITH u AS (
-      SELECT {key_list}, struct({", ".join(_q(c) for c in hist_cols)}) AS h,
-             CAST(NULL AS {s_type}) AS s
+    WITH _u AS (
+      SELECT {key_list}, struct({", ".join(_q(c) for c in hist_cols)}) AS _h,
+             CAST(NULL AS {s_type}) AS _s
       FROM {{hist}} WHERE coalesce({IS_CURRENT}, false)
       UNION ALL
-      SELECT {key_list}, CAST(NULL AS {h_type}) AS h,
-             struct({", ".join(_q(c) for c in source.columns)}) AS s
+      SELECT {key_list}, CAST(NULL AS {h_type}) AS _h,
+             struct({", ".join(_q(c) for c in source.columns)}) AS _s
       FROM {{src}}),
-    w1 AS (
-      SELECT *, first(s, true) OVER (PARTITION BY {key_list}) AS _src,
-             max(CAST(h IS NOT NULL AS INT)) OVER (PARTITION BY {key_list}) = 1 AS _has_h
-      FROM u),
-    w2 AS (
-      SELECT *, max(CAST(coalesce(CASE WHEN h IS NOT NULL AND _src IS NOT NULL
-                                       THEN {_differs_sql("h", "_src", cols, compare)} END,
+    _w1 AS (
+      SELECT *, first(_s, true) OVER (PARTITION BY {key_list}) AS _src,
+             max(CAST(_h IS NOT NULL AS INT)) OVER (PARTITION BY {key_list}) = 1 AS _has_h
+      FROM _u),
+    _w2 AS (
+      SELECT *, max(CAST(coalesce(CASE WHEN _h IS NOT NULL AND _src IS NOT NULL
+                                       THEN {_differs_sql("_h", "_src", cols, compare)} END,
                                   false) AS INT)) OVER (PARTITION BY {key_list}) = 1 AS _changed
-      FROM w1),
-    v AS (
-      SELECT CASE WHEN h IS NOT NULL THEN struct({old_fields})
-                  WHEN _changed OR NOT _has_h THEN struct({new_fields}) END AS v
-      FROM w2)
-    SELECT {", ".join(f"v.{_q(c)}" for c in hist_cols)} FROM v WHERE v IS NOT NULL
+      FROM _w1),
+    _vs AS (
+      SELECT CASE WHEN _h IS NOT NULL THEN struct({old_fields})
+                  WHEN _changed OR NOT _has_h THEN struct({new_fields}) END AS _v
+      FROM _w2)
+    SELECT {", ".join(f"_v.{_q(c)}" for c in hist_cols)} FROM _vs WHERE _v IS NOT NULL
     """
     merged = history.sparkSession.sql(sql, hist=history, src=source)
     return closed_rows(history).unionByName(merged)
@@ -231,16 +232,16 @@ def merge_stats(history: DataFrame, source: DataFrame, keys: Sequence[str],
     source rows counts keys."""
     keys = list(keys)
     j = _merge_frame(history, source, keys, compare)
-    has_h, has_s = F.col("_has_h"), F.col("s").isNotNull()
+    has_h, has_s = F.col("_has_h"), F.col("_s").isNotNull()
     changed = F.col("_changed")
-    absent_key = F.when(F.col("h").isNotNull() & F.col("_src").isNull(),
-                        F.struct(*[F.col(f"h.{k}") for k in keys]))
+    absent_key = F.when(F.col("_h").isNotNull() & F.col("_src").isNull(),
+                        F.struct(*[F.col(f"_h.{k}") for k in keys]))
     return j.agg(
         F.count_if(has_s & has_h & changed).cast("long").alias("changed_keys"),
         F.count_if(has_s & ~has_h).cast("long").alias("new_keys"),
         F.count_if(has_s & has_h & ~changed).cast("long").alias("unchanged_keys"),
         F.countDistinct(absent_key).cast("long").alias("absent_keys"),
-        (F.count_if(F.col("h").isNotNull() & ~changed) + F.count_if(has_s & (changed | ~has_h)))
+        (F.count_if(F.col("_h").isNotNull() & ~changed) + F.count_if(has_s & (changed | ~has_h)))
         .cast("long").alias("current_after"),
     )
 
@@ -297,22 +298,22 @@ def _replay_status(initial: DataFrame, sources: DataFrame, keys: list[str], day_
                    cols: list[str], compare: str) -> tuple[DataFrame, DataFrame]:
     """(status per (day, key), current-row count per key) of a replay."""
     by_day = Window.partitionBy(*keys).orderBy(day_col)
-    src = sources.select(day_col, *keys, F.struct(*cols).alias("c"))
-    src = src.select("*", F.lag("c").over(by_day).alias("p"),
-                     (F.row_number().over(by_day) == 1).alias("first"))
+    src = sources.select(day_col, *keys, F.struct(*cols).alias("_c"))
+    src = src.select("*", F.lag("_c").over(by_day).alias("_p"),
+                     (F.row_number().over(by_day) == 1).alias("_first"))
     cur = current_rows(initial)
-    n0 = cur.groupBy(*keys).agg(F.count(F.lit(1)).alias("n0"))
-    firsts = src.where("first").select(*keys, F.col("c").alias("c1"))
-    first_diff = (cur.select(*keys, F.struct(*cols).alias("h")).join(firsts, keys, "inner")
+    n0 = cur.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n0"))
+    firsts = src.where(F.col("_first")).select(*keys, F.col("_c").alias("_c1"))
+    first_diff = (cur.select(*keys, F.struct(*cols).alias("_h")).join(firsts, keys, "inner")
                   .groupBy(*keys)
-                  .agg(F.max(_differs("h", "c1", cols, compare).cast("int")).alias("fd")))
+                  .agg(F.max(_differs("_h", "_c1", cols, compare).cast("int")).alias("_fd")))
     status = (src.join(n0, keys, "left").join(first_diff, keys, "left")
-              .select(day_col, *keys, "c", F.coalesce("n0", F.lit(0)).alias("n0"),
-                      F.when(F.col("first") & F.col("n0").isNull(), F.lit("new"))
-                      .when(F.col("first") & (F.col("fd") == 1), F.lit("changed"))
-                      .when(F.col("first"), F.lit("unchanged"))
-                      .when(_differs("p", "c", cols, compare), F.lit("changed"))
-                      .otherwise(F.lit("unchanged")).alias("status")))
+              .select(day_col, *keys, "_c", F.coalesce("_n0", F.lit(0)).alias("_n0"),
+                      F.when(F.col("_first") & F.col("_n0").isNull(), F.lit("new"))
+                      .when(F.col("_first") & (F.col("_fd") == 1), F.lit("changed"))
+                      .when(F.col("_first"), F.lit("unchanged"))
+                      .when(_differs("_p", "_c", cols, compare), F.lit("changed"))
+                      .otherwise(F.lit("unchanged")).alias("_status")))
     return status, n0
 
 
@@ -335,11 +336,11 @@ def replay_versions(initial: DataFrame, sources: DataFrame, keys: Sequence[str],
     hist_cols = initial.columns
     status, _ = _replay_status(initial, sources, keys, day_col, cols, compare)
     status = status.checkpoint(eager=True)
-    opens = status.where(F.col("status") != "unchanged")
+    opens = status.where(F.col("_status") != "unchanged")
     next_open = F.lead(day_col).over(Window.partitionBy(*keys).orderBy(day_col))
     content = [c for c in hist_cols if c not in VALIDITY]
     opened = opens.select(
-        *[F.col(f"c.{c}").cast(initial.schema[c].dataType).alias(c) if c in cols
+        *[F.col(f"_c.{c}").cast(initial.schema[c].dataType).alias(c) if c in cols
           else (F.col(c) if c in keys else F.lit(None).cast(initial.schema[c].dataType).alias(c))
           for c in content],
         F.col(day_col).cast("date").alias(VALID_FROM), F.lit(None).cast("date").alias(VALID_TO),
@@ -389,16 +390,16 @@ def replay(initial: DataFrame, sources: DataFrame, keys: Sequence[str], day_col:
                                                                                    last_day)
     cur = current_rows(initial)
     t0 = cur.count()
-    n0 = cur.groupBy(*keys).agg(F.count(F.lit(1)).alias("n0"))
+    n0 = cur.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n0"))
     k0 = n0.count()
-    opens = status.where(F.col("status") != "unchanged")
-    first_open = opens.groupBy(*keys).agg(F.min(day_col).alias("_f"))
-    increments = (opens.join(first_open, keys, "inner").where(F.col(day_col) == F.col("_f"))
-                  .groupBy(day_col).agg(F.sum(1 - F.col("n0")).alias("inc")))
+    opens = status.where(F.col("_status") != "unchanged")
+    first_open = opens.groupBy(*keys).agg(F.min(day_col).alias("_first_day"))
+    increments = (opens.join(first_open, keys, "inner").where(F.col(day_col) == F.col("_first_day"))
+                  .groupBy(day_col).agg(F.sum(1 - F.col("_n0")).alias("_inc")))
     per_day = (status.groupBy(day_col).agg(
-        F.count_if(F.col("status") == "changed").cast("long").alias("changed_keys"),
-        F.count_if(F.col("status") == "new").cast("long").alias("new_keys"),
-        F.count_if(F.col("status") == "unchanged").cast("long").alias("unchanged_keys"))
+        F.count_if(F.col("_status") == "changed").cast("long").alias("changed_keys"),
+        F.count_if(F.col("_status") == "new").cast("long").alias("new_keys"),
+        F.count_if(F.col("_status") == "unchanged").cast("long").alias("unchanged_keys"))
         .join(increments, day_col, "left"))
     running = Window.orderBy(day_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = Window.orderBy(day_col).rowsBetween(Window.unboundedPreceding, -1)
@@ -406,6 +407,6 @@ def replay(initial: DataFrame, sources: DataFrame, keys: Sequence[str], day_col:
         day_col, "changed_keys", "new_keys", "unchanged_keys",
         (F.lit(k0) + F.coalesce(F.sum("new_keys").over(before), F.lit(0))
          - F.col("changed_keys") - F.col("unchanged_keys")).cast("long").alias("absent_keys"),
-        (F.lit(t0) + F.sum(F.coalesce("inc", F.lit(0))).over(running)).cast("long")
+        (F.lit(t0) + F.sum(F.coalesce("_inc", F.lit(0))).over(running)).cast("long")
         .alias("current_after"))
     return history, stats
