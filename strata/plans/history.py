@@ -24,7 +24,7 @@ MERGE_KEY = "uk_release_id"
 LANDING_LAYER, LANDING_TABLE = "landing", "uk_releases"
 BRONZE_LAYER, HISTORY_TABLE = "bronze", "release_history"
 
-# SQL of the day's deduplicated snapshot, shared by the reference queries below.
+# DuckDB SQL of the day's deduplicated snapshot, shared by the test queries below.
 LATEST_SNAPSHOT_DAY_SQL = "(SELECT max(snapshot_date) FROM release_snapshots)"
 
 
