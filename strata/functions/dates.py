@@ -83,3 +83,19 @@ def date_spine(spark: SparkSession, start: _dt.date, end: _dt.date,
 
 def calendar_end(as_of: _dt.date, horizon_days: int = HORIZON_DAYS) -> _dt.date:
     return as_of + _dt.timedelta(days=horizon_days)
+
+
+def utc_date(ts) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone.
+
+    ``to_utc_timestamp`` shifts the instant so that rendering it in the
+    session zone shows its UTC wall-clock time; taking the date of that is
+    the UTC date.
+    """
+    zone = F.current_timezone()
+    return F.to_date(F.to_utc_timestamp(col_of(ts), zone))
+
+
+def utc_midnight(day: _dt.date) -> Column:
+    """The instant 00:00 UTC of ``day``, whatever the session time zone."""
+    return F.lit(f"{day.isoformat()} 00:00:00+00:00").cast("timestamp")

@@ -21,6 +21,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.dates import utc_date
 from strata.session import fresh_work_dir
 from strata.sources.tables import TableStore, read_input
 
@@ -78,10 +79,10 @@ class Inputs:
         return _scalar(self.history.agg(F.date_add(F.max("valid_from_uda"), 1)))
 
     def pages_run_day(self) -> _dt.date:
-        return _scalar(self.pages.agg(F.to_date(F.max("fetched_at"))))
+        return _scalar(self.pages.agg(utc_date(F.max("fetched_at"))))
 
     def quality_run_day(self) -> _dt.date:
-        return _scalar(self.quality_log.agg(F.to_date(F.max("run_time"))))
+        return _scalar(self.quality_log.agg(utc_date(F.max("run_time"))))
 
 
 def _scalar(df: DataFrame):

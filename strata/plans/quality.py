@@ -13,6 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.dates import utc_date, utc_midnight
 from strata.functions.text import release_key
 from strata.operators import quality
 from strata.plans.dimensions import latest_films
@@ -117,7 +118,7 @@ def snapshot_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return snaps.groupBy("snapshot_date").agg(
         F.count(F.lit(1)).cast("long").alias("row_count"),
         F.count_if(F.col("imdb_id_ref").isNull()).cast("long").alias("null_film_rows"),
-        F.count_if(F.to_date("loaded_at") > F.col("snapshot_date")).cast("long").alias("late_rows"),
+        F.count_if(utc_date("loaded_at") > F.col("snapshot_date")).cast("long").alias("late_rows"),
         F.count_if(F.col("release_date") < F.col("snapshot_date")).cast("long")
         .alias("past_release_rows"))
 
@@ -138,8 +139,7 @@ def quality_failures_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_log(log: DataFrame, as_of: _dt.date, days: int = RECENT_DAYS) -> DataFrame:
     """Rows since 00:00 UTC of ``as_of - days`` (eight calendar dates for 7), no upper bound."""
-    since = F.to_timestamp(F.lit((as_of - _dt.timedelta(days=days)).isoformat()))
-    return log.where(F.col("run_time") >= since)
+    return log.where(F.col("run_time") >= utc_midnight(as_of - _dt.timedelta(days=days)))
 
 
 def quality_log_recent(spark: SparkSession, data_dir: str, as_of: _dt.date | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.dates import utc_date
 from strata.operators import scd2
 from strata.plans.history import (BRONZE_LAYER, HISTORY_TABLE, MERGE_KEY, last_merged_day,
                                   latest_per_merge_key, publish_days)
@@ -134,7 +135,7 @@ def stream_snapshot_history(spark: SparkSession, source: DataFrame, seed_history
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch_once(batch.sortWithinPartitions("snapshot_date"), raw, batch_id)
         newest = read_batches(spark, raw, schemas.RELEASE_SNAPSHOTS).agg(
-            F.to_date(F.max("loaded_at"))).first()[0]
+            utc_date(F.max("loaded_at"))).first()[0]
         if newest is not None:
             _merge_completed_days(spark, store, raw, seed_history, newest)
 
@@ -172,7 +173,7 @@ def stream_log_counts(spark: SparkSession, source: DataFrame, work_dir: str) ->
     sink table, so a replayed batch only republishes the same counts.
     """
     store = TableStore(spark, f"{work_dir}/warehouse")
-    counts = (source.groupBy(F.to_date("run_time").alias("run_date"), "check_name",
+    counts = (source.groupBy(utc_date("run_time").alias("run_date"), "check_name",
                              "check_status")
               .agg(F.count(F.lit(1)).cast("long").alias("row_count")))
 
