@@ -139,3 +139,18 @@ def test_calendar_rows_for_a_run_day(spark):
     names = one(cal.where(F.col("sk_date") == 20250901))
     assert (names["day_name"], names["month_name"], names["month_name_short"]) == (
         "Monday", "September", "Sep")
+
+
+def test_utc_days_do_not_depend_on_the_session_time_zone(spark):
+    from strata.functions.dates import utc_date, utc_midnight
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        df = spark.createDataFrame([("2026-03-02 03:00:00+00:00",)], "t string") \
+            .select(F.col("t").cast("timestamp").alias("t"))
+        r = df.select(utc_date("t").alias("d"),
+                      (F.col("t") >= utc_midnight(dt.date(2026, 3, 2))).alias("after"),
+                      (F.col("t") >= utc_midnight(dt.date(2026, 3, 3))).alias("next")).first()
+        assert (r["d"], r["after"], r["next"]) == (dt.date(2026, 3, 2), True, False)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
