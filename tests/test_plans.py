@@ -37,3 +37,14 @@ def test_latest_per_key_limits_before_the_shuffle(spark, sf001):
 def test_calendar_is_the_only_broadcast_side(spark, sf001):
     text = plan_text(reports.release_star_rows(spark, sf001))
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
+
+
+def test_history_merge_shuffles_once_beyond_the_day_dedup(spark, sf001):
+    from strata.operators import scd2
+    from strata.plans.inputs import Inputs
+    inputs = Inputs(spark, sf001)
+    day = inputs.snapshot_run_day()
+    merged = scd2.merge(inputs.history, history.day_source(inputs, day), ["uk_release_id"], day)
+    text = plan_text(merged)
+    assert text.count("Exchange hashpartitioning") == 2
+    assert "SortMergeJoin" not in text and "BroadcastHashJoin" not in text
