@@ -8,7 +8,7 @@ template found in enough different documents are dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.tables import saved, small_side
@@ -26,13 +26,14 @@ def without_recurring_lines(docs: DataFrame, min_docs: int = 10, min_tokens: int
     tokens stay, as do all others, in their order.  A null text stays null with no lines; an empty one has one empty line.
     Repeated rows repeat their result; other columns are ignored.
     """
-    tokens = F.transform(F.split(F.trim("line"), r"\s+"),
-                         lambda t: F.when(t.rlike("[0-9]"), VARIABLE).otherwise(t))
+    def masked(tokens: Column) -> Column:
+        return F.transform(tokens, lambda t: F.when(t.rlike("[0-9]"), VARIABLE).otherwise(t))
+
     texts = docs.select("doc_id", "text").withColumn("source", F.xxhash64("text"))
     split = (texts.select("source", F.explode(F.split("text", "\n")).alias("line"))
-             .select("source", F.xxhash64("line").alias("line_key"), tokens.alias("tokens"))
+             .select("source", F.xxhash64("line").alias("line_key"), F.split(F.trim("line"), r"\s+").alias("tokens"))
              .where(F.size("tokens") >= min_tokens)
-             .withColumn("leaf", F.xxhash64(F.size("tokens"), F.slice("tokens", 1, DEPTH))))
+             .withColumn("leaf", F.xxhash64(F.size("tokens"), masked(F.slice("tokens", 1, DEPTH)))))
     lines = saved(split.select("leaf", "line_key", "source").distinct())
 
     def in_enough(rows: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def without_recurring_lines(docs: DataFrame, min_docs: int = 10, min_tokens: int
 
     # One row for each different line of a leaf that enough texts reach, with its number of occurrences.
     kinds = saved(split.join(small_side(in_enough(lines)), "leaf").groupBy("leaf", "line_key").agg(
-        F.first("tokens").alias("tokens"), F.count("*").alias("n")))
+        F.first("tokens").alias("tokens"), F.count("*").alias("n")).withColumn("tokens", masked(F.col("tokens"))))
     at = kinds.select("leaf", "n", F.posexplode("tokens").alias("at", "token"))
     common = at.groupBy("leaf", "at", "token").agg(F.sum("n").alias("n")).groupBy("leaf", "at").agg(
         F.max_by("token", F.struct("n", "token")).alias("token"), F.max("n").alias("top"), F.sum("n").alias("n"))
