@@ -22,8 +22,7 @@ from strata.sources.tables import read_input
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose quality score reaches ``GOOD_SCORE``; the model learns from all labels."""
-    labels = read_input(spark, data_dir, "labels").select("doc_id", "quality")
-    model = fit_quality(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_quality(docs, read_input(spark, data_dir, "labels"))
     return with_quality(docs, model).where(F.col("score") >= GOOD_SCORE).drop("score")
 
 

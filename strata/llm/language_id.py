@@ -12,9 +12,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.tables import bounded_sample
+
 WINDOW = 256
 EMBEDDING = 8
 FILTERS = 12
@@ -119,12 +121,10 @@ def fit_language(labelled: DataFrame, seed: int = 0) -> ByteNetwork | None:
     length of each, from a random place.
     """
     size = 4 * WINDOW
+    sample = bounded_sample(labelled, "lang", SAMPLE_PER_LANGUAGE, seed).select("doc_id")
     at = F.pmod(F.xxhash64("doc_id", F.lit(seed + 1)), F.greatest(F.length("text") - size, F.lit(1))) + 1
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id"))
-    rows = (labelled.where("length(text) > 0 and lang is not null")
-            .select("lang", "doc_id", F.substring("text", at.cast("int"), F.lit(size)).alias("piece"))
-            .withColumn("place", place).where(F.col("place") <= SAMPLE_PER_LANGUAGE)
-            .orderBy("lang", "place").collect())
+    rows = sorted(labelled.where("length(text) > 0 and lang is not null").join(sample, "doc_id", "left_semi").select(
+        "lang", "doc_id", F.substring("text", at.cast("int"), F.lit(size)).alias("piece")).collect())
     return train([r.piece.encode() for r in rows], [r.lang for r in rows], seed=seed) if rows else None
 
 

@@ -13,9 +13,11 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.tables import bounded_sample
+
 PIECE = 2_048
 DICTIONARY = 65_536
 SAMPLE_PER_LABEL = 1_500
@@ -58,18 +60,17 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(np.nan_to_num(sums), -30, 30)))
 
 
-def fit_quality(labelled: DataFrame, seed: int = 0) -> QualityModel:
-    """A model from rows (doc_id, text, quality), quality 1 being good and 0 bad.
+def fit_quality(docs: DataFrame, labels: DataFrame, seed: int = 0) -> QualityModel:
+    """A model from the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, quality) marks good 1 or bad 0.
 
-    It learns from at most ``SAMPLE_PER_LABEL`` rows of each label, chosen by a hash of doc_id, and from one random
-    piece of ``PIECE`` characters of each.  Rows with null text or label are passed over.
+    It learns from at most ``SAMPLE_PER_LABEL`` documents of each label, chosen by a hash of doc_id, and from one random
+    piece of ``PIECE`` characters of each.  Rows with null text or another label are passed over.
     Where a label has no rows, every text scores one half.
     """
-    at = (F.pmod(F.xxhash64("doc_id", F.lit(seed + 1)), F.greatest(F.length("text") - PIECE, F.lit(1))) + 1)
-    place = F.row_number().over(Window.partitionBy("quality").orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id"))
-    rows = (labelled.where("length(text) > 0 and quality in (0, 1)").select(
-                "quality", "doc_id", F.substring("text", at.cast("int"), F.lit(PIECE)).alias("piece"))
-            .withColumn("place", place).where(F.col("place") <= SAMPLE_PER_LABEL).collect())
+    sample = bounded_sample(labels.where("quality in (0, 1)"), "quality", SAMPLE_PER_LABEL, seed)
+    at = F.pmod(F.xxhash64("doc_id", F.lit(seed + 1)), F.greatest(F.length("text") - PIECE, F.lit(1))) + 1
+    rows = sorted(docs.select("doc_id", "text").where("length(text) > 0").join(sample, "doc_id").select(
+        "quality", "doc_id", F.substring("text", at.cast("int"), F.lit(PIECE)).alias("piece")).collect())
     pieces = {label: [r.piece.encode() for r in rows if r.quality == label] for label in (0, 1)}
     if not all(pieces.values()):
         return QualityModel(b"", b"")

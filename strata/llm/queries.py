@@ -71,8 +71,8 @@ def tempered_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quality score of every document, learnt from three quarters of the labelled ones."""
     docs, held_out = read_input(spark, data_dir, "documents"), _id_remainder(4) == 2
-    labels = read_input(spark, data_dir, "labels").select("doc_id", "quality")
-    model = fit_quality(docs.select("doc_id", "text").where(~held_out).join(labels, "doc_id"))
+    labels = read_input(spark, data_dir, "labels")
+    model = fit_quality(docs, labels.where(~held_out))
     return with_quality(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.session import shared_dir
@@ -27,6 +27,21 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+def bounded_sample(rows: DataFrame, label: str, per_label: int, seed: int = 0) -> DataFrame:
+    """(doc_id, label) of at most ``per_label`` rows of each label, chosen by a hash of doc_id.
+
+    Each label is first thinned to about twice the number wanted, so that however many rows there
+    are, only that many are ranked.  Null labels and ids are passed over.
+    """
+    rows = rows.select("doc_id", label).where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
+    sizes = small_side(rows.groupBy(label).agg(F.count("*").alias("_n")), 10_000)
+    order = F.xxhash64("doc_id", F.lit(seed))
+    share = F.pmod(order, F.lit(1 << 40)) / float(1 << 40)
+    place = F.row_number().over(Window.partitionBy(label).orderBy(order, "doc_id"))
+    return small_side(rows.join(sizes, label).where(share * F.col("_n") < 2 * per_label)
+                      .withColumn("_place", place).where(F.col("_place") <= per_label).select("doc_id", label))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) of an undirected graph given as rows (a, b).
 

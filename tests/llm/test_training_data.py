@@ -212,11 +212,12 @@ def test_quality_on_held_out_rows(spark):
     good = [" ".join(rng.choice(["the", "house", "stands", "by", "a", "quiet", "river"]) for _ in range(80)) for _ in range(90)]
     bad = ["".join(rng.choice("$#%&!x9 ") for _ in range(300)) for _ in range(90)]
     docs = docs_of(spark, [t for pair in zip(good, bad) for t in pair] + [None, ""])
-    model = fit_quality(docs.where("doc_id < 120").withColumn("quality", (F.col("doc_id") % 2 == 0).cast("int")))
+    labels = docs.withColumn("quality", (F.col("doc_id") % 2 == 0).cast("int"))
+    model = fit_quality(docs, labels.where("doc_id < 120"))
     rows = with_quality(docs, model).where("doc_id >= 120").collect()
     assert all((r.score >= 0.7) == (r.doc_id % 2 == 0) for r in rows if r.text)
     assert [r.score for r in rows if not r.text] == [0.5, 0.5]
-    nothing = fit_quality(docs.limit(0).withColumn("quality", F.lit(1)))
+    nothing = fit_quality(docs, labels.limit(0))
     assert {r.score for r in with_quality(docs, nothing).collect()} == {0.5}
 
 
