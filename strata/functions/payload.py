@@ -42,6 +42,9 @@ ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 DAY_MONTH_YEAR_TEXT = rf"^[0-9]{{1,2}} ({MONTH_ABBREVIATIONS}) [0-9]{{4}}$"
 
 
+END_MARKER = "#end"
+
+
 def col_of(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -61,8 +64,15 @@ def extract_payload(html, tag: str = PAYLOAD_TAG, closing: str = CLOSING_TAG) ->
 
 
 def parse_payload(payload) -> Column:
-    """VARIANT of the payload; NULL when it is NULL or not one JSON value."""
-    return F.try_parse_json(col_of(payload))
+    """VARIANT of the payload; NULL when it is NULL or not exactly one JSON value.
+
+    The parser stops after a first value and ignores what follows.  Inside a list that ends in a
+    marker, text after the value is an error and a second value moves the marker.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), col_of(payload), F.lit(f',"{END_MARKER}"]')))
+    marker = F.try_variant_get(listed, "$[1]", "string") == END_MARKER
+    return F.when(marker & F.try_variant_get(listed, "$[2]", "variant").isNull(),
+                  F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def payload_groups(parsed) -> Column:

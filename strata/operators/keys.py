@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.session import shared_dir
@@ -93,6 +93,8 @@ def assign_keys(incoming: DataFrame, existing: DataFrame | None, business_key: s
         kept = (incoming.select(business_key).distinct()
                 .join(known, business_key, "inner")
                 .select(business_key, key_col, F.lit(False).alias("is_new")))
+    first = F.row_number().over(Window.partitionBy(business_key).orderBy(*order))
+    fresh = fresh.withColumn("_first", first).where("_first = 1").drop("_first")
     numbered = (dense_sequence(fresh, order, key_col, after=base)
                 .select(business_key, key_col, F.lit(True).alias("is_new")))
     out = numbered if kept is None else kept.unionByName(numbered)

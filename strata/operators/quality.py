@@ -28,7 +28,11 @@ LOG_COLUMNS = schemas.QUALITY_LOG_COLUMNS
 
 
 class QualityCheckFailed(ValueError):
-    """Raised by a gate after every check row has been logged."""
+    """Raised by a gate after every check row has been logged; ``logged`` holds those rows."""
+
+    def __init__(self, message: str, logged: DataFrame):
+        super().__init__(message)
+        self.logged = logged
 
 
 def _log_row(figures: DataFrame, job_name: str, check_name: str, stage: str, target_table: str,
@@ -126,8 +130,9 @@ def append_to_log(store: TableStore, rows: DataFrame, layer: str = "main",
 
 
 def run_gate(store: TableStore, checks: Sequence[DataFrame], log_layer: str = "main",
-             log_name: str = "quality_log") -> DataFrame:
-    """Evaluate every check once, log all of them, then raise on any failure.
+             log_name: str = "quality_log", raise_on_failure: bool = True) -> DataFrame:
+    """Evaluate every check once, log all of them, then raise on any failure,
+    or go on when ``raise_on_failure`` is off.
 
     Returns the logged rows (one per check, so collecting them is bounded by
     the number of checks, not the data).
@@ -138,6 +143,6 @@ def run_gate(store: TableStore, checks: Sequence[DataFrame], log_layer: str = "m
     frozen = spark.createDataFrame(evaluated, schema=rows.schema)
     append_to_log(store, frozen, log_layer, log_name)
     failed = [r for r in evaluated if r["check_status"] != "PASS"]
-    if failed:
-        raise QualityCheckFailed(failed[0]["log_message"])
+    if failed and raise_on_failure:
+        raise QualityCheckFailed(failed[0]["log_message"], frozen)
     return frozen

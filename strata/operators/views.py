@@ -10,7 +10,6 @@ done by Spark itself, so nothing here parses SQL.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException, ParseException
@@ -18,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-_PLAIN_NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
 @dataclass(frozen=True)
@@ -64,9 +62,6 @@ def apply_spec(spec: ViewSpec, source: DataFrame) -> DataFrame:
     sources, names = spec.sources, spec.display_names
     if len(sources) != len(names):
         raise ValueError(f"{len(sources)} source columns but {len(names)} display names")
-    missing = [s for s in sources if _PLAIN_NAME.match(s) and s not in source.columns]
-    if missing:
-        raise ValueError(f"source columns not in {spec.source_table}: {missing}")
     rows = source
     if spec.predicate is not None:
         rows = rows.where(F.expr(spec.predicate))

@@ -205,18 +205,18 @@ def snapshot_latest_per_key(spark: SparkSession, data_dir: str,
 def landing_snapshot_load(spark: SparkSession, data_dir: str, d: _dt.date | None = None,
                           store: TableStore | None = None) -> DataFrame:
     """Replace the landing table with the rows of the latest snapshot day on or
-    before ``d``, as they came (a bag); a day without rows keeps the old table."""
+    before ``d``, as they came (a bag).  Without such a day no rows are returned
+    and the old table stays."""
     inputs = Inputs(spark, data_dir)
     d = _day(inputs, d)
     store = store or work_store(spark, "landing")
     snaps = inputs.snapshots
     day = snaps.where(F.col("snapshot_date") <= F.lit(d)).agg(F.max("snapshot_date")).first()[0]
-    if day is not None:
-        rows = snaps.where(F.col("snapshot_date") == F.lit(day)).select(*LANDING_COLUMNS)
-        store.replace_if_rows(rows, LANDING_LAYER, LANDING_TABLE)
-    if store.exists(LANDING_LAYER, LANDING_TABLE):
-        return store.read(LANDING_LAYER, LANDING_TABLE)
-    return snaps.select(*LANDING_COLUMNS).limit(0)
+    if day is None:
+        return snaps.select(*LANDING_COLUMNS).limit(0)
+    rows = snaps.where(F.col("snapshot_date") == F.lit(day)).select(*LANDING_COLUMNS)
+    store.replace(rows, LANDING_LAYER, LANDING_TABLE)
+    return store.read(LANDING_LAYER, LANDING_TABLE)
 
 
 def scd2_initial_load(spark: SparkSession, data_dir: str, d: _dt.date | None = None) -> DataFrame:
@@ -387,9 +387,15 @@ DAY_TAG = "merged_day_"
 
 def last_merged_day(store: TableStore) -> _dt.date | None:
     """The snapshot day the stored history was last merged with, if recorded."""
-    days = [m[len(DAY_TAG):] for m in store.marks(BRONZE_LAYER, HISTORY_TABLE)
-            if m.startswith(DAY_TAG)]
-    return _dt.date.fromisoformat(max(days)) if days else None
+    tagged = store.last_marked(BRONZE_LAYER, HISTORY_TABLE, DAY_TAG)
+    return _dt.date.fromisoformat(tagged[1]) if tagged else None
+
+
+def last_merged_history(store: TableStore, before: DataFrame) -> DataFrame:
+    """The history as of :func:`last_merged_day`, or ``before`` when no day is recorded."""
+    tagged = store.last_marked(BRONZE_LAYER, HISTORY_TABLE, DAY_TAG)
+    rows = store.spark.read.parquet(tagged[0]) if tagged else before
+    return rows.select(*HISTORY_COLUMNS)
 
 
 def publish_days(store: TableStore, history: DataFrame, sources: DataFrame,
@@ -423,8 +429,7 @@ def replay_history(spark: SparkSession, inputs: Inputs, store: TableStore,
     The history is written after each day and tagged with that day; a rerun
     with the same store resumes after the last tagged day, from the history
     written then.  A stop between a write and its tag replays that day once
-    more, which changes nothing, because merging the same snapshot again is
-    idempotent.
+    more, from the history of the day before.
 
     By default the pending days are replayed in one pass and each day's
     history is published from it.  ``day_by_day`` (implied by ``with_stats``,
@@ -436,10 +441,7 @@ def replay_history(spark: SparkSession, inputs: Inputs, store: TableStore,
     sources = store.read("work", "daily_sources")
     days = sorted(r[0] for r in sources.select("snapshot_date").distinct().collect())
     done = last_merged_day(store)
-    if store.exists(BRONZE_LAYER, HISTORY_TABLE):
-        history = store.read(BRONZE_LAYER, HISTORY_TABLE).select(*HISTORY_COLUMNS)
-    else:
-        history = inputs.history
+    history = last_merged_history(store, inputs.history)
     pending = [d for d in days if done is None or d > done]
     if not (with_stats or day_by_day):
         publish_days(store, history, sources, pending, stop_after, compare)

@@ -42,7 +42,7 @@ def entry_rows(payloads: DataFrame) -> DataFrame:
 
     Duplicate copies of a page are collapsed here, on the small entry rows.
     """
-    groups = payloads.where(F.col("parsed").isNotNull()).select(
+    groups = payloads.select(
         "page_id", F.posexplode(payload_groups("parsed")).alias("group_index", "group"))
     entries = groups.select(
         "page_id", F.col("group_index").cast("int"),

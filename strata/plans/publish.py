@@ -30,7 +30,7 @@ def read_view_specs_csv(spark: SparkSession, path: str) -> DataFrame:
     specs = (spark.read.schema(VIEW_SPECS)
              .option("header", True).option("quote", '"').option("escape", '"')
              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-             .option("mode", "FAILFAST").csv(path))
+             .option("multiLine", True).option("mode", "FAILFAST").csv(path))
     return specs.withColumn("filter_condition", F.coalesce(F.col("filter_condition"), F.lit("")))
 
 

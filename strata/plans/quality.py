@@ -77,8 +77,8 @@ def snapshot_quality_gate(spark: SparkSession, data_dir: str, d: _dt.date | None
     try:
         logged = gate_landing_load(store, rows)
         loaded = True
-    except quality.QualityCheckFailed:
-        logged = store.read("main", "quality_log")
+    except quality.QualityCheckFailed as failed:
+        logged = failed.logged
         loaded = False
     return logged.select(*QUALITY_LOG_COLUMNS, F.lit(loaded).alias("loaded"))
 

@@ -42,7 +42,8 @@ def refresh_day(spark: SparkSession, inputs: Inputs, store: TableStore,
     done: list[tuple] = []
 
     def record(name: str, layer: str, table: str) -> None:
-        done.append((len(done) + 1, name, layer, table, store.read(layer, table).count()))
+        rows = store.read(layer, table).count() if store.exists(layer, table) else 0
+        done.append((len(done) + 1, name, layer, table, rows))
 
     store.replace(inputs.quality_log, "main", "quality_log")
     record("seed quality log", "main", "quality_log")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.dates import utc_date
 from strata.operators import scd2
-from strata.plans.history import (BRONZE_LAYER, HISTORY_TABLE, MERGE_KEY, last_merged_day,
+from strata.plans.history import (BRONZE_LAYER, HISTORY_TABLE, MERGE_KEY, last_merged_day, last_merged_history,
                                   latest_per_merge_key, publish_days)
 from strata.plans.ingest import (RELEASE_INGEST_SQL, entry_fields, entry_rows, landing_rows,
                                  page_payloads)
@@ -110,8 +110,7 @@ def _merge_completed_days(spark: SparkSession, store: TableStore, raw_folder: st
         ready.append(d)
     if not ready:
         return
-    history = (store.read(BRONZE_LAYER, HISTORY_TABLE).select(*schemas.HISTORY_COLUMNS)
-               if store.exists(BRONZE_LAYER, HISTORY_TABLE) else seed_history)
+    history = last_merged_history(store, seed_history)
     rows = staged.where(F.col("snapshot_date").isin(ready))
     sources = latest_per_merge_key(rows, extra_keys=["snapshot_date"]) \
         .where(F.col(MERGE_KEY).isNotNull()).select("snapshot_date", *schemas.LANDING_COLUMNS)

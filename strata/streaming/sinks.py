@@ -2,8 +2,9 @@
 
 Structured Streaming replays the last micro-batch after a restart if its
 commit was not recorded.  Each batch is therefore written to its own folder
-named by batch id, and a folder that already committed is left alone, so a
-replayed batch is not written twice and nothing needs deleting.
+named by batch id, and a batch that already committed is left alone, so a
+replayed batch is not written twice.  A batch that stopped half way is written
+again beside its unfinished folder, which readers pass over.
 """
 
 from __future__ import annotations
@@ -19,12 +20,15 @@ def write_batch_once(df: DataFrame, folder: str, batch_id: int,
                      partition_by: list[str] | None = None) -> bool:
     """Write ``df`` to ``folder/batch_<id>`` unless that batch already committed."""
     target = f"{folder.rstrip('/')}/{BATCH_PREFIX}{batch_id:010d}"
-    if path_exists(df.sparkSession, f"{target}/{COMMIT_MARKER}"):
-        return False
+    attempt = 0
+    while path_exists(df.sparkSession, path := f"{target}_{attempt}" if attempt else target):
+        if path_exists(df.sparkSession, f"{path}/{COMMIT_MARKER}"):
+            return False
+        attempt += 1
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
+    writer.parquet(path)
     return True
 
 
