@@ -30,7 +30,7 @@ PERSONAL = re.compile(
     r"|(?P<social>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))"
     r"|(?P<day>(?<![\w-])(?:19|20)\d\d-\d\d-\d\d(?![\w-])|(?<![\w/.])\d\d([/.])\d\d\5(?:19|20)\d\d(?![\w/]))"
     r"|(?P<address>(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d))"
-    r"|(?P<mail>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"
+    r"|(?P<mail>(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"
     r"|(?P<secret>(?<!\w)[0-9A-Fa-f]{32,}(?!\w))")
 
 
