@@ -33,6 +33,9 @@ PERSONAL = re.compile(
     r"|(?P<mail>(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"
     r"|(?P<secret>(?<!\w)[0-9A-Fa-f]{32,}(?!\w))")
 
+# No value spans lines, and all but a key of letters alone hold one of these.
+_HINT = re.compile(r"[\d@]|[A-Fa-f]{32}")
+
 
 def luhn_digit(digits: str) -> str:
     """The check digit that completes ``digits``."""
@@ -144,7 +147,8 @@ def pseudonymised(docs: DataFrame, key: bytes, inverse: bool = False) -> DataFra
                     return match[0] if found is None else found
 
                 text = text.as_py()
-                texts.append(text and PERSONAL.sub(new, text))
+                texts.append(text and "\n".join(
+                    PERSONAL.sub(new, line) if _HINT.search(line) else line for line in text.split("\n")))
                 counts.append(count)
             columns = batch.columns
             columns[place] = pa.array(texts, pa.string())
