@@ -36,25 +36,16 @@ def high_water_value(existing: DataFrame | None, key_col: str) -> int:
     return int(key_high_water(existing, key_col).first()["max_key"])
 
 
-ROWS_PER_PARTITION = 2_000_000
-
-
 def dense_sequence(df: DataFrame, order: Sequence[Column], column: str, after: int = 0,
                    num_partitions: int | None = None) -> DataFrame:
     """``df`` with ``column`` = after + 1, after + 2, ... in ``order``, without gaps.
 
-    Without ``num_partitions`` the range partitioning gets one partition per
-    two million rows (at most ``spark.sql.shuffle.partitions``), so a few new
-    keys are not spread over thousands of near-empty files.
+    Without ``num_partitions`` adaptive execution joins small neighbouring ranges,
+    so a few new keys are not spread over thousands of near-empty files.
     """
-    spark = df.sparkSession
-    shared_dir(spark)
-    if num_partitions:
-        n = num_partitions
-    else:
-        cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        n = max(1, min(cap, -(-df.count() // ROWS_PER_PARTITION)))
-    fixed = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    shared_dir(df.sparkSession)
+    ranges = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
+    fixed = ranges.sortWithinPartitions(*order).checkpoint(eager=True)
     pid = F.spark_partition_id()
     counts = {r["pid"]: r["n"] for r in
               fixed.groupBy(pid.alias("pid")).agg(F.count(F.lit(1)).alias("n")).collect()}

@@ -160,14 +160,20 @@ def _differs_sql(h: str, s: str, cols: Sequence[str], compare: str) -> str:
 
 def merge(history: DataFrame, source: DataFrame, keys: Sequence[str], as_of: _dt.date,
           compare: str = "columns") -> DataFrame:
-    """The whole history after merging ``source`` (unique, non-NULL keys) on ``as_of``.
+    """The whole history after merging ``source`` (unique, non-NULL keys) on ``as_of``."""
+    return closed_rows(history).unionByName(merge_current(history, source, keys, as_of, compare))
+
+
+def merge_current(history: DataFrame, source: DataFrame, keys: Sequence[str], as_of: _dt.date,
+                  compare: str = "columns") -> DataFrame:
+    """The versions that are current after merging ``source`` on ``as_of``, and those that the merge closes.
 
     Current versions and source rows are unioned and grouped by key in one
     shuffle; windows over the key attach the key's source row, whether it
     has a current version and whether any current version differs.  A
     current version is closed on ``as_of - 1`` when its key changed; the
     source row opens a version when its key changed or had no current
-    version.  Closed versions bypass the shuffle and are unioned back.  (A
+    version.  Versions closed earlier take no part.  (A
     full outer join would shuffle both sides and then again for the window,
     since its output partitioning is unknown to Spark.)  The plan is one
     SQL statement over the two DataFrames, so building it costs one call
@@ -220,8 +226,7 @@ def merge(history: DataFrame, source: DataFrame, keys: Sequence[str], as_of: _dt
       FROM _w2)
     SELECT {", ".join(f"_v.{_q(c)}" for c in hist_cols)} FROM _vs WHERE _v IS NOT NULL
     """
-    merged = history.sparkSession.sql(sql, hist=history, src=source)
-    return closed_rows(history).unionByName(merged)
+    return history.sparkSession.sql(sql, hist=history, src=source)
 
 
 def merge_stats(history: DataFrame, source: DataFrame, keys: Sequence[str],
@@ -373,6 +378,12 @@ def history_on(versions: DataFrame, day: _dt.date) -> DataFrame:
             .select(*hist_cols))
 
 
+def merged_on(versions: DataFrame, day: _dt.date) -> DataFrame:
+    """The part of :func:`history_on` that the merge of ``day`` leaves current or closes."""
+    ends = F.coalesce(NEXT_OPEN, FIRST_OPEN)
+    return history_on(versions.where((ends >= F.lit(day)) | (ends.isNull() & is_current())), day)
+
+
 def replay(initial: DataFrame, sources: DataFrame, keys: Sequence[str], day_col: str,
            compare: str = "columns") -> tuple[DataFrame, DataFrame]:
     """Merging every day of ``sources`` in day order, computed in one pass.

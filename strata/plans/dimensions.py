@@ -19,8 +19,8 @@ from strata.operators.keys import assign_keys, attach_keys, key_high_water
 from strata.operators.members import bridge, member_dimension, split_members
 from strata.operators.star import (entity_dimension, fact_rows, latest_current_per_entity,
                                    project_available)
-from strata.plans.history import SNAPSHOT_LATEST_PER_KEY_SQL, day_source
-from strata.plans.inputs import Inputs, work_store
+from strata.plans.history import SNAPSHOT_LATEST_PER_KEY_SQL, day_source, stored_history
+from strata.plans.inputs import Inputs, carried, work_store
 from strata.sources.tables import TableStore
 
 FILM_ID, FILM_KEY = "imdb_id_ref", "sk_film_release"
@@ -115,6 +115,17 @@ def publish_plain(store: TableStore, rows: DataFrame, name: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- jobs
+# Publishing jobs carry on from the tables that ``store`` holds; without one they start from the given tables.
+
+def films_of(store: TableStore, inputs: Inputs) -> DataFrame:
+    """The film dimension of the previous run."""
+    return carried(store, SILVER, "film_release_dim", inputs.film_dim)
+
+
+def known_actors(store: TableStore, inputs: Inputs) -> DataFrame:
+    """The actors and keys of the previous run."""
+    return carried(store, SILVER, "actor_dim", inputs.actor_keys)
+
 
 def latest_release_per_film(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per film, its newest current history version (all ten columns)."""
@@ -154,47 +165,56 @@ def film_key_high_water(spark: SparkSession, data_dir: str) -> DataFrame:
     return key_high_water(Inputs(spark, data_dir).film_dim, FILM_KEY)
 
 
-def film_dimension_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def film_dimension_build(spark: SparkSession, data_dir: str,
+                         store: TableStore | None = None) -> DataFrame:
     """Build, check and publish the film dimension from the current history."""
-    inputs = Inputs(spark, data_dir)
-    film_dim = build_film_dimension(latest_films(inputs.history), inputs.film_dim)
-    return publish_film_dimension(work_store(spark, "silver"), film_dim)
+    inputs, store = Inputs(spark, data_dir), store or work_store(spark, "silver")
+    film_dim = build_film_dimension(latest_films(stored_history(store, inputs.history)), films_of(store, inputs))
+    return publish_film_dimension(store, film_dim)
 
 
-def actor_dimension_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def actor_dimension_build(spark: SparkSession, data_dir: str,
+                          store: TableStore | None = None) -> DataFrame:
     """Actors of the film dimension's cast lists; known actors keep their keys."""
-    inputs = Inputs(spark, data_dir)
-    actors = build_actor_dimension(inputs.film_dim, inputs.actor_keys)
-    return publish_plain(work_store(spark, "silver"), actors, "actor_dim")
+    inputs, store = Inputs(spark, data_dir), store or work_store(spark, "silver")
+    actors = build_actor_dimension(films_of(store, inputs), known_actors(store, inputs))
+    return publish_plain(store, actors, "actor_dim")
 
 
-def actor_keys_retained(spark: SparkSession, data_dir: str) -> DataFrame:
+def actor_keys_retained(spark: SparkSession, data_dir: str,
+                        store: TableStore | None = None) -> DataFrame:
     """The actor dimension keeping every previous actor, listed or not."""
-    inputs = Inputs(spark, data_dir)
-    actors = build_actor_dimension(inputs.film_dim, inputs.actor_keys, keep_retired=True)
-    return publish_plain(work_store(spark, "silver"), actors, "actor_dim")
+    inputs, store = Inputs(spark, data_dir), store or work_store(spark, "silver")
+    actors = build_actor_dimension(films_of(store, inputs), known_actors(store, inputs),
+                                   keep_retired=True)
+    return publish_plain(store, actors, "actor_dim")
 
 
-def genre_dimension_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def genre_dimension_build(spark: SparkSession, data_dir: str,
+                          store: TableStore | None = None) -> DataFrame:
     """Distinct genre names of the film dimension, numbered in name order."""
-    genres = build_genre_dimension(Inputs(spark, data_dir).film_dim)
-    return publish_plain(work_store(spark, "silver"), genres, "genre_dim")
+    store = store or work_store(spark, "silver")
+    genres = build_genre_dimension(films_of(store, Inputs(spark, data_dir)))
+    return publish_plain(store, genres, "genre_dim")
 
 
-def film_actor_bridge_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def film_actor_bridge_build(spark: SparkSession, data_dir: str,
+                            store: TableStore | None = None) -> DataFrame:
     """(film key, actor key) pairs of every film's cast list."""
-    inputs = Inputs(spark, data_dir)
-    actors = build_actor_dimension(inputs.film_dim, inputs.actor_keys)
-    pairs = build_actor_bridge(inputs.film_dim, actors)
-    return publish_bridge(work_store(spark, "silver"), pairs, "film_actor_bridge",
+    inputs, store = Inputs(spark, data_dir), store or work_store(spark, "silver")
+    actors = build_actor_dimension(films_of(store, inputs), known_actors(store, inputs))
+    pairs = build_actor_bridge(films_of(store, inputs), actors)
+    return publish_bridge(store, pairs, "film_actor_bridge",
                           "build_members")
 
 
-def film_genre_bridge_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def film_genre_bridge_build(spark: SparkSession, data_dir: str,
+                            store: TableStore | None = None) -> DataFrame:
     """(film key, genre key) pairs of every film's genre list."""
-    film_dim = Inputs(spark, data_dir).film_dim
+    store = store or work_store(spark, "silver")
+    film_dim = films_of(store, Inputs(spark, data_dir))
     pairs = build_genre_bridge(film_dim, build_genre_dimension(film_dim))
-    return publish_bridge(work_store(spark, "silver"), pairs, "film_genre_bridge",
+    return publish_bridge(store, pairs, "film_genre_bridge",
                           "build_members")
 
 
@@ -225,12 +245,13 @@ def cast_key_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
             .select(FILM_ID, FILM_KEY, "sk_actor").distinct())
 
 
-def release_fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def release_fact_build(spark: SparkSession, data_dir: str,
+                       store: TableStore | None = None) -> DataFrame:
     """Build, check and publish the release fact: one row per film."""
-    inputs = Inputs(spark, data_dir)
-    latest = latest_films(inputs.history).checkpoint(eager=True)
-    film_dim = build_film_dimension(latest, inputs.film_dim).checkpoint(eager=True)
-    return publish_fact(work_store(spark, "silver"), build_fact(latest, film_dim), film_dim)
+    inputs, store = Inputs(spark, data_dir), store or work_store(spark, "silver")
+    latest = latest_films(stored_history(store, inputs.history)).checkpoint(eager=True)
+    film_dim = build_film_dimension(latest, films_of(store, inputs)).checkpoint(eager=True)
+    return publish_fact(store, build_fact(latest, film_dim), film_dim)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -17,7 +17,8 @@ from strata.functions.text import row_fingerprint
 from strata.operators import scd2
 from strata.operators.latest import greatest_per_key
 from strata.plans.inputs import Inputs, work_store
-from strata.sources.schemas import CONTENT_COLUMNS, HISTORY_COLUMNS, LANDING_COLUMNS
+from strata.sources.history_table import HistoryTable
+from strata.sources.schemas import CONTENT_COLUMNS, HISTORY_COLUMNS, LANDING_COLUMNS, RELEASE_HISTORY
 from strata.sources.tables import TableStore, append_by_name, path_exists
 
 MERGE_KEY = "uk_release_id"
@@ -186,8 +187,12 @@ def latest_per_merge_key(snapshot_rows: DataFrame, keys: list[str] | None = None
 def day_source(inputs: Inputs, d: _dt.date, keys: list[str] | None = None) -> DataFrame:
     """The day-``d`` snapshot reduced to one row per key, as the seven landing columns."""
     rows = inputs.snapshots.where(F.col("snapshot_date") == F.lit(d))
-    out = latest_per_merge_key(rows, keys)
-    return out.where(F.col(MERGE_KEY).isNotNull()).select(*LANDING_COLUMNS)
+    return with_keys(latest_per_merge_key(rows, keys), keys or [MERGE_KEY]).select(*LANDING_COLUMNS)
+
+
+def with_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` without those that lack a key: NULL names nothing that could be merged."""
+    return rows.dropna(subset=keys)
 
 
 def _day(inputs: Inputs, d: _dt.date | None) -> _dt.date:
@@ -252,23 +257,44 @@ def scd2_expire_changed(spark: SparkSession, data_dir: str,
 
 
 def merge_day(history: DataFrame, source: DataFrame, d: _dt.date, compare: str = "columns",
-              check_date: bool = True) -> DataFrame:
-    """Validated merge of one day's deduplicated source into a history."""
-    scd2.check_source(history, source, [MERGE_KEY])
-    if check_date:
-        scd2.check_merge_date(history, d)
-    return scd2.merge(history, source, [MERGE_KEY], d, compare)
+              keys: list[str] | None = None) -> DataFrame:
+    """Validated merge of one day's deduplicated source into a history, by ``keys``."""
+    scd2.check_merge_date(history, d)
+    return scd2.merge(history, source, keys or [MERGE_KEY], d, compare)
+
+
+def history_table(store: TableStore) -> HistoryTable:
+    """The release history that merges add to in ``store``."""
+    return HistoryTable(store.spark, store.table_dir(BRONZE_LAYER, HISTORY_TABLE), RELEASE_HISTORY,
+                        scd2.IS_CURRENT)
+
+
+def stored_history(store: TableStore, before: DataFrame) -> DataFrame:
+    """The history as the last merge left it in ``store``, or ``before`` where none has run."""
+    stored = history_table(store).read()
+    return (before if stored is None else stored).select(*HISTORY_COLUMNS)
+
+
+def merge_into_store(store: TableStore, before: DataFrame, source: DataFrame, d: _dt.date,
+                     compare: str = "columns") -> DataFrame:
+    """Merge one day's source into the history in ``store``, which starts from ``before``.
+
+    Only current versions and those that the day closes are written; the first merge also brings the
+    closed versions of ``before``.  Returns the whole history.
+    """
+    table, history = history_table(store), stored_history(store, before)
+    scd2.check_merge_date(history, d)
+    merge = scd2.merge if table.last_day() is None else scd2.merge_current
+    table.add(merge(history, source, [MERGE_KEY], d, compare), d)
+    return table.read()
 
 
 def bronze_history_merge(spark: SparkSession, data_dir: str, d: _dt.date | None = None,
-                         compare: str = "columns") -> DataFrame:
-    """Merge the day's snapshot into the history and rewrite the history table."""
+                         compare: str = "columns", store: TableStore | None = None) -> DataFrame:
+    """Merge the day's snapshot into the history; a ``store`` used before carries its history on."""
     inputs = Inputs(spark, data_dir)
     d = _day(inputs, d)
-    merged = merge_day(inputs.history, day_source(inputs, d), d, compare)
-    store = work_store(spark, "bronze")
-    store.replace(merged, BRONZE_LAYER, HISTORY_TABLE)
-    return store.read(BRONZE_LAYER, HISTORY_TABLE).select(*HISTORY_COLUMNS)
+    return merge_into_store(store or work_store(spark, "bronze"), inputs.history, day_source(inputs, d), d, compare)
 
 
 def snapshot_row_fingerprint(spark: SparkSession, data_dir: str,
@@ -382,41 +408,34 @@ def stage_daily_sources(inputs: Inputs, store: TableStore) -> list[_dt.date]:
     return sorted(r[0] for r in days.collect())
 
 
-DAY_TAG = "merged_day_"
-
-
 def last_merged_day(store: TableStore) -> _dt.date | None:
-    """The snapshot day the stored history was last merged with, if recorded."""
-    tagged = store.last_marked(BRONZE_LAYER, HISTORY_TABLE, DAY_TAG)
-    return _dt.date.fromisoformat(tagged[1]) if tagged else None
+    """The snapshot day the stored history was last merged with, if any."""
+    return history_table(store).last_day()
 
 
-def last_merged_history(store: TableStore, before: DataFrame) -> DataFrame:
-    """The history as of :func:`last_merged_day`, or ``before`` when no day is recorded."""
-    tagged = store.last_marked(BRONZE_LAYER, HISTORY_TABLE, DAY_TAG)
-    rows = store.spark.read.parquet(tagged[0]) if tagged else before
-    return rows.select(*HISTORY_COLUMNS)
-
-
-def publish_days(store: TableStore, history: DataFrame, sources: DataFrame,
+def publish_days(store: TableStore, before: DataFrame, sources: DataFrame,
                  days: list[_dt.date], stop_after: _dt.date | None = None,
                  compare: str = "columns") -> None:
-    """Write the history after each of ``days`` (ascending) and tag it with the day.
+    """Merge ``days`` (ascending) into the history in ``store``, which starts from ``before``.
 
     All days are replayed in one pass (:func:`strata.operators.scd2.replay_versions`,
-    checkpointed once); each day's history is then a filter and projection of
+    checkpointed once); what each day leaves current or closes is then a filter and projection of
     those rows, so publishing a day costs one narrow write, not a merge.
     """
     if not days:
         return
+    table, history = history_table(store), stored_history(store, before)
     scd2.check_merge_date(history, days[0])
+    first = table.last_day() is None
+    if not first:
+        history = scd2.current_rows(history)
     day_rows = (sources.where(F.col("snapshot_date").isin(days))
                 .select("snapshot_date", *LANDING_COLUMNS))
     versions, _ = scd2.replay_versions(history, day_rows, [MERGE_KEY], "snapshot_date", compare)
     versions = versions.checkpoint(eager=True)
     for d in days:
-        store.replace(scd2.history_on(versions, d), BRONZE_LAYER, HISTORY_TABLE)
-        store.mark(BRONZE_LAYER, HISTORY_TABLE, f"{DAY_TAG}{d.isoformat()}")
+        table.add(scd2.history_on(versions, d) if first else scd2.merged_on(versions, d), d)
+        first = False
         if stop_after is not None and d >= stop_after:
             break
 
@@ -426,10 +445,9 @@ def replay_history(spark: SparkSession, inputs: Inputs, store: TableStore,
                    compare: str = "columns", day_by_day: bool = False) -> list:
     """Merge every snapshot day, oldest first, into the history kept in ``store``.
 
-    The history is written after each day and tagged with that day; a rerun
-    with the same store resumes after the last tagged day, from the history
-    written then.  A stop between a write and its tag replays that day once
-    more, from the history of the day before.
+    What changed is written after each day, in a folder that names the day; a rerun
+    with the same store resumes after the last day written, from the history
+    of then.  A day whose write stopped half way is replayed from the history of the day before.
 
     By default the pending days are replayed in one pass and each day's
     history is published from it.  ``day_by_day`` (implied by ``with_stats``,
@@ -441,23 +459,17 @@ def replay_history(spark: SparkSession, inputs: Inputs, store: TableStore,
     sources = store.read("work", "daily_sources")
     days = sorted(r[0] for r in sources.select("snapshot_date").distinct().collect())
     done = last_merged_day(store)
-    history = last_merged_history(store, inputs.history)
     pending = [d for d in days if done is None or d > done]
     if not (with_stats or day_by_day):
-        publish_days(store, history, sources, pending, stop_after, compare)
+        publish_days(store, inputs.history, sources, pending, stop_after, compare)
         return []
-    if pending:
-        scd2.check_merge_date(history, pending[0])
     stats = []
     for d in pending:
         source = sources.where(F.col("snapshot_date") == F.lit(d)).select(*LANDING_COLUMNS)
         if with_stats:
-            row = scd2.merge_stats(history, source, [MERGE_KEY], compare).first()
+            row = scd2.merge_stats(stored_history(store, inputs.history), source, [MERGE_KEY], compare).first()
             stats.append((d, *row))
-        store.replace(scd2.merge(history, source, [MERGE_KEY], d, compare),
-                      BRONZE_LAYER, HISTORY_TABLE)
-        store.mark(BRONZE_LAYER, HISTORY_TABLE, f"{DAY_TAG}{d.isoformat()}")
-        history = store.read(BRONZE_LAYER, HISTORY_TABLE).select(*HISTORY_COLUMNS)
+        merge_into_store(store, inputs.history, source, d, compare)
         if stop_after is not None and d >= stop_after:
             break
     return stats
@@ -467,8 +479,9 @@ def history_backfill(spark: SparkSession, data_dir: str, store: TableStore | Non
                      stop_after: _dt.date | None = None) -> DataFrame:
     """Replay every snapshot day into the history; the history after the last day."""
     store = store or work_store(spark, "backfill")
-    replay_history(spark, Inputs(spark, data_dir), store, stop_after=stop_after)
-    return store.read(BRONZE_LAYER, HISTORY_TABLE).select(*HISTORY_COLUMNS)
+    inputs = Inputs(spark, data_dir)
+    replay_history(spark, inputs, store, stop_after=stop_after)
+    return stored_history(store, inputs.history)
 
 
 def daily_sources(inputs: Inputs) -> DataFrame:
@@ -539,9 +552,10 @@ def bronze_rules_run(spark: SparkSession, data_dir: str, d: _dt.date | None = No
         source = inputs.table(rule["source_table"])
         if "snapshot_date" in source.columns:
             source = source.where(F.col("snapshot_date") == F.lit(d)).drop("snapshot_date")
-        source = latest_per_merge_key(source, [rule["merge_key"]]).select(*LANDING_COLUMNS)
+        keys = [rule["merge_key"]]
+        source = with_keys(latest_per_merge_key(source, keys), keys).select(*LANDING_COLUMNS)
         if target == (BRONZE_LAYER, HISTORY_TABLE):
-            result = merge_day(inputs.history, source, d)
+            result = merge_day(inputs.history, source, d, keys=keys)
             status = "merged"
         else:
             result = scd2.initial_history(source, d)

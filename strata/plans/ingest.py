@@ -38,21 +38,20 @@ def page_payloads(pages: DataFrame) -> DataFrame:
 
 
 def entry_rows(payloads: DataFrame) -> DataFrame:
-    """One row per ``groups[].entries[]`` element: key and the entry as VARIANT.
-
-    Duplicate copies of a page are collapsed here, on the small entry rows.
-    """
+    """One row per ``groups[].entries[]`` element: key and the entry as VARIANT."""
     groups = payloads.select(
         "page_id", F.posexplode(payload_groups("parsed")).alias("group_index", "group"))
     entries = groups.select(
         "page_id", F.col("group_index").cast("int"),
         F.posexplode(group_entries("group")).alias("entry_index", "entry"))
-    return (entries.select("page_id", "group_index", F.col("entry_index").cast("int"), "entry")
-            .dropDuplicates(ENTRY_KEY))
+    return entries.select("page_id", "group_index", F.col("entry_index").cast("int"), "entry")
 
 
 def entry_fields(entries: DataFrame) -> DataFrame:
-    """Every field the ingest reads, cleaned, per entry."""
+    """Every field the ingest reads, cleaned, once per entry.
+
+    Copies of a page are collapsed here, so that only the fields in use are shuffled.
+    """
     release_date, date_form = normalise_release_date("entry")
     return entries.select(
         *ENTRY_KEY,
@@ -64,7 +63,7 @@ def entry_fields(entries: DataFrame) -> DataFrame:
         entry_field("entry", "poster_url").alias("poster_url"),
         join_items(entry_field("entry", "genres")).alias("genres"),
         join_non_empty(credit_names("entry")).alias("cast_members"),
-    )
+    ).dropDuplicates(ENTRY_KEY)
 
 
 def drop_reason(as_of: _dt.date) -> Column:
@@ -153,14 +152,13 @@ def release_ingest(spark: SparkSession, data_dir: str, as_of: _dt.date | None =
 def page_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct pages that yield no entries, with the first reason that applies."""
     payloads = page_payloads(Inputs(spark, data_dir).pages)
-    with_entries = entry_rows(payloads).select("page_id").distinct()
+    has_entries = F.exists(payload_groups("parsed"), lambda group: F.size(group_entries(group)) > 0)
     reason = (F.when(F.col("no_html"), F.lit("no_html"))
               .when(F.col("payload").isNull(), F.lit("no_payload"))
               .when(F.col("parsed").isNull(), F.lit("bad_json"))
               .otherwise(F.lit("no_entries")))
-    pages = payloads.select("page_id", "url", "http_status", reason.alias("reason")) \
-        .dropDuplicates(["page_id"])
-    out = pages.join(with_entries, "page_id", "left_anti")
+    out = (payloads.where(~F.coalesce(has_entries, F.lit(False)))
+           .select("page_id", "url", "http_status", reason.alias("reason")).dropDuplicates(["page_id"]))
     store = work_store(spark, "quarantine")
     store.replace(out, "quarantine", "release_pages")
     return store.read("quarantine", "release_pages").select("page_id", "url", "http_status",

@@ -92,6 +92,11 @@ def _scalar(df: DataFrame):
     return value
 
 
+def carried(store: TableStore, layer: str, name: str, first: DataFrame) -> DataFrame:
+    """The table as an earlier run left it in ``store``, or ``first`` where none has."""
+    return store.read(layer, name) if store.exists(layer, name) else first
+
+
 def work_store(spark: SparkSession, label: str) -> TableStore:
     """A fresh table store in the shared folder, for one run's outputs."""
     return TableStore(spark, fresh_work_dir(spark, label))

@@ -6,7 +6,8 @@ dimension, actor and genre dimensions, both bridges, the fact, the release
 report and the published views.  Every gated table is checked on the same
 materialised rows it is written from, and each later step reads the tables
 the earlier steps wrote, so a step's plan never re-derives its inputs and a
-failed gate stops the run with everything before it intact.
+failed gate stops the run with everything before it intact.  A store that holds an earlier day
+carries on from it: its history, its film and actor keys, its quality log.
 
 This is a plain composition of the library's jobs, not a scheduler: steps
 run in sequence in one session and share data only through tables.
@@ -18,7 +19,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.operators import quality, scd2
+from strata.operators import quality
 from strata.operators.latest import greatest_per_key
 from strata.operators.views import publish_views, specs_from
 from strata.plans.calendar import CALENDAR_LAYER, CALENDAR_TABLE, publish_calendar
@@ -26,11 +27,11 @@ from strata.plans.dimensions import (SILVER, build_actor_bridge, build_actor_dim
                                      build_fact, build_film_dimension, build_genre_bridge,
                                      build_genre_dimension, latest_films, publish_bridge,
                                      publish_fact, publish_film_dimension, publish_plain)
-from strata.plans.history import BRONZE_LAYER, HISTORY_TABLE, MERGE_KEY
+from strata.plans.history import BRONZE_LAYER, HISTORY_TABLE, MERGE_KEY, merge_into_store
 from strata.plans.ingest import ingest_pages
-from strata.plans.inputs import Inputs, work_store
+from strata.plans.inputs import Inputs, carried, work_store
 from strata.plans.reports import Star, upcoming_report_rows
-from strata.sources.schemas import HISTORY_COLUMNS, LANDING_COLUMNS
+from strata.sources.schemas import LANDING_COLUMNS
 from strata.sources.tables import TableStore
 
 SUMMARY_SCHEMA = "step int, name string, layer string, table_name string, rows bigint"
@@ -45,7 +46,8 @@ def refresh_day(spark: SparkSession, inputs: Inputs, store: TableStore,
         rows = store.read(layer, table).count() if store.exists(layer, table) else 0
         done.append((len(done) + 1, name, layer, table, rows))
 
-    store.replace(inputs.quality_log, "main", "quality_log")
+    if not store.exists("main", "quality_log"):
+        store.replace(inputs.quality_log, "main", "quality_log")
     record("seed quality log", "main", "quality_log")
 
     landing = ingest_pages(inputs.pages, as_of, store)
@@ -60,20 +62,19 @@ def refresh_day(spark: SparkSession, inputs: Inputs, store: TableStore,
     source = greatest_per_key(landing.join(fetched, "page_id", "left"), [MERGE_KEY],
                               ["fetched_at", "page_id", "group_index", "entry_index"],
                               carry=LANDING_COLUMNS[1:]).select(*LANDING_COLUMNS)
-    history = inputs.history
-    scd2.check_merge_date(history, as_of)
-    store.replace(scd2.merge(history, source, [MERGE_KEY], as_of), BRONZE_LAYER, HISTORY_TABLE)
-    record("history merge", BRONZE_LAYER, HISTORY_TABLE)
-    history = store.read(BRONZE_LAYER, HISTORY_TABLE).select(*HISTORY_COLUMNS)
+    history = merge_into_store(store, inputs.history, source, as_of)
+    done.append((len(done) + 1, "history merge", BRONZE_LAYER, HISTORY_TABLE, history.count()))
 
     publish_calendar(store, spark, as_of)
     record("calendar", CALENDAR_LAYER, CALENDAR_TABLE)
 
     latest = latest_films(history).checkpoint(eager=True)
-    film_dim = publish_film_dimension(store, build_film_dimension(latest, inputs.film_dim))
+    film_dim = publish_film_dimension(store, build_film_dimension(
+        latest, carried(store, SILVER, "film_release_dim", inputs.film_dim)))
     record("film dimension", SILVER, "film_release_dim")
 
-    actors = publish_plain(store, build_actor_dimension(film_dim, inputs.actor_keys), "actor_dim")
+    actors = publish_plain(store, build_actor_dimension(
+        film_dim, carried(store, SILVER, "actor_dim", inputs.actor_keys)), "actor_dim")
     record("actor dimension", SILVER, "actor_dim")
     genres = publish_plain(store, build_genre_dimension(film_dim), "genre_dim")
     record("genre dimension", SILVER, "genre_dim")
@@ -103,10 +104,13 @@ def refresh_day(spark: SparkSession, inputs: Inputs, store: TableStore,
 
 
 def daily_warehouse_refresh(spark: SparkSession, data_dir: str,
-                            as_of: _dt.date | None = None) -> DataFrame:
-    """Run one day end to end in a fresh warehouse; one summary row per step."""
+                            as_of: _dt.date | None = None, store: TableStore | None = None) -> DataFrame:
+    """Run one day end to end; one summary row per step.
+
+    The day builds on what ``store`` holds from earlier days; without a store, on the given tables.
+    """
     inputs = Inputs(spark, data_dir)
     as_of = as_of or inputs.pages_run_day()
-    steps = refresh_day(spark, inputs, work_store(spark, "warehouse"), as_of)
+    steps = refresh_day(spark, inputs, store or work_store(spark, "warehouse"), as_of)
     return spark.createDataFrame(steps, SUMMARY_SCHEMA)
 

@@ -109,42 +109,6 @@ class TableStore:
         df.write.mode("append").parquet(path)
         return path
 
-    def mark(self, layer: str, name: str, label: str) -> None:
-        """Tag the current version with an empty ``_<label>`` file.
-
-        Readers skip names starting with ``_`` unless they contain ``=``
-        (a partition folder), so a label must not contain ``=``.
-        """
-        if "=" in label:
-            raise ValueError("a tag label must not contain '='")
-        path = self.current_path(layer, name)
-        if path is None:
-            raise FileNotFoundError(f"table {layer}.{name} does not exist under {self.root}")
-        fs, hpath = _fs(self.spark, f"{path}/_{label}")
-        fs.create(hpath, True).close()
-
-    def marks(self, layer: str, name: str) -> list[str]:
-        """Labels of the current version's tags."""
-        path = self.current_path(layer, name)
-        if path is None:
-            return []
-        return [e[1:] for e, is_dir in list_dir(self.spark, path)
-                if not is_dir and e.startswith("_") and e != COMMIT_MARKER]
-
-    def last_marked(self, layer: str, name: str, prefix: str) -> tuple[str, str] | None:
-        """(folder, rest of the tag) of the newest version with a tag that starts with ``prefix``.
-
-        A version whose writer stopped before tagging it is passed over.
-        """
-        tdir = self.table_dir(layer, name)
-        for number in reversed(self._all_version_numbers(layer, name)):
-            path = f"{tdir}/{VERSION_PREFIX}{number:08d}"
-            tags = [e[1 + len(prefix):] for e, is_dir in list_dir(self.spark, path)
-                    if not is_dir and e.startswith(f"_{prefix}")]
-            if tags:
-                return path, max(tags)
-        return None
-
     def replace_if_rows(self, df: DataFrame, layer: str, name: str) -> bool:
         """Replace only when ``df`` has a row; an empty result keeps the old table."""
         if df.isEmpty():

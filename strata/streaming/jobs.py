@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from strata.functions.dates import utc_date
 from strata.operators import scd2
-from strata.plans.history import (BRONZE_LAYER, HISTORY_TABLE, MERGE_KEY, last_merged_day, last_merged_history,
-                                  latest_per_merge_key, publish_days)
+from strata.plans.history import (MERGE_KEY, last_merged_day, latest_per_merge_key, publish_days,
+                                  stored_history)
 from strata.plans.ingest import (RELEASE_INGEST_SQL, entry_fields, entry_rows, landing_rows,
                                  page_payloads)
 from strata.plans.inputs import Inputs
@@ -27,6 +27,7 @@ from strata.sources.tables import TableStore, is_directory
 from strata.streaming.sinks import read_batches, write_batch_once
 
 LATE_DAYS = 6
+LATE_ROWS = "late_snapshots"
 LANDING_SCHEMA = ("page_id bigint, group_index int, entry_index int, uk_release_id string, "
                   "movie_title string, release_date date, imdb_id_ref string, poster_url string, "
                   "genres string, cast_members string")
@@ -61,17 +62,17 @@ def stream_page_ingest(spark: SparkSession, source: DataFrame, work_dir: str,
                        as_of: _dt.date) -> DataFrame:
     """Run the page ingest over a stream of page rows until it has caught up.
 
-    A page copy is recognised across batches by its ``page_id`` (streaming
-    de-duplication keeps the ids seen in the state store).  Each batch's
-    landing rows go to their own batch folder.
+    An entry is recognised across batches by its page and place (streaming
+    de-duplication keeps those seen in the state store), so only the entries' fields are
+    shuffled, never a page.  Each batch's landing rows go to their own batch folder.
     """
     sink = f"{work_dir}/landing_rows"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = landing_rows(entry_fields(entry_rows(page_payloads(batch))), as_of)
-        write_batch_once(rows, sink, batch_id)
+        write_batch_once(batch, sink, batch_id)
 
-    query = (source.dropDuplicates(["page_id"]).writeStream
+    rows = landing_rows(entry_fields(entry_rows(page_payloads(source))), as_of)
+    query = (rows.writeStream
              .option("checkpointLocation", f"{work_dir}/checkpoint")
              .foreachBatch(each_batch).trigger(availableNow=True).start())
     _run(query)
@@ -88,33 +89,30 @@ def page_stream_ingest(spark: SparkSession, data_dir: str, as_of: _dt.date | Non
 
 # ---------------------------------------------------------------- snapshots
 
+def _after(day: _dt.date | None):
+    """Whether a snapshot day is later than ``day``; any is when there is none."""
+    return F.lit(True) if day is None else F.col("snapshot_date") > F.lit(day)
+
+
 def _merge_completed_days(spark: SparkSession, store: TableStore, raw_folder: str,
                           seed_history: DataFrame, newest_load_day: _dt.date | None) -> None:
     """Merge, oldest first, every staged day that is complete and not yet merged.
 
     A day is complete once a row loaded more than ``LATE_DAYS`` days after it
-    has arrived (``newest_load_day`` is the UTC date of the newest load seen),
-    or when ``newest_load_day`` is None (the input has ended).  The days that
+    has arrived (``newest_load_day`` is the UTC date of the newest load of the batch at hand;
+    what earlier batches completed is merged already), or when ``newest_load_day`` is None (the input has ended).  The days that
     complete together are reduced to one row per key in one pass and their
     histories published day by day (:func:`strata.plans.history.publish_days`).
     """
-    staged = read_batches(spark, raw_folder, schemas.RELEASE_SNAPSHOTS)
-    done = last_merged_day(store)
-    days = sorted(r[0] for r in staged.select("snapshot_date").distinct().collect())
-    ready = []
-    for d in days:
-        if done is not None and d <= done:
-            continue
-        if newest_load_day is not None and newest_load_day <= d + _dt.timedelta(days=LATE_DAYS):
-            break
-        ready.append(d)
+    rows = read_batches(spark, raw_folder, schemas.RELEASE_SNAPSHOTS).where(_after(last_merged_day(store)))
+    if newest_load_day is not None:
+        rows = rows.where(F.col("snapshot_date") < F.lit(newest_load_day - _dt.timedelta(days=LATE_DAYS)))
+    ready = sorted(r[0] for r in rows.where("snapshot_date is not null").select("snapshot_date").distinct().collect())
     if not ready:
         return
-    history = last_merged_history(store, seed_history)
-    rows = staged.where(F.col("snapshot_date").isin(ready))
     sources = latest_per_merge_key(rows, extra_keys=["snapshot_date"]) \
         .where(F.col(MERGE_KEY).isNotNull()).select("snapshot_date", *schemas.LANDING_COLUMNS)
-    publish_days(store, history, sources, ready)
+    publish_days(store, seed_history, sources, ready)
 
 
 def stream_snapshot_history(spark: SparkSession, source: DataFrame, seed_history: DataFrame,
@@ -123,8 +121,9 @@ def stream_snapshot_history(spark: SparkSession, source: DataFrame, seed_history
 
     Rows are staged per batch, sorted by day so that Parquet row-group
     statistics let a day's read skip the rest; a day is merged once, when it is
-    complete, and the history version written for it is tagged with the day,
-    so a restart skips every merged day.  With ``input_complete`` (the whole
+    complete, and what it changed is written under its name,
+    so a restart skips every merged day.  Rows that arrive after their day was merged can't change
+    it any more; they are kept in ``late_snapshots`` (see :func:`late_snapshot_rows`).  With ``input_complete`` (the whole
     table has arrived) the days still open are merged once the stream has
     caught up; otherwise they wait for later rows.
     """
@@ -133,8 +132,9 @@ def stream_snapshot_history(spark: SparkSession, source: DataFrame, seed_history
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch_once(batch.sortWithinPartitions("snapshot_date"), raw, batch_id)
-        newest = read_batches(spark, raw, schemas.RELEASE_SNAPSHOTS).agg(
-            utc_date(F.max("loaded_at"))).first()[0]
+        # Before this batch merges any day, so that a repeated batch finds the same late rows.
+        write_batch_once(batch.where(~_after(last_merged_day(store))), f"{work_dir}/{LATE_ROWS}", batch_id)
+        newest = batch.agg(utc_date(F.max("loaded_at"))).first()[0]
         if newest is not None:
             _merge_completed_days(spark, store, raw, seed_history, newest)
 
@@ -143,9 +143,12 @@ def stream_snapshot_history(spark: SparkSession, source: DataFrame, seed_history
     _run(query)
     if input_complete:
         _merge_completed_days(spark, store, raw, seed_history, None)
-    if store.exists(BRONZE_LAYER, HISTORY_TABLE):
-        return store.read(BRONZE_LAYER, HISTORY_TABLE).select(*schemas.HISTORY_COLUMNS)
-    return seed_history
+    return stored_history(store, seed_history)
+
+
+def late_snapshot_rows(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The snapshot rows that reached the stream of ``work_dir`` after their day was merged."""
+    return read_batches(spark, f"{work_dir}/{LATE_ROWS}", schemas.RELEASE_SNAPSHOTS)
 
 
 def snapshot_stream_history(spark: SparkSession, data_dir: str,

@@ -139,7 +139,7 @@ def test_integrity_report_counts_overlaps_without_pairs(spark):
 def day_by_day(spark, folder):
     store = work_store(spark, "day-by-day")
     history.replay_history(spark, Inputs(spark, folder), store, day_by_day=True)
-    return store.read("bronze", "release_history").select(*HISTORY_COLUMNS)
+    return history.history_table(store).read()
 
 
 def test_single_pass_rebuild_and_backfill_equal_merging_day_by_day(spark, sf0001):

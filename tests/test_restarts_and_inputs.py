@@ -2,30 +2,37 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from strata.functions.payload import parse_payload
 from strata.operators.keys import assign_keys
 from strata.operators.views import ViewSpec, apply_spec
-from strata.plans import history, quality
-from strata.plans.inputs import Inputs
+from strata.plans import dimensions, history, ingest, quality, refresh
+from strata.plans.inputs import Inputs, work_store
 from strata.session import fresh_work_dir
+from strata.sources import schemas
+from strata.sources.history_table import HistoryTable
 from strata.sources.tables import TableStore
+from strata.streaming import jobs
 from strata.streaming.sinks import read_batches, write_batch_once
 
 
-def test_backfill_stopped_between_write_and_tag(spark, sf0001, monkeypatch):
+def test_backfill_stopped_half_way_through_a_write(spark, sf0001, monkeypatch):
     days = sorted(r[0] for r in Inputs(spark, sf0001).snapshots.select("snapshot_date").distinct().collect())[:4]
     stopped, whole = (TableStore(spark, fresh_work_dir(spark, "restart")) for _ in range(2))
-    mark = TableStore.mark
+    add = HistoryTable.add
 
-    def stop_on_third_day(self, layer, name, label):
-        if label.endswith(days[2].isoformat()):
+    def stop_on_third_day(self, rows, day):
+        if day == days[2]:
+            rows.limit(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").partitionBy(
+                self.flag).parquet(f"{self.folder}/merged_on={day}/attempt=0")
             raise KeyboardInterrupt
-        mark(self, layer, name, label)
+        add(self, rows, day)
 
-    monkeypatch.setattr(TableStore, "mark", stop_on_third_day)
+    monkeypatch.setattr(HistoryTable, "add", stop_on_third_day)
     with pytest.raises(KeyboardInterrupt):
         history.history_backfill(spark, sf0001, stopped)
     monkeypatch.undo()
@@ -75,3 +82,93 @@ def test_repeated_new_business_key_gets_one_key(spark):
     incoming = spark.createDataFrame([("b",), ("b",), ("a",)], "name string")
     got = assign_keys(incoming, None, "name", "k", [F.col("name")])
     assert sorted((r.name, r.k) for r in got.collect()) == [("a", 1), ("b", 2)]
+
+
+def test_merge_writes_closed_versions_once(spark):
+    def source(title):
+        rows = [("a", title), ("b", "same")]
+        return spark.createDataFrame(rows, "uk_release_id string, movie_title string").selectExpr(
+            "uk_release_id", "movie_title", "DATE'2026-05-01' release_date", "'f' imdb_id_ref", "'' poster_url",
+            "'' genres", "'' cast_members")
+
+    store, days = work_store(spark, "merges"), [dt.date(2026, 1, d) for d in (1, 2, 3)]
+    empty = spark.createDataFrame([], schemas.RELEASE_HISTORY)
+    for day, title in zip(days, ("one", "two", "three"), strict=True):
+        whole = history.merge_into_store(store, empty, source(title), day)
+    assert {(r.movie_title, r.valid_from_uda, r.valid_to_uda, r.is_current_uda) for r in whole.collect()} == {
+        ("one", days[0], days[0], False), ("two", days[1], days[1], False), ("three", days[2], None, True),
+        ("same", days[0], None, True)}
+    last = spark.read.parquet(f"{history.history_table(store).folder}/merged_on=2026-01-03")
+    assert sorted(r.movie_title for r in last.collect()) == ["same", "three", "two"]
+    again = history.merge_into_store(store, empty, source("three"), days[2])
+    assert again.exceptAll(whole).isEmpty() and whole.exceptAll(again).isEmpty()
+
+
+def test_second_day_builds_on_the_first(spark, sf0001):
+    inputs, store = Inputs(spark, sf0001), work_store(spark, "two-days")
+    day = inputs.pages_run_day()
+    refresh.daily_warehouse_refresh(spark, sf0001, day, store)
+    films, actors = (store.read("silver", t).collect() for t in ("film_release_dim", "actor_dim"))
+    before, landing = history.stored_history(store, inputs.history).count(), store.read("landing", "uk_releases").count()
+    # Far in the future nothing is upcoming: the landing table, the history and all keys stay.
+    refresh.daily_warehouse_refresh(spark, sf0001, day + dt.timedelta(days=4000), store)
+    assert history.last_merged_day(store) == day + dt.timedelta(days=4000)
+    assert history.stored_history(store, inputs.history).count() == before
+    assert store.read("landing", "uk_releases").count() == landing
+    assert set(store.read("silver", "film_release_dim").collect()) == set(films)
+    assert set(store.read("silver", "actor_dim").collect()) == set(actors)
+    rebuilt = dimensions.film_dimension_build(spark, sf0001, store)
+    assert set(rebuilt.collect()) == set(films)
+
+
+def test_rows_after_their_day_was_merged_are_kept_apart(spark, sf0001):
+    inputs, work = Inputs(spark, sf0001), fresh_work_dir(spark, "late")
+    arrived = f"{work}/arrived"
+
+    def run():
+        stream = spark.readStream.schema(schemas.RELEASE_SNAPSHOTS).option("recursiveFileLookup", True).parquet(arrived)
+        return jobs.stream_snapshot_history(spark, stream, inputs.history, work, input_complete=True)
+
+    inputs.snapshots.write.parquet(f"{arrived}/0")
+    before = run().count()
+    assert jobs.late_snapshot_rows(spark, work).isEmpty()
+    inputs.snapshots.limit(3).write.parquet(f"{arrived}/1")
+    assert run().count() == before and jobs.late_snapshot_rows(spark, work).count() == 3
+
+
+def test_rule_merges_by_its_own_key(spark, sf0001, tmp_path):
+    for table in ("release_snapshots", "release_history"):
+        Inputs(spark, sf0001).table(table).write.parquet(f"{tmp_path}/{table}.parquet")
+    rules = Inputs(spark, sf0001).merge_rules
+    target = "target_schema = 'bronze' and target_table = 'release_history' and merge_pattern = 'SCD2'"
+    rule = rules.where(target).limit(1).withColumn("merge_key", F.lit("imdb_id_ref"))
+    rule.select(rules.columns).write.parquet(f"{tmp_path}/merge_rules.parquet")
+    inputs = Inputs(spark, str(tmp_path))
+    day, current = inputs.snapshot_run_day(), inputs.history.where("is_current_uda")
+    new = history.day_source(inputs, day, ["imdb_id_ref"])
+    assert new.where("imdb_id_ref is null").isEmpty()
+    same = [new[c].eqNullSafe(current[c]) for c in schemas.LANDING_COLUMNS if c != "imdb_id_ref"]
+    differs = ~same[0]
+    for s in same[1:]:
+        differs = differs | ~s
+    changed = new.join(current, (new.imdb_id_ref == current.imdb_id_ref) & differs, "left_semi").count()
+    unknown = new.join(current, "imdb_id_ref", "left_anti").count()
+    got = history.bronze_rules_run(spark, str(tmp_path)).first()
+    assert (got.status, got.rows_after) == ("merged", inputs.history.count() + changed + unknown)
+
+
+def test_pages_are_parsed_once_and_sorted_into_entries_or_quarantine(spark, tmp_path):
+    """Pages made up here: one good, in two copies, and one for each reason to set a page aside."""
+    def page(number, payload):
+        html = payload and f'<script id="__NEXT_DATA__" type="application/json">{payload}</script>'
+        return number, f"u{number}", 200, dt.datetime(2026, 1, 1), html
+
+    entry = '{"props":{"pageProps":{"groups":[{"entries":[%s]}]}}}'
+    pages = [page(1, entry % '{"id":"f1"}'), page(1, entry % '{"id":"f1"}'), page(2, None), page(4, "{"), page(5, entry % ""),
+             (3, "u3", 200, dt.datetime(2026, 1, 1), "<html></html>")]
+    spark.createDataFrame(pages, "page_id long, url string, http_status int, fetched_at timestamp, html string").write.parquet(
+        f"{tmp_path}/release_pages.parquet")
+    got = {r.page_id: r.reason for r in ingest.page_quarantine(spark, str(tmp_path)).collect()}
+    assert got == {2: "no_html", 3: "no_payload", 4: "bad_json", 5: "no_entries"}
+    entries = ingest.release_entries_flatten(spark, str(tmp_path))
+    assert entries.count() == 1
