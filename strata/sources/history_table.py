@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.sources.tables import COMMIT_MARKER, list_dir, path_exists
+from strata.sources.tables import COMMIT_MARKER, glob
 
 DAY, ATTEMPT = "merged_on", "attempt"
 
@@ -29,19 +29,14 @@ class HistoryTable:
     def __init__(self, spark: SparkSession, folder: str, schema: T.StructType, flag: str):
         self.spark, self.folder, self.schema, self.flag = spark, folder.rstrip("/"), schema, flag
 
-    def _attempts(self, day: str) -> list[int]:
-        return sorted(int(name.partition("=")[2]) for name, is_dir in list_dir(self.spark, f"{self.folder}/{DAY}={day}")
-                      if is_dir and name.startswith(f"{ATTEMPT}="))
-
     def _path(self, day: str, attempt: int) -> str:
         return f"{self.folder}/{DAY}={day}/{ATTEMPT}={attempt}"
 
     def _writes(self) -> list[tuple[str, int]]:
         """(day, attempt) of every committed write, oldest first."""
-        days = sorted(name.partition("=")[2] for name, is_dir in list_dir(self.spark, self.folder)
-                      if is_dir and name.startswith(f"{DAY}="))
-        return [(day, n) for day in days for n in self._attempts(day)
-                if path_exists(self.spark, f"{self._path(day, n)}/{COMMIT_MARKER}")]
+        marked = glob(self.spark, f"{self.folder}/{DAY}=*/{ATTEMPT}=*/{COMMIT_MARKER}")
+        parts = (path.split("/")[-3:-1] for path in marked)
+        return sorted((day.partition("=")[2], int(attempt.partition("=")[2])) for day, attempt in parts)
 
     def last_day(self) -> _dt.date | None:
         """The day of the newest merge, or None before the first."""
@@ -66,6 +61,7 @@ class HistoryTable:
 
         The first write also brings the versions closed earlier.
         """
-        attempt = max(self._attempts(day.isoformat()), default=-1) + 1
+        begun = glob(self.spark, f"{self.folder}/{DAY}={day.isoformat()}/{ATTEMPT}=*")
+        attempt = max((int(path.rpartition("=")[2]) for path in begun), default=-1) + 1
         (rows.select(*self.schema.names).write.mode("errorifexists").partitionBy(self.flag)
          .parquet(self._path(day.isoformat(), attempt)))

@@ -57,6 +57,12 @@ def list_dir(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
     return [(st.getPath().getName(), bool(st.isDirectory())) for st in fs.listStatus(hpath)]
 
 
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match ``pattern``, found in one call."""
+    fs, hpath = _fs(spark, pattern)
+    return [str(st.getPath().toString()) for st in fs.globStatus(hpath) or []]
+
+
 class TableStore:
     """Named tables under one root folder, published by versioned replace."""
 

@@ -88,4 +88,4 @@ def test_escapes_and_pretty_printing(spark):
 def test_copies_of_a_page_count_once(spark):
     html = page([{"id": "c", "titleText": "Copy", "releaseDate": "2026-03-01"}])
     df = pages_df(spark, [html]).unionByName(pages_df(spark, [html]))
-    assert entry_rows(page_payloads(df)).count() == 1
+    assert entry_fields(entry_rows(page_payloads(df))).count() == 1
