@@ -136,23 +136,23 @@ def test_integrity_report_counts_overlaps_without_pairs(spark):
     assert got == {1: (2, 1, 1, 0), 3: (0, 0, 0, 1)}
 
 
-def day_by_day(spark, folder):
+@pytest.fixture(scope="module")
+def day_by_day(spark, sf0001):
+    """The history after one merge per snapshot day, and each merge's statistics."""
     store = work_store(spark, "day-by-day")
-    history.replay_history(spark, Inputs(spark, folder), store, day_by_day=True)
-    return history.history_table(store).read()
+    stats = history.replay_history(spark, Inputs(spark, sf0001), store, with_stats=True)
+    return rows(history.history_table(store).read(), HISTORY_COLUMNS), sorted(tuple(r) for r in stats)
 
 
-def test_single_pass_rebuild_and_backfill_equal_merging_day_by_day(spark, sf0001):
-    reference = rows(day_by_day(spark, sf0001), HISTORY_COLUMNS)
-    assert rows(history.history_rebuild(spark, sf0001), HISTORY_COLUMNS) == reference
-    assert rows(history.history_backfill(spark, sf0001), HISTORY_COLUMNS) == reference
+def test_single_pass_rebuild_and_backfill_equal_merging_day_by_day(spark, sf0001, day_by_day):
+    merged, _ = day_by_day
+    assert rows(history.history_rebuild(spark, sf0001), HISTORY_COLUMNS) == merged
+    assert rows(history.history_backfill(spark, sf0001), HISTORY_COLUMNS) == merged
 
 
-def test_single_pass_change_volume_equals_day_by_day_statistics(spark, sf0001):
-    single = sorted(tuple(r) for r in history.history_change_volume(spark, sf0001).collect())
-    looped = history.replay_history(spark, Inputs(spark, sf0001), work_store(spark, "stats"),
-                                    with_stats=True)
-    assert single == sorted(tuple(r) for r in looped)
+def test_single_pass_change_volume_equals_day_by_day_statistics(spark, sf0001, day_by_day):
+    _, stats = day_by_day
+    assert sorted(tuple(r) for r in history.history_change_volume(spark, sf0001).collect()) == stats
 
 
 def test_replay_of_made_up_days_with_dirty_history(spark):
