@@ -96,7 +96,7 @@ class NoticeFinder:
             at = start
             # A match that begins inside a word counts from that word.
             first = word - (line[start] != " " and start > 0)
-            hits.append((label, first, first + max(len(line[start:end].split()), 1) - 1, edits))
+            hits.append((label, first, first + line[start:end].strip(" ").count(" "), edits))
         return len(words), hits
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.decontamination import contained_items, decontaminated
 from strata.llm.language_id import fit_language, with_language
-from strata.llm.licenses import Notice, license_summary, scan_notices
+from strata.llm.licenses import NOTICES, Notice, NoticeFinder, license_summary, scan_notices
 from strata.llm.line_dedup import without_recurring_lines
 from strata.llm.mixing import poisson_mix, target_rates, tempered_rates
 from strata.llm.near_dedup import near_duplicates
@@ -75,6 +75,10 @@ def test_license_places_and_edits(spark):
     assert (got[1].notices[0].first_word, got[1].notices[0].last_word) == (0, 4)
 
 
+def test_letters_beyond_ascii_do_not_split_words():
+    assert NoticeFinder(NOTICES).find("x releàsed under the mit license now".encode()) == (7, [("mit", 1, 5, 2)])
+
+
 def test_every_notice_within_its_edits_is_found(spark):
     rng, notice = random.Random(3), Notice("permission to use copy and modify this", "isc", 3)
     texts = []
