@@ -1,9 +1,10 @@
 """Removing lines that recur across documents, also where they differ in variable fields.
 
-Lines are sorted into a tree of fixed depth: by number of tokens, then by the first ``DEPTH``
-tokens, with a token that holds a digit counting as a variable field.  In each leaf, a position where one
-token prevails keeps it and any other becomes a variable field, which gives the leaf's template.  Lines that follow a
-template found in enough different documents are dropped.
+Lines are sorted into leaves by their number of tokens and their first ``DEPTH`` tokens, with a token
+that holds a digit counting as a variable field.  Within a leaf, a line's template keeps the tokens that many texts have at
+their position and makes the others variable fields.  What many means is tried from the wanted number of texts upwards
+in doublings, so a leaf holds as many templates as its lines need, however full it gets.  Lines whose template is found in enough
+different texts are dropped, and so are lines that recur word for word in as many.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ def without_recurring_lines(docs: DataFrame, min_docs: int = 10, min_tokens: int
                             alike: float = 0.7) -> DataFrame:
     """(doc_id, text, n_lines, n_dropped) for every row of ``docs`` (doc_id, text, ...).
 
-    A line is dropped when at least ``alike`` of its tokens are its template's fixed tokens and lines like it
-    occur in ``min_docs`` different texts; exact copies of a text count once.  Lines of fewer than ``min_tokens``
+    A line is dropped when it occurs in ``min_docs`` different texts, or when lines of its template do and at least ``alike``
+    of its tokens are the template's fixed ones; exact copies of a text count once.  Lines of fewer than ``min_tokens``
     tokens stay, as do all others, in their order.  A null text stays null with no lines; an empty one has one empty line.
     Repeated rows repeat their result; other columns are ignored.
     """
@@ -34,25 +35,33 @@ def without_recurring_lines(docs: DataFrame, min_docs: int = 10, min_tokens: int
              .select("source", F.xxhash64("line").alias("line_key"), F.split(F.trim("line"), r"\s+").alias("tokens"))
              .where(F.size("tokens") >= min_tokens)
              .withColumn("leaf", F.xxhash64(F.size("tokens"), masked(F.slice("tokens", 1, DEPTH)))))
-    lines = saved(split.select("leaf", "line_key", "source").distinct())
+    split = split.withColumn("tokens", masked(F.col("tokens"))).withColumn("pattern", F.xxhash64("tokens"))
+    lines = saved(split.select("leaf", "pattern", "line_key", "source").distinct())
 
-    def in_enough(rows: DataFrame) -> DataFrame:
-        return (rows.select("leaf", "source").distinct().groupBy("leaf").agg(F.count("*").alias("n"))
-                .where(F.col("n") >= min_docs).select("leaf"))
+    def in_enough(rows: DataFrame, key: str) -> DataFrame:
+        return (rows.select(key, "source").distinct().groupBy(key).agg(F.count("*").alias("n"))
+                .where(F.col("n") >= min_docs).select(key))
 
-    # One row for each different line of a leaf that enough texts reach, with its number of occurrences.
-    kinds = saved(split.join(small_side(in_enough(lines)), "leaf").groupBy("leaf", "line_key").agg(
-        F.first("tokens").alias("tokens"), F.count("*").alias("n")).withColumn("tokens", masked(F.col("tokens"))))
-    at = kinds.select("leaf", "n", F.posexplode("tokens").alias("at", "token"))
-    common = at.groupBy("leaf", "at", "token").agg(F.sum("n").alias("n")).groupBy("leaf", "at").agg(
-        F.max_by("token", F.struct("n", "token")).alias("token"), F.max("n").alias("top"), F.sum("n").alias("n"))
-    fixed = F.when(2 * F.col("top") >= F.col("n"), F.col("token")).otherwise(VARIABLE)
-    templates = common.groupBy("leaf").agg(F.array_sort(F.collect_list(F.struct("at", fixed.alias("token")))).alias("t"))
-    same = F.size(F.filter(F.zip_with("tokens", "t.token", lambda a, b: (a == b) & (a != VARIABLE)), lambda x: x))
-    follows = kinds.join(templates, "leaf").where(same >= alike * F.size("tokens")).select("leaf", "line_key")
-    members = small_side(follows)
-    recurring = in_enough(lines.join(members, ["leaf", "line_key"]))
-    dropped = small_side(members.join(recurring, "leaf", "left_semi").select("line_key").distinct())
+    # One row for each text and different line, numbers aside, of a leaf that enough texts reach.
+    full = saved(split.join(small_side(in_enough(lines, "leaf")), "leaf")
+                 .select("leaf", "pattern", "source", "tokens").dropDuplicates(["leaf", "pattern", "source"]))
+    kinds = full.groupBy("leaf", "pattern").agg(F.first("tokens").alias("tokens"))
+    place = ["leaf", "at", "token"]
+    votes = (full.select("leaf", "source", F.posexplode("tokens").alias("at", "token")).where(F.col("token") != VARIABLE)
+             .distinct().groupBy(*place).agg(F.count("*").alias("n")).where(F.col("n") >= min_docs))
+    known = (kinds.select("leaf", "pattern", F.posexplode("tokens").alias("at", "token")).join(votes, place)
+             .groupBy("leaf", "pattern").agg(F.collect_list(F.struct("at", "token", "n")).alias("known")))
+    least = F.explode(F.expr(f"transform(sequence(0, int(log2(array_max(known.n) / {min_docs}))), k -> {min_docs} * shiftleft(1L, k))"))
+    fixed = F.array_sort(F.filter("known", lambda t: t["n"] >= F.col("least")))
+    templates = (known.join(kinds.select("leaf", "pattern", F.size("tokens").alias("size")), ["leaf", "pattern"])
+                 .select("leaf", "pattern", "size", "known", least.alias("least")).withColumn("fixed", fixed)
+                 .where(F.size("fixed") >= alike * F.col("size"))
+                 .select("pattern", F.xxhash64("leaf", "fixed.at", "fixed.token").alias("template")).distinct())
+    templates = small_side(templates)
+    recurring = in_enough(full.join(templates, "pattern"), "template")
+    patterns = small_side(templates.join(recurring, "template", "left_semi").select("pattern").distinct())
+    dropped = small_side(lines.join(patterns, "pattern", "left_semi").select("line_key")
+                         .union(in_enough(lines, "line_key")).distinct())
     by_text = small_side(lines.join(dropped, "line_key").groupBy("source").agg(F.collect_list("line_key").alias("dropped")), 200_000)
 
     cut = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("dropped", F.xxhash64(line)))

@@ -274,3 +274,12 @@ def test_recurring_templates_are_dropped(spark):
     assert [r.text for r in rows] == [f"{o}\nshort one\n" for o in own] + copies + [None, ""]
     assert [(r.n_lines, r.n_dropped) for r in rows[11:13]] == [(4, 1), (2, 0)]
     assert [(r.n_lines, r.n_dropped) for r in rows[-2:]] == [(0, 0), (1, 0)]
+
+
+def test_recurring_lines_with_the_same_start_are_all_dropped(spark):
+    lines = ["Click here to read more news", "Click here to see our offers", "Click here to leave this page"]
+    texts = [f"own{i}\n{lines[i % 3]}" for i in range(36)]
+    # One text with many lines of its own that begin alike has one vote.
+    texts.append("\n".join(f"Click here to get {chr(97 + i % 26)}x{chr(97 + i // 26)} now" for i in range(200)))
+    rows = without_recurring_lines(docs_of(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [t.split("\n")[0] for t in texts[:36]] + texts[36:]
