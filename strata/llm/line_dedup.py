@@ -16,6 +16,8 @@ from strata.llm.tables import saved, small_side
 
 DEPTH = 3
 VARIABLE = "<*>"
+# A template says something from so many fixed tokens on.
+MIN_FIXED = 2
 
 
 def without_recurring_lines(docs: DataFrame, min_docs: int = 10, min_tokens: int = 4,
@@ -23,7 +25,7 @@ def without_recurring_lines(docs: DataFrame, min_docs: int = 10, min_tokens: int
     """(doc_id, text, n_lines, n_dropped) for every row of ``docs`` (doc_id, text, ...).
 
     A line is dropped when it occurs in ``min_docs`` different texts, or when lines of its template do and at least ``alike``
-    of its tokens are the template's fixed ones; exact copies of a text count once.  Lines of fewer than ``min_tokens``
+    of its tokens without digits, and ``MIN_FIXED`` of them, are the template's fixed ones; exact copies of a text count once.  Lines of fewer than ``min_tokens``
     tokens stay, as do all others, in their order.  A null text stays null with no lines; an empty one has one empty line.
     Repeated rows repeat their result; other columns are ignored.
     """
@@ -53,9 +55,9 @@ def without_recurring_lines(docs: DataFrame, min_docs: int = 10, min_tokens: int
              .groupBy("leaf", "pattern").agg(F.collect_list(F.struct("at", "token", "n")).alias("known")))
     least = F.explode(F.expr(f"transform(sequence(0, int(log2(array_max(known.n) / {min_docs}))), k -> {min_docs} * shiftleft(1L, k))"))
     fixed = F.array_sort(F.filter("known", lambda t: t["n"] >= F.col("least")))
-    templates = (known.join(kinds.select("leaf", "pattern", F.size("tokens").alias("size")), ["leaf", "pattern"])
-                 .select("leaf", "pattern", "size", "known", least.alias("least")).withColumn("fixed", fixed)
-                 .where(F.size("fixed") >= alike * F.col("size"))
+    templates = (known.join(kinds.select("leaf", "pattern", F.size(F.filter("tokens", lambda t: t != VARIABLE)).alias("words")), ["leaf", "pattern"])
+                 .select("leaf", "pattern", "words", "known", least.alias("least")).withColumn("fixed", fixed)
+                 .where(F.size("fixed") >= F.greatest(F.lit(MIN_FIXED), alike * F.col("words")))
                  .select("pattern", F.xxhash64("leaf", "fixed.at", "fixed.token").alias("template")).distinct())
     templates = small_side(templates)
     recurring = in_enough(full.join(templates, "pattern"), "template")

@@ -283,3 +283,9 @@ def test_recurring_lines_with_the_same_start_are_all_dropped(spark):
     texts.append("\n".join(f"Click here to get {chr(97 + i % 26)}x{chr(97 + i // 26)} now" for i in range(200)))
     rows = without_recurring_lines(docs_of(spark, texts)).orderBy("doc_id").collect()
     assert [r.text for r in rows] == [t.split("\n")[0] for t in texts[:36]] + texts[36:]
+
+
+def test_numbers_in_recurring_lines_do_not_count_against_them(spark):
+    texts = [f"own{i}\nPage {i} of {i + 7}\n{i} {i + 1} {i * 2} total" for i in range(12)]
+    rows = without_recurring_lines(docs_of(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [f"own{i}\n{i} {i + 1} {i * 2} total" for i in range(12)]
