@@ -12,20 +12,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.tables import saved, small_side
+from strata.llm.tables import connected_components, saved, small_side
 
 DEPTH = 3
 VARIABLE = "<*>"
 # A template says something from so many fixed tokens on.
 MIN_FIXED = 2
+# How near copies of a text are told: words in a run, share of equal runs, hashes kept and hashes searched.
+RUN, COPY, SKETCH, KEYS = 5, 0.8, 256, 16
 
 
-def without_recurring_lines(docs: DataFrame, min_docs: int = 10, min_tokens: int = 4,
-                            alike: float = 0.7) -> DataFrame:
+def without_recurring_lines(docs: DataFrame, min_docs: int = 10, min_tokens: int = 4, alike: float = 0.7,
+                            long_tokens: int = 50, min_docs_long: int = 2) -> DataFrame:
     """(doc_id, text, n_lines, n_dropped) for every row of ``docs`` (doc_id, text, ...).
 
     A line is dropped when it occurs in ``min_docs`` different texts, or when lines of its template do and at least ``alike``
-    of its tokens without digits, and ``MIN_FIXED`` of them, are the template's fixed ones; exact copies of a text count once.  Lines of fewer than ``min_tokens``
+    of its tokens without digits, and ``MIN_FIXED`` of them, are the template's fixed ones; for lines of ``long_tokens`` and more
+    tokens, ``min_docs_long`` texts are enough.  Copies and near copies of a text (:func:`near_copies`) count once.  Lines of fewer than ``min_tokens``
     tokens stay, as do all others, in their order.  A null text stays null with no lines; an empty one has one empty line.
     Repeated rows repeat their result; other columns are ignored.
     """
@@ -38,24 +41,33 @@ def without_recurring_lines(docs: DataFrame, min_docs: int = 10, min_tokens: int
              .where(F.size("tokens") >= min_tokens)
              .withColumn("leaf", F.xxhash64(F.size("tokens"), masked(F.slice("tokens", 1, DEPTH)))))
     split = split.withColumn("tokens", masked(F.col("tokens"))).withColumn("pattern", F.xxhash64("tokens"))
-    lines = saved(split.select("leaf", "pattern", "line_key", "source").distinct())
+    split = split.withColumn("wanted", F.when(F.size("tokens") >= long_tokens, min_docs_long).otherwise(min_docs))
+    lines = saved(split.select("leaf", "pattern", "line_key", "source", "wanted").distinct())
 
     def in_enough(rows: DataFrame, key: str) -> DataFrame:
-        return (rows.select(key, "source").distinct().groupBy(key).agg(F.count("*").alias("n"))
-                .where(F.col("n") >= min_docs).select(key))
+        return (rows.select(key, "source", "wanted").distinct().groupBy(key, "wanted").agg(F.count("*").alias("n"))
+                .where("n >= wanted").select(key))
 
-    # One row for each text and different line, numbers aside, of a leaf that enough texts reach.
-    full = saved(split.join(small_side(in_enough(lines, "leaf")), "leaf")
-                 .select("leaf", "pattern", "source", "tokens").dropDuplicates(["leaf", "pattern", "source"]))
-    kinds = full.groupBy("leaf", "pattern").agg(F.first("tokens").alias("tokens"))
+    leaves = small_side(in_enough(lines, "leaf"))
+    lines = saved(lines.join(leaves, "leaf"))
+    holders = small_side(lines.select("source").distinct())
+    family = small_side(near_copies(texts.join(holders, "source", "left_semi")))
+
+    def by_family(rows: DataFrame) -> DataFrame:
+        return rows.join(family, "source", "left").withColumn("source", F.coalesce("family", "source")).drop("family")
+
+    # One row for each family of texts and different line, numbers aside.
+    full = saved(by_family(split.join(leaves, "leaf").select("leaf", "pattern", "source", "wanted", "tokens"))
+                 .dropDuplicates(["leaf", "pattern", "source"]))
+    kinds = full.groupBy("leaf", "pattern", "wanted").agg(F.first("tokens").alias("tokens"))
     place = ["leaf", "at", "token"]
-    votes = (full.select("leaf", "source", F.posexplode("tokens").alias("at", "token")).where(F.col("token") != VARIABLE)
-             .distinct().groupBy(*place).agg(F.count("*").alias("n")).where(F.col("n") >= min_docs))
+    votes = (full.select("leaf", "source", "wanted", F.posexplode("tokens").alias("at", "token")).where(F.col("token") != VARIABLE)
+             .distinct().groupBy(*place, "wanted").agg(F.count("*").alias("n")).where("n >= wanted").drop("wanted"))
     known = (kinds.select("leaf", "pattern", F.posexplode("tokens").alias("at", "token")).join(votes, place)
              .groupBy("leaf", "pattern").agg(F.collect_list(F.struct("at", "token", "n")).alias("known")))
-    least = F.explode(F.expr(f"transform(sequence(0, int(log2(array_max(known.n) / {min_docs}))), k -> {min_docs} * shiftleft(1L, k))"))
+    least = F.explode(F.expr("transform(sequence(0, int(log2(array_max(known.n) / wanted))), k -> wanted * shiftleft(1L, k))"))
     fixed = F.array_sort(F.filter("known", lambda t: t["n"] >= F.col("least")))
-    templates = (known.join(kinds.select("leaf", "pattern", F.size(F.filter("tokens", lambda t: t != VARIABLE)).alias("words")), ["leaf", "pattern"])
+    templates = (known.join(kinds.select("leaf", "pattern", "wanted", F.size(F.filter("tokens", lambda t: t != VARIABLE)).alias("words")), ["leaf", "pattern"])
                  .select("leaf", "pattern", "words", "known", least.alias("least")).withColumn("fixed", fixed)
                  .where(F.size("fixed") >= F.greatest(F.lit(MIN_FIXED), alike * F.col("words")))
                  .select("pattern", F.xxhash64("leaf", "fixed.at", "fixed.token").alias("template")).distinct())
@@ -63,7 +75,7 @@ def without_recurring_lines(docs: DataFrame, min_docs: int = 10, min_tokens: int
     recurring = in_enough(full.join(templates, "pattern"), "template")
     patterns = small_side(templates.join(recurring, "template", "left_semi").select("pattern").distinct())
     dropped = small_side(lines.join(patterns, "pattern", "left_semi").select("line_key")
-                         .union(in_enough(lines, "line_key")).distinct())
+                         .union(in_enough(by_family(lines), "line_key")).distinct())
     by_text = small_side(lines.join(dropped, "line_key").groupBy("source").agg(F.collect_list("line_key").alias("dropped")), 200_000)
 
     cut = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("dropped", F.xxhash64(line)))
@@ -73,3 +85,28 @@ def without_recurring_lines(docs: DataFrame, min_docs: int = 10, min_tokens: int
     return texts.join(by_text, "source", "left").select(
         "doc_id", cleaned.alias("text"), F.greatest(n_lines, F.lit(0)).alias("n_lines"),
         (n_lines - n_left).alias("n_dropped"))
+
+
+def near_copies(texts: DataFrame) -> DataFrame:
+    """(source, family) of the texts (source, text) that have near copies among the others.
+
+    Texts are near copies when their runs of ``RUN`` words are ``COPY`` alike (intersection by union), judged on the
+    ``SKETCH`` smallest hashes of both, which are all runs of a shorter text; chains of near copies are one family.
+    Each text is held against the first one under each of its ``KEYS`` smallest hashes, so the work grows with the texts alone.
+    """
+    words = F.split(F.lower(F.trim("text")), r"\s+")
+    runs = F.expr(f"transform(sequence(1, greatest(size(words) - {RUN - 1}, 1)), i -> xxhash64(slice(words, i, {RUN})))")
+    sketches = saved(texts.select("source", words.alias("words")).select(
+        "source", F.slice(F.array_sort(F.array_distinct(runs)), 1, SKETCH).alias("sketch")).dropDuplicates(["source"]))
+    posts = sketches.select("source", F.size("sketch").alias("keys"), F.explode(F.slice("sketch", 1, KEYS)).alias("value"))
+    firsts = small_side(posts.groupBy("value").agg(F.min("source").alias("first"), F.count("*").alias("n")).where("n > 1"))
+    # Near copies share most of their smallest hashes, so a pair that meets under only one of several is passed over.
+    pairs = (posts.join(firsts, "value").where("source != first").groupBy("source", "first")
+             .agg(F.count("*").alias("met"), F.max("keys").alias("keys")).where("met > 1 or keys = 1"))
+    both = (pairs.join(sketches, "source").withColumnRenamed("sketch", "a")
+            .join(sketches.select(F.col("source").alias("first"), F.col("sketch").alias("b")), "first"))
+    least = F.slice(F.array_sort(F.array_union("a", "b")), 1, SKETCH)
+    shared = F.array_intersect(F.array_intersect("a", "b"), "least")
+    links = both.withColumn("least", least).where(F.size(shared) >= COPY * F.size("least"))
+    groups = connected_components(links.select(F.col("source").alias("a"), F.col("first").alias("b")))
+    return groups.select(F.col("node").alias("source"), F.col("component").alias("family"))

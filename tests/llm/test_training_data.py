@@ -289,3 +289,13 @@ def test_numbers_in_recurring_lines_do_not_count_against_them(spark):
     texts = [f"own{i}\nPage {i} of {i + 7}\n{i} {i + 1} {i * 2} total" for i in range(12)]
     rows = without_recurring_lines(docs_of(spark, texts)).orderBy("doc_id").collect()
     assert [r.text for r in rows] == [f"own{i}\n{i} {i + 1} {i * 2} total" for i in range(12)]
+
+
+def test_long_lines_are_dropped_from_two_texts_but_not_from_near_copies(spark):
+    rng = random.Random(9)
+    passage, own = " ".join(words(rng, 60)), [" ".join(words(rng, 70)) for _ in range(2)]
+    base = [words(rng, 80) for _ in range(4)]
+    copies = ["\n".join(" ".join(w) for w in [*base, [f"copy{i}"]]) for i in range(12)]
+    texts = [f"{o}\n{passage}" for o in own]
+    rows = without_recurring_lines(docs_of(spark, texts + copies)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == own + copies
