@@ -21,8 +21,13 @@ from strata.sources.tables import read_input
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose quality score reaches ``GOOD_SCORE``; the model learns from all labels."""
+    """Documents whose quality score reaches ``GOOD_SCORE``; the model learns from all labels.
+
+    Without labels of both kinds there is nothing to judge by, and all documents stay.
+    """
     model = fit_quality(docs, read_input(spark, data_dir, "labels"))
+    if not model.fitted:
+        return docs
     return with_quality(docs, model).where(F.col("score") >= GOOD_SCORE).drop("score")
 
 

@@ -33,6 +33,11 @@ class QualityModel:
     slopes: tuple[float, float] = (0.0, 0.0)
     offset: float = 0.0
 
+    @property
+    def fitted(self) -> bool:
+        """Whether there were labelled texts of both kinds to learn from."""
+        return bool(self.good and self.bad)
+
     def features(self, texts: list[bytes]) -> np.ndarray:
         """Per whole text, how much more the good dictionary saves and how far both shorten it.
 
@@ -65,9 +70,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, seed: int = 0) -> QualityMod
 
     It learns from at most ``SAMPLE_PER_LABEL`` documents of each label, chosen by a hash of doc_id, and from one random
     piece of ``PIECE`` characters of each.  Rows with null text or another label are passed over.
-    Where a label has no rows, every text scores one half.
+    The curve follows the share of good rows among all labels, so a score is the chance that a text is good.
+    Where a label has no rows, every text scores one half and the model isn't ``fitted``.
     """
-    sample = bounded_sample(labels.where("quality in (0, 1)"), "quality", SAMPLE_PER_LABEL, seed)
+    labels = labels.where("quality in (0, 1)")
+    sample = bounded_sample(labels, "quality", SAMPLE_PER_LABEL, seed)
     at = F.pmod(F.xxhash64("doc_id", F.lit(seed + 1)), F.greatest(F.length("text") - PIECE, F.lit(1))) + 1
     rows = sorted(docs.select("doc_id", "text").where("length(text) > 0").join(sample, "doc_id").select(
         "quality", "doc_id", F.substring("text", at.cast("int"), F.lit(PIECE)).alias("piece")).collect())
@@ -79,7 +86,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, seed: int = 0) -> QualityMod
                            for label in (1, 0)))
     held = {label: [p for i, p in enumerate(pieces[label]) if not i % 3] for label in (0, 1)}
     y = np.repeat([0.0, 1.0], [len(held[0]), len(held[1])])
-    return replace(model, **_logistic(model.features(held[0] + held[1]), y))
+    good = labels.agg(F.avg("quality")).first()[0]
+    return replace(model, **_logistic(model.features(held[0] + held[1]), y, good))
 
 
 def _dictionary(pieces: list[bytes]) -> bytes:
@@ -89,11 +97,11 @@ def _dictionary(pieces: list[bytes]) -> bytes:
         return b"\n".join(pieces)[-DICTIONARY:].ljust(8)
 
 
-def _logistic(x: np.ndarray, y: np.ndarray) -> dict:
-    """Slopes and offset of a lightly damped logistic fit in which both labels weigh the same."""
+def _logistic(x: np.ndarray, y: np.ndarray, good: float) -> dict:
+    """Slopes and offset of a lightly damped logistic fit in which the rows labelled 1 have the share ``good`` of the weight."""
     middle, spread = x.mean(axis=0), x.std(axis=0) + 1e-9
     inputs = np.column_stack([(x - middle) / spread, np.ones(len(x))])
-    weight = np.where(y == 1, 0.5 / y.sum(), 0.5 / (1 - y).sum())
+    weight = np.where(y == 1, good / y.sum(), (1 - good) / (1 - y).sum())
     fit, damping = np.zeros(3), 1e-4 * np.eye(3)
     for _ in range(50):
         chance = 1 / (1 + np.exp(-np.clip(inputs @ fit, -30, 30)))

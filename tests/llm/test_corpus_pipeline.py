@@ -37,3 +37,9 @@ def test_pipeline_keeps_clean_documents_once(spark, tmp_path):
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.columns == [*docs.columns, "shard", "slot"]
     assert {r.doc_id for r in result.collect()} <= set(range(90)) and 50 < result.count() < 130
+
+
+def test_all_documents_stay_without_labels_of_both_kinds(spark, tmp_path):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(5)], "doc_id long, text string")
+    spark.createDataFrame([(1, 1)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.keep_good(spark, docs, str(tmp_path)).count() == 5

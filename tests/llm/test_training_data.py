@@ -225,6 +225,14 @@ def test_quality_on_held_out_rows(spark):
     assert {r.score for r in with_quality(docs, nothing).collect()} == {0.5}
 
 
+def test_quality_scores_follow_the_share_of_good_labels(spark):
+    rng = random.Random(3)
+    docs = docs_of(spark, [" ".join(words(rng, 40, 50)) for _ in range(800)])  # nothing tells good from bad
+    labels = docs.withColumn("quality", (F.col("doc_id") % 10 > 0).cast("int"))
+    mean = with_quality(docs.where("doc_id >= 400"), fit_quality(docs, labels.where("doc_id < 400"))).agg(F.avg("score")).first()[0]
+    assert abs(mean - 0.9) < 0.05
+
+
 def test_languages_on_held_out_rows(spark):
     rng = random.Random(4)
     letters = {"xx": "abcde", "yy": "fghij", "zz": "éèçà"}
