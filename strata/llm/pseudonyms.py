@@ -22,17 +22,22 @@ _DAY_0 = datetime.date(1900, 1, 1).toordinal()
 _DAYS = datetime.date(2100, 1, 1).toordinal() - _DAY_0
 _LOCAL = "0123456789abcdefghijklmnopqrstuvwxyz"
 
-# Cards of 13 to 19 digits, also in groups; +1 phone numbers; social security numbers; days; IPv4 addresses; mail
-# addresses; keys of 32 and more hexadecimal digits.
+# +1 phone numbers; social security numbers; days; cards of 13 to 19 digits in one run or in the groups printed on them; IPv4
+# addresses; mail addresses; keys of 32 and more hexadecimal digits.
 PERSONAL = re.compile(
-    r"(?P<card>(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-]))"
-    r"|(?P<phone>(?<!\w)(?:\+\d{1,2}[ .-]?)?\(?\b\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\w))"
+    r"(?P<phone>(?<!\w)(?:\+\d{1,2}[ .-]?)?\(?\b\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\w))"
     r"|(?P<social>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))"
-    r"|(?P<day>(?<![\w-])(?:19|20)\d\d-\d\d-\d\d(?![\w-])|(?<![\w/.])\d\d([/.])\d\d\5(?:19|20)\d\d(?![\w/]))"
+    r"|(?P<day>(?<![\w-])(?:19|20)\d\d-\d\d-\d\d(?![\w-])|(?<![\w/.])\d\d(?P<dot>[/.])\d\d(?P=dot)(?:19|20)\d\d(?![\w/]))"
+    r"|(?P<card>(?<![\w.-])(?:\d{13,19}|\d{4}(?P<gap>[ -])(?:\d{4}(?P=gap)\d{4}(?P=gap)\d{4}(?:(?P=gap)\d{3})?"
+    r"|\d{6}(?P=gap)\d{4,5}))(?![\w-]))"
     r"|(?P<address>(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d))"
     r"|(?P<mail>(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"
     r"|(?P<secret>(?<!\w)[0-9A-Fa-f]{32,}(?!\w))")
 
+# Cards in any other groups, looked for in what the values above leave.
+_OTHER_CARD = re.compile(r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])")
+_FIRST_GROUP = re.compile(r"\W*\w+")
+
 # No value spans lines, and all but a key of letters alone hold one of these.
 _HINT = re.compile(r"[\d@]|[A-Fa-f]{32}")
 
@@ -71,6 +76,33 @@ class Pseudonyms:
     def _digits(self, text: str, kind: str) -> str:
         return str(self.permute(int(text), 10 ** len(text), kind)).zfill(len(text))
 
+    def rewrite(self, line: str) -> tuple[str, int]:
+        """``line`` with its values replaced, and their number.
+
+        Where something that looks like a value fails its check, the search goes on with its next group of digits.
+        """
+        found, at = [], 0
+        while match := PERSONAL.search(line, at):
+            kind, text = match.lastgroup, match[0]
+            new = self.replace(kind, text)
+            if new is None and kind == "card" and len(text) == 23:  # four groups of four, and another number after them
+                text = text[:19]
+                new = self.replace(kind, text)
+            if new is None:
+                at = _FIRST_GROUP.match(line, match.start()).end()
+            else:
+                at = match.start() + len(text)
+                found.append((match.start(), at, new))
+        parts, count, at = [], len(found), 0
+        for start, end, new in [*found, (len(line), len(line), "")]:
+            for match in _OTHER_CARD.finditer(line, at, start):
+                if (card := self.replace("card", match[0])) is not None:
+                    parts += [line[at:match.start()], card]
+                    at, count = match.end(), count + 1
+            parts += [line[at:start], new]
+            at = end
+        return "".join(parts), count
+
     def _replace(self, kind: str, text: str) -> str | None:
         """The pseudonym of one value, or None where it isn't valid."""
         digits = re.sub(r"\D", "", text)
@@ -91,12 +123,16 @@ class Pseudonyms:
                 digits = self._digits(digits, kind)
             return _refill(text, digits)
         if kind == "day":
-            form = "%Y-%m-%d" if text[4] == "-" else f"%d{text[2]}%m{text[2]}%Y"
-            try:
-                day = datetime.datetime.strptime(text, form).date().toordinal() - _DAY_0
-            except ValueError:
-                return None
-            return datetime.date.fromordinal(_DAY_0 + self.permute(day, _DAYS, kind)).strftime(form)
+            gap = text[2]
+            for form in ("%Y-%m-%d",) if text[4] == "-" else (f"%d{gap}%m{gap}%Y", f"%m{gap}%d{gap}%Y"):
+                if (day := _day(text, form)) is None:
+                    continue
+                new = self.permute(day, _DAYS, kind)
+                # A date that can only be read month first gets another such date, so that the way back is clear.
+                while form.startswith("%m") and datetime.date.fromordinal(_DAY_0 + new).day <= 12:
+                    new = self.permute(new, _DAYS, kind)
+                return datetime.date.fromordinal(_DAY_0 + new).strftime(form)
+            return None
         if kind == "address":
             parts = [int(p) for p in text.split(".")]
             if max(parts) > 255:
@@ -114,6 +150,13 @@ class Pseudonyms:
         return new.upper() if text.isupper() else new
 
 
+def _day(text: str, form: str) -> int | None:
+    try:
+        return datetime.datetime.strptime(text, form).date().toordinal() - _DAY_0
+    except ValueError:
+        return None
+
+
 def _social(digits: str) -> bool:
     return digits[:3] not in ("000", "666") and digits[0] != "9" and digits[3:5] != "00" and digits[5:] != "0000"
 
@@ -138,18 +181,10 @@ def pseudonymised(docs: DataFrame, key: bytes, inverse: bool = False) -> DataFra
         for batch in batches:
             texts, counts = [], []
             for text in batch.column(place):
-                count = 0
-
-                def new(match: re.Match) -> str:
-                    nonlocal count
-                    found = names.replace(match.lastgroup, match[0])
-                    count += found is not None
-                    return match[0] if found is None else found
-
                 text = text.as_py()
-                texts.append(text and "\n".join(
-                    PERSONAL.sub(new, line) if _HINT.search(line) else line for line in text.split("\n")))
-                counts.append(count)
+                lines = [names.rewrite(line) if _HINT.search(line) else (line, 0) for line in (text or "").split("\n")]
+                texts.append(text and "\n".join(line for line, _ in lines))
+                counts.append(sum(n for _, n in lines))
             columns = batch.columns
             columns[place] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays([*columns, pa.array(counts, pa.int64())],

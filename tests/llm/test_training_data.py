@@ -201,6 +201,17 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert back.text == text
 
 
+@pytest.mark.parametrize("text, count", [
+    ("1990-01-02 1991-03-04", 2), ("123-45-6789 234-56-7890", 2), ("4111111111111111 123", 1), ("123 4111111111111111", 1),
+    ("4111 1111 1111 1111 123", 1), ("17 4111-1111-1111-1111, 3782 822463 10005", 2), ("born 05/31/1990 or 31.05.1990", 2),
+    ("1990-02-30 4111111111111111 1990-01-02", 2), ("41111 11111 11111 1", 1)])
+def test_neighbouring_values_are_each_replaced(text, count):
+    new, n = Pseudonyms(b"k").rewrite(text)
+    assert n == count and re.sub("[0-9]", "9", new) == re.sub("[0-9]", "9", text)
+    assert not {v for v in re.split("[ ,]+", text) if len(v) > 9 and v != "1990-02-30"} & set(re.split("[ ,]+", new))
+    assert Pseudonyms(b"k", inverse=True).rewrite(new) == (text, count)
+
+
 @pytest.mark.parametrize("size", [1, 2, 10, 97, 1000])
 def test_permutations_are_one_to_one(size):
     there, back = Pseudonyms(b"k"), Pseudonyms(b"k", inverse=True)
