@@ -89,7 +89,7 @@ class NoticeFinder:
                 else:
                     windows.append([low, high])
             spots += [(m.start(), m.end(), sum(m.fuzzy_counts), notice.label)
-                      for low, high in windows for m in self.patterns[i].finditer(line, low, high)]
+                      for low, high in windows for m in _all_matches(self.patterns[i], line, low, high)]
         hits, at, word = [], 0, 0
         for start, end, edits, label in sorted(spots):
             word += line.count(" ", at, start)
@@ -100,6 +100,16 @@ class NoticeFinder:
         return len(words), hits
 
 
+def _all_matches(pattern: regex.Pattern, line: str, low: int, high: int) -> Iterator[regex.Match]:
+    """The best match between two places, and those before and after it; neighbours may share a space."""
+    parts = [(low, high)]
+    while parts:
+        low, high = parts.pop()
+        if match := pattern.search(line, low, high):
+            yield match
+            parts += [(low, match.start() + 1), (match.end() - 1, high)]
+
+
 def scan_notices(docs: DataFrame, phrases: tuple[Notice, ...] = PHRASES,
                  notices: tuple[Notice, ...] = NOTICES) -> DataFrame:
     """(doc_id, n_words, phrases, notices) for every row of ``docs`` (doc_id, text, ...).

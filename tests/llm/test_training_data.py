@@ -79,6 +79,11 @@ def test_letters_beyond_ascii_do_not_split_words():
     assert NoticeFinder(NOTICES).find("x releàsed under the mit license now".encode()) == (7, [("mit", 1, 5, 2)])
 
 
+def test_an_edited_notice_before_a_clean_one_is_found():
+    text = b"releasd under the mit license and released under the mit license released under the mit licence"
+    assert NoticeFinder(NOTICES).find(text) == (16, [("mit", 0, 4, 1), ("mit", 6, 10, 0), ("mit", 11, 15, 1)])
+
+
 def test_every_notice_within_its_edits_is_found(spark):
     rng, notice = random.Random(3), Notice("permission to use copy and modify this", "isc", 3)
     texts = []
