@@ -32,15 +32,22 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each near-duplicate group, once, and rows without doc_id."""
-    groups = saved(near_duplicates(docs).where("doc_id is not null"))
-    others = small_side(groups.where("not kept").select("doc_id").distinct())
-    left = docs.join(others, "doc_id", "left_anti").select(docs.columns)
-    repeated = small_side(groups.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id"))
-    if repeated.isEmpty():
-        return left
-    once = left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return left.join(repeated, "doc_id", "left_anti").unionByName(once)
+    """The document with the smallest doc_id of each near-duplicate group, once, and rows without doc_id.
+
+    Rows that share a doc_id but not their text are judged each by itself.
+    """
+    docs = docs.withColumn("_row", F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
+    ids = docs.where("_row is not null").groupBy("_row").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("rows"))
+    found = near_duplicates(docs.where("_row is not null").select(F.col("_row").alias("doc_id"), "text"))
+    groups = saved(found.select(F.col("doc_id").alias("_row"), "component_id").distinct().join(ids, "_row"))
+    first = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", "_row"))["_row"].alias("_row"))
+    others = small_side(groups.select("_row").join(first, "_row", "left_anti"))
+    left = docs.join(others, "_row", "left_anti")
+    repeated = small_side(groups.where("rows > 1").select("_row"))
+    if not repeated.isEmpty():
+        once = left.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])
+        left = left.join(repeated, "_row", "left_anti").unionByName(once)
+    return left.drop("_row")
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

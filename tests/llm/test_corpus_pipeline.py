@@ -43,3 +43,10 @@ def test_all_documents_stay_without_labels_of_both_kinds(spark, tmp_path):
     docs = spark.createDataFrame([(i, f"text {i}") for i in range(5)], "doc_id long, text string")
     spark.createDataFrame([(1, 1)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.keep_good(spark, docs, str(tmp_path)).count() == 5
+
+
+def test_rows_that_share_an_id_are_judged_by_their_text(spark, tmp_path):
+    rows = [(1, "one text of its own here"), (2, "one text of its own here"), (2, "quite another text under that id"),
+            (2, "quite another text under that id"), (None, "no id"), (None, "no id")]
+    once = corpus_pipeline.keep_one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path))
+    assert sorted(map(tuple, once.collect()), key=str) == sorted([rows[0], rows[2], *rows[4:]], key=str)
