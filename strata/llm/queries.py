@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.collocations import collocations
 from strata.llm.decontamination import contained_items
 from strata.llm.language_id import fit_language, with_language
 from strata.llm.licenses import license_summary, scan_notices
@@ -15,6 +16,7 @@ from strata.llm.pseudonyms import pseudonymised
 from strata.llm.quality_model import fit_quality, with_quality
 from strata.llm.sharding import stratified_shards
 from strata.llm.vector_search import quantised, top_inner_products
+from strata.llm.whitening import whitened
 from strata.sources.tables import read_input
 
 PSEUDONYM_KEY = "spark.strata.pseudonym.key"
@@ -93,3 +95,13 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     network = fit_language(docs.where(~held_out).select("doc_id", "text", "lang"))
     return with_language(docs.select("doc_id", "text"), network).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's coordinates on the four leading components, each with variance one."""
+    return whitened(read_input(spark, data_dir, "embeddings"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations(read_input(spark, data_dir, "documents"))
