@@ -31,7 +31,7 @@ LONGEST = 5
 BITS = 27
 # Words that a task holds at once, windows that a range should hold, documents that the cuts between ranges are taken from,
 # and phrases looked up together.
-CHUNK_WORDS, RANGE_WINDOWS, CUT_DOCS, LOOKUP_PHRASES = 4_000_000, 2_000_000, 5_000, 200_000
+CHUNK_WORDS, RANGE_WINDOWS, CUT_DOCS, LOOKUP_PHRASES = 2_000_000, 2_000_000, 5_000, 200_000
 
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 # The signs that end a piece become full stops, tabs become spaces.

@@ -35,7 +35,7 @@ class QualityCheckFailed(ValueError):
         self.logged = logged
 
 
-def _log_row(figures: DataFrame, job_name: str, check_name: str, stage: str, target_table: str,
+def _log_row(figures: DataFrame, job_name: str | Column, check_name: str, stage: str, target_table: str,
              source_table: str, passed: Column, message: Column) -> DataFrame:
     return figures.select(
         F.current_timestamp().alias("run_time"),
@@ -52,10 +52,10 @@ def _log_row(figures: DataFrame, job_name: str, check_name: str, stage: str, tar
     )
 
 
-def duplicate_surplus(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """One row, ``surplus``: rows minus distinct values of ``cols`` (all columns by default)."""
-    cols = list(cols) if cols else df.columns
-    return (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+def duplicate_surplus(df: DataFrame, cols: Sequence[str] | None = None, per: str | None = None) -> DataFrame:
+    """One row, ``surplus``: rows minus distinct values of ``cols`` (all columns by default); with ``per``, one row for each of its values."""
+    cols, per = list(cols) if cols else df.columns, [per] if per else []
+    return (df.groupBy(*per, *cols).agg(F.count(F.lit(1)).alias("_n")).groupBy(*per)
             .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("surplus")))
 
 
@@ -88,12 +88,17 @@ def duplicate_rows(df: DataFrame, job_name: str, stage: str, target_table: str)
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str], job_name: str, stage: str,
-                   target_table: str) -> DataFrame:
-    """``Duplicate Key Check`` over ``keys``; the message names them as a list."""
+                   target_table: str, per: str | None = None) -> DataFrame:
+    """``Duplicate Key Check`` over ``keys``; the message names them as a list.
+
+    With ``per`` each of its values is checked by itself and has its own row, with the value after the job's name.
+    """
     keys = list(keys)
     shown = "[" + ", ".join(f"'{k}'" for k in keys) + "]"
-    figures = duplicate_surplus(df, keys).select(F.col("surplus").alias("a1"),
-                                                 F.lit(None).cast("long").alias("a2"))
+    figures = duplicate_surplus(df, keys, per).select(*([per] if per else []), F.col("surplus").alias("a1"),
+                                                      F.lit(None).cast("long").alias("a2"))
+    if per:
+        job_name = F.concat_ws(" ", F.lit(job_name), F.col(per).cast("string"))
     passed = F.col("a1") == 0
     message = F.when(passed, F.lit(f"Unique keys confirmed on {shown}")).otherwise(
         F.format_string(f"Found %d duplicate keys on {shown}", F.col("a1")))

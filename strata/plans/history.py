@@ -12,16 +12,19 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.functions.text import row_fingerprint
 from strata.operators import scd2
 from strata.operators.latest import greatest_per_key
 from strata.plans.inputs import Inputs, work_store
-from strata.sources.history_table import HistoryTable
+from strata.sources.history_table import DAY, HistoryTable
 from strata.sources.schemas import CONTENT_COLUMNS, HISTORY_COLUMNS, LANDING_COLUMNS, RELEASE_HISTORY
 from strata.sources.tables import TableStore, append_by_name, path_exists
 
 MERGE_KEY = "uk_release_id"
+# Rows loaded at the same time are compared by these columns in turn.
+TIE_ORDER = ["movie_title", "release_date", "uk_release_id", "imdb_id_ref", "poster_url", "genres", "cast_members"]
 LANDING_LAYER, LANDING_TABLE = "landing", "uk_releases"
 BRONZE_LAYER, HISTORY_TABLE = "bronze", "release_history"
 
@@ -179,9 +182,8 @@ def latest_per_merge_key(snapshot_rows: DataFrame, keys: list[str] | None = None
     """One row per merge key (within ``extra_keys``, e.g. the snapshot day): the
     latest ``loaded_at``, ties to the greatest content, NULL lowest."""
     keys = list(extra_keys or []) + (keys or [MERGE_KEY])
-    order = ["loaded_at"] + [c for c in LANDING_COLUMNS if c not in keys]
-    carry = [c for c in LANDING_COLUMNS if c not in keys and c not in order]
-    return greatest_per_key(snapshot_rows.select(*keys, *order, *carry), keys, order, carry)
+    order = ["loaded_at"] + [c for c in TIE_ORDER if c not in keys]
+    return greatest_per_key(snapshot_rows.select(*keys, *order), keys, order, [])
 
 
 def day_source(inputs: Inputs, d: _dt.date, keys: list[str] | None = None) -> DataFrame:
@@ -275,18 +277,27 @@ def stored_history(store: TableStore, before: DataFrame) -> DataFrame:
     return (before if stored is None else stored).select(*HISTORY_COLUMNS)
 
 
-def merge_into_store(store: TableStore, before: DataFrame, source: DataFrame, d: _dt.date,
+def merge_into_table(table: HistoryTable, before: DataFrame, source: DataFrame, keys: list[str], d: _dt.date,
                      compare: str = "columns") -> DataFrame:
-    """Merge one day's source into the history in ``store``, which starts from ``before``.
+    """Merge one day's source by ``keys`` into a stored history, which starts from ``before``; returns the whole history.
 
     Only current versions and those that the day closes are written; the first merge also brings the
-    closed versions of ``before``.  Returns the whole history.
+    closed versions of ``before``.  A day that is merged again keeps what it closed the first time.
     """
-    table, history = history_table(store), stored_history(store, before)
+    last = table.last_day()
+    history = before if last is None else table.read(last)
     scd2.check_merge_date(history, d)
-    merge = scd2.merge if table.last_day() is None else scd2.merge_current
-    table.add(merge(history, source, [MERGE_KEY], d, compare), d)
-    return table.read()
+    merged = (scd2.merge if last is None else scd2.merge_current)(history, source, keys, d, compare)
+    if last == d:
+        merged = merged.unionByName(scd2.closed_rows(table.rows().where(F.col(DAY) == F.lit(d))).drop(DAY))
+    table.add(merged, d)
+    return table.read(d)
+
+
+def merge_into_store(store: TableStore, before: DataFrame, source: DataFrame, d: _dt.date,
+                     compare: str = "columns") -> DataFrame:
+    """Merge one day's source into the release history in ``store``, which starts from ``before``."""
+    return merge_into_table(history_table(store), before.select(*HISTORY_COLUMNS), source, [MERGE_KEY], d, compare)
 
 
 def bronze_history_merge(spark: SparkSession, data_dir: str, d: _dt.date | None = None,
@@ -413,29 +424,27 @@ def last_merged_day(store: TableStore) -> _dt.date | None:
     return history_table(store).last_day()
 
 
-def publish_days(store: TableStore, before: DataFrame, sources: DataFrame,
-                 days: list[_dt.date], stop_after: _dt.date | None = None,
-                 compare: str = "columns") -> None:
-    """Merge ``days`` (ascending) into the history in ``store``, which starts from ``before``.
+def publish_days(table: HistoryTable, before: DataFrame, sources: DataFrame, days: list[_dt.date],
+                 stop_after: _dt.date | None = None, compare: str = "columns", keys: list[str] | None = None) -> None:
+    """Merge ``days`` (ascending) by ``keys`` into a stored history, which starts from ``before``.
 
-    All days are replayed in one pass (:func:`strata.operators.scd2.replay_versions`,
+    ``sources`` holds one row per ``snapshot_date`` and key.  All days are replayed in one pass (:func:`strata.operators.scd2.replay_versions`,
     checkpointed once); what each day leaves current or closes is then a filter and projection of
     those rows, so publishing a day costs one narrow write, not a merge.
     """
     if not days:
         return
-    table, history = history_table(store), stored_history(store, before)
+    last = table.last_day()
+    history = before if last is None else table.read(last)
     scd2.check_merge_date(history, days[0])
-    first = table.last_day() is None
-    if not first:
+    if last is not None:
         history = scd2.current_rows(history)
-    day_rows = (sources.where(F.col("snapshot_date").isin(days))
-                .select("snapshot_date", *LANDING_COLUMNS))
-    versions, _ = scd2.replay_versions(history, day_rows, [MERGE_KEY], "snapshot_date", compare)
+    versions, _ = scd2.replay_versions(history, sources.where(F.col("snapshot_date").isin(days)), keys or [MERGE_KEY],
+                                       "snapshot_date", compare)
     versions = versions.checkpoint(eager=True)
     for d in days:
-        table.add(scd2.history_on(versions, d) if first else scd2.merged_on(versions, d), d)
-        first = False
+        table.add(scd2.history_on(versions, d) if last is None else scd2.merged_on(versions, d), d)
+        last = d
         if stop_after is not None and d >= stop_after:
             break
 
@@ -461,7 +470,7 @@ def replay_history(spark: SparkSession, inputs: Inputs, store: TableStore,
     done = last_merged_day(store)
     pending = [d for d in days if done is None or d > done]
     if not (with_stats or day_by_day):
-        publish_days(store, inputs.history, sources, pending, stop_after, compare)
+        publish_days(history_table(store), inputs.history, sources, pending, stop_after, compare)
         return []
     stats = []
     for d in pending:
@@ -484,10 +493,13 @@ def history_backfill(spark: SparkSession, data_dir: str, store: TableStore | Non
     return stored_history(store, inputs.history)
 
 
-def daily_sources(inputs: Inputs) -> DataFrame:
-    """Every snapshot day reduced to one row per merge key (all days in one pass)."""
-    staged = latest_per_merge_key(inputs.snapshots, extra_keys=["snapshot_date"])
-    return staged.where(F.col(MERGE_KEY).isNotNull()).select("snapshot_date", *LANDING_COLUMNS)
+def daily_sources(inputs: Inputs, first: _dt.date | None = None, last: _dt.date | None = None,
+                  keys: list[str] | None = None) -> DataFrame:
+    """Every snapshot day, or those from ``first`` to ``last``, reduced to one row per merge key (all days in one pass)."""
+    rows, keys = inputs.snapshots, keys or [MERGE_KEY]
+    if first and last:
+        rows = rows.where(F.col("snapshot_date").between(F.lit(first), F.lit(last)))
+    return with_keys(latest_per_merge_key(rows, keys, ["snapshot_date"]), keys).select("snapshot_date", *LANDING_COLUMNS)
 
 
 def history_change_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -526,41 +538,50 @@ def merge_rule_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.select("target_schema", "target_table", "merge_key", action.alias("action"))
 
 
-def bronze_rules_run(spark: SparkSession, data_dir: str, d: _dt.date | None = None) -> DataFrame:
+def merge_rule_source(rows: DataFrame, key: str, d: _dt.date) -> DataFrame:
+    """What a rule merges on day ``d`` from any table with its ``key``: one row per key that isn't NULL, without the load's own columns.
+
+    A table with a ``snapshot_date`` gives the rows of that day.  The latest ``loaded_at`` wins, if there is one, then the greatest content.
+    """
+    if "snapshot_date" in rows.columns:
+        rows = rows.where(F.col("snapshot_date") == F.lit(d)).drop("snapshot_date")
+    content = [c for c in rows.columns if c != "loaded_at"]
+    order = [c for c in ["loaded_at", *TIE_ORDER, *content] if c in rows.columns and c != key]
+    return with_keys(greatest_per_key(rows, [key], list(dict.fromkeys(order)), []), [key]).select(*content)
+
+
+def bronze_rules_run(spark: SparkSession, data_dir: str, d: _dt.date | None = None,
+                     store: TableStore | None = None) -> DataFrame:
     """Run the history merge for every applicable rule; one outcome row per rule.
 
     A rule's source is a stored table of the data folder; a source that does
-    not exist skips its rule.  The release history target starts from the
-    stored history; any other target does not exist yet and is initialised.
+    not exist, or lacks the rule's key, skips its rule.  A target that an earlier run left in ``store`` is continued.  Otherwise the release history
+    starts from the stored history, and any other target is initialised.
     The rules table is configuration (a handful of rows), so it is read to the
     driver and each rule becomes its own distributed merge.
     """
     inputs = Inputs(spark, data_dir)
     d = _day(inputs, d)
-    store = work_store(spark, "rules")
+    store = store or work_store(spark, "rules")
     rules = (merge_rule_selection(spark, data_dir).where(F.col("action") == "merge")
              .join(inputs.merge_rules.select("target_schema", "target_table", "source_schema",
                                              "source_table"),
                    ["target_schema", "target_table"]).collect())
     outcomes = []
     for rule in rules:
-        target = (rule["target_schema"], rule["target_table"])
-        source_path = f"{data_dir.rstrip('/')}/{rule['source_table']}.parquet"
-        if not path_exists(spark, source_path):
+        target, key = (rule["target_schema"], rule["target_table"]), rule["merge_key"]
+        found = path_exists(spark, f"{data_dir.rstrip('/')}/{rule['source_table']}.parquet")
+        rows = inputs.table(rule["source_table"]) if found else None
+        if rows is None or key not in rows.columns:
             outcomes.append((*target, "skipped", None))
             continue
-        source = inputs.table(rule["source_table"])
-        if "snapshot_date" in source.columns:
-            source = source.where(F.col("snapshot_date") == F.lit(d)).drop("snapshot_date")
-        keys = [rule["merge_key"]]
-        source = with_keys(latest_per_merge_key(source, keys), keys).select(*LANDING_COLUMNS)
-        if target == (BRONZE_LAYER, HISTORY_TABLE):
-            result = merge_day(inputs.history, source, d, keys=keys)
-            status = "merged"
-        else:
-            result = scd2.initial_history(source, d)
-            status = "initialised"
-        store.replace(result, *target)
-        outcomes.append((*target, status, store.read(*target).count()))
+        source = merge_rule_source(rows, key, d)
+        first = scd2.initial_history(source, d)
+        table = HistoryTable(spark, store.table_dir(*target), T.StructType([T.StructField(f.name, f.dataType) for f in first.schema]),
+                             scd2.IS_CURRENT)
+        given = target == (BRONZE_LAYER, HISTORY_TABLE)
+        status = "merged" if given or table.last_day() is not None else "initialised"
+        before = inputs.history if given else first.limit(0)
+        outcomes.append((*target, status, merge_into_table(table, before, source, [key], d).count()))
     schema = "target_schema string, target_table string, status string, rows_after bigint"
     return spark.createDataFrame(outcomes, schema)

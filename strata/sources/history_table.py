@@ -1,13 +1,8 @@
-"""A stored Type 2 history to which every merge adds only what it changed.
+"""A stored Type 2 history: one Parquet table, partitioned by the day of the merge that wrote a row.
 
-A closed version never changes again, so a merge writes the rows that are current after it and
-those that it closed, in a folder of its own: ``merged_on=<day>/attempt=<n>/is_current_uda=<flag>``.
-The history is the newest write's current rows and every write's closed rows.  Both follow from
-folder names, so older current rows are never read.
-
-A folder counts once Spark's committer has marked it.  The day that a restart goes on from is thus
-recorded by the write itself, and a write that stopped half way is passed over and made again beside
-it.  One writer is assumed.
+A closed version never changes again, so a merge writes the rows that are current after it and those that it closed.  The history is
+then what the newest day left current and what every day closed.  A day's partition appears as a whole when its write commits, so a
+restart goes on after the newest day, and a day that stopped half way is simply written again.  One writer is assumed.
 """
 
 from __future__ import annotations
@@ -18,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.sources.tables import COMMIT_MARKER, glob
+from strata.sources.tables import path_exists, write_partitions
 
-DAY, ATTEMPT = "merged_on", "attempt"
+DAY = "merged_on"
 
 
 class HistoryTable:
@@ -29,39 +24,28 @@ class HistoryTable:
     def __init__(self, spark: SparkSession, folder: str, schema: T.StructType, flag: str):
         self.spark, self.folder, self.schema, self.flag = spark, folder.rstrip("/"), schema, flag
 
-    def _path(self, day: str, attempt: int) -> str:
-        return f"{self.folder}/{DAY}={day}/{ATTEMPT}={attempt}"
-
-    def _writes(self) -> list[tuple[str, int]]:
-        """(day, attempt) of every committed write, oldest first."""
-        marked = glob(self.spark, f"{self.folder}/{DAY}=*/{ATTEMPT}=*/{COMMIT_MARKER}")
-        parts = (path.split("/")[-3:-1] for path in marked)
-        return sorted((day.partition("=")[2], int(attempt.partition("=")[2])) for day, attempt in parts)
+    def rows(self) -> DataFrame:
+        """What every merge wrote, with its day in ``merged_on``."""
+        schema = T.StructType([*self.schema.fields, T.StructField(DAY, T.DateType())])
+        if not path_exists(self.spark, self.folder):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.folder)
 
     def last_day(self) -> _dt.date | None:
         """The day of the newest merge, or None before the first."""
-        writes = self._writes()
-        return _dt.date.fromisoformat(writes[-1][0]) if writes else None
+        return self.rows().agg(F.max(DAY)).first()[0]
 
-    def read(self) -> DataFrame | None:
-        """The whole history, or None before the first merge."""
-        writes = self._writes()
-        if not writes:
+    def read(self, day: _dt.date | None = None) -> DataFrame | None:
+        """The whole history after the merge of ``day``, by default the newest; None before the first merge."""
+        day = day or self.last_day()
+        if day is None:
             return None
-        day, attempt = writes[-1]
-        newest = (F.col(DAY) == F.lit(day).cast("date")) & (F.col(ATTEMPT) == attempt)
-        schema = T.StructType([*self.schema.fields, T.StructField(DAY, T.DateType()),
-                               T.StructField(ATTEMPT, T.IntegerType())])
-        return (self.spark.read.schema(schema).option("basePath", self.folder)
-                .parquet(*(self._path(*w) for w in writes))
-                .where(newest | ~F.coalesce(F.col(self.flag), F.lit(False))).select(*self.schema.names))
+        closed = ~F.coalesce(F.col(self.flag), F.lit(False))
+        return self.rows().where((F.col(DAY) == F.lit(day)) | (F.col(DAY) < F.lit(day)) & closed).select(*self.schema.names)
 
     def add(self, rows: DataFrame, day: _dt.date) -> None:
-        """Write what the merge of ``day`` leaves current and what it closed.
+        """Write what the merge of ``day`` leaves current and what it closed, in place of an earlier write of that day.
 
         The first write also brings the versions closed earlier.
         """
-        begun = glob(self.spark, f"{self.folder}/{DAY}={day.isoformat()}/{ATTEMPT}=*")
-        attempt = max((int(path.rpartition("=")[2]) for path in begun), default=-1) + 1
-        (rows.select(*self.schema.names).write.mode("errorifexists").partitionBy(self.flag)
-         .parquet(self._path(day.isoformat(), attempt)))
+        write_partitions(rows.select(*self.schema.names, F.lit(day).alias(DAY)), self.folder, DAY)

@@ -57,10 +57,9 @@ def list_dir(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
     return [(st.getPath().getName(), bool(st.isDirectory())) for st in fs.listStatus(hpath)]
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match ``pattern``, found in one call."""
-    fs, hpath = _fs(spark, pattern)
-    return [str(st.getPath().toString()) for st in fs.globStatus(hpath) or []]
+def write_partitions(rows: DataFrame, folder: str, column: str) -> None:
+    """Write ``rows`` to the Parquet table ``folder``, replacing the partitions of ``column`` that they belong to and no others."""
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(folder))
 
 
 class TableStore:

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from strata.functions.dates import utc_date
 from strata.operators import scd2
-from strata.plans.history import (MERGE_KEY, last_merged_day, latest_per_merge_key, publish_days,
-                                  stored_history)
+from strata.plans.history import (MERGE_KEY, history_table, last_merged_day, latest_per_merge_key,
+                                  publish_days, stored_history)
 from strata.plans.ingest import (RELEASE_INGEST_SQL, entry_fields, entry_rows, landing_rows,
                                  page_payloads)
 from strata.plans.inputs import Inputs
@@ -112,7 +112,7 @@ def _merge_completed_days(spark: SparkSession, store: TableStore, raw_folder: st
         return
     sources = latest_per_merge_key(rows, extra_keys=["snapshot_date"]) \
         .where(F.col(MERGE_KEY).isNotNull()).select("snapshot_date", *schemas.LANDING_COLUMNS)
-    publish_days(store, seed_history, sources, ready)
+    publish_days(history_table(store), seed_history, sources, ready)
 
 
 def stream_snapshot_history(spark: SparkSession, source: DataFrame, seed_history: DataFrame,

@@ -27,8 +27,7 @@ def test_backfill_stopped_half_way_through_a_write(spark, sf0001, monkeypatch):
 
     def stop_on_third_day(self, rows, day):
         if day == days[2]:
-            rows.limit(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").partitionBy(
-                self.flag).parquet(f"{self.folder}/merged_on={day}/attempt=0")
+            rows.limit(3).write.parquet(f"{self.folder}/.spark-staging-1/merged_on={day}")  # where an unfinished write leaves its files
             raise KeyboardInterrupt
         add(self, rows, day)
 
@@ -100,8 +99,9 @@ def test_merge_writes_closed_versions_once(spark):
         ("same", days[0], None, True)}
     last = spark.read.parquet(f"{history.history_table(store).folder}/merged_on=2026-01-03")
     assert sorted(r.movie_title for r in last.collect()) == ["same", "three", "two"]
+    merged = sorted(map(str, whole.collect()))
     again = history.merge_into_store(store, empty, source("three"), days[2])
-    assert again.exceptAll(whole).isEmpty() and whole.exceptAll(again).isEmpty()
+    assert sorted(map(str, again.collect())) == merged
 
 
 def test_second_day_builds_on_the_first(spark, sf0001):
@@ -157,6 +157,22 @@ def test_rule_merges_by_its_own_key(spark, sf0001, tmp_path):
     assert (got.status, got.rows_after) == ("merged", inputs.history.count() + changed + unknown)
 
 
+def test_rules_take_any_source_and_continue_their_target(spark, tmp_path):
+    """A source table made up here, with columns of its own and no load time."""
+    rule = ("landing", "prices", "bronze", "price_history", "sku", "SCD2")
+    missing = ("landing", "stock", "bronze", "stock_history", "sku", "SCD2")
+    lacking = ("landing", "prices", "bronze", "other_history", "ean", "SCD2")
+    spark.createDataFrame([rule, missing, lacking], schemas.MERGE_RULES).write.parquet(f"{tmp_path}/merge_rules.parquet")
+    store, prices = work_store(spark, "rules"), f"{tmp_path}/prices.parquet"
+    seen = []
+    for day, rows in ((1, [("a", 1), ("a", 2), ("b", 5), (None, 9)]), (2, [("a", 3), ("c", 7)])):
+        spark.createDataFrame(rows, "sku string, price int").write.mode("overwrite").parquet(prices)
+        outcomes = history.bronze_rules_run(spark, str(tmp_path), dt.date(2026, 1, day), store)
+        seen.append({r.target_table: (r.status, r.rows_after) for r in outcomes.collect()})
+    skipped = {"stock_history": ("skipped", None), "other_history": ("skipped", None)}
+    assert seen == [{"price_history": ("initialised", 2), **skipped}, {"price_history": ("merged", 4), **skipped}]
+
+
 def test_pages_are_parsed_once_and_sorted_into_entries_or_quarantine(spark, tmp_path):
     """Pages made up here: one good, in two copies, and one for each reason to set a page aside."""
     def page(number, payload):
