@@ -76,15 +76,21 @@ def row_count_match(source: DataFrame, target: DataFrame, job_name: str, stage:
                     passed, message)
 
 
+def _duplicate_row(figures: DataFrame, keys: Sequence[str] | None, job_name: str | Column, stage: str, target_table: str) -> DataFrame:
+    """The log row of a duplicate check, over whole rows or ``keys``, from its ``surplus``."""
+    figures = figures.withColumns({"a1": F.col("surplus"), "a2": F.lit(None).cast("long")})
+    good, bad = "No duplicate rows found", "Found %d duplicate rows"
+    if keys:
+        shown = "[" + ", ".join(f"'{k}'" for k in keys) + "]"
+        good, bad = f"Unique keys confirmed on {shown}", f"Found %d duplicate keys on {shown}"
+    passed = F.col("a1") == 0
+    message = F.when(passed, F.lit(good)).otherwise(F.format_string(bad, F.col("a1")))
+    return _log_row(figures, job_name, DUPLICATE_KEY_CHECK if keys else DUPLICATE_ROW_CHECK, stage, target_table, NO_SOURCE, passed, message)
+
+
 def duplicate_rows(df: DataFrame, job_name: str, stage: str, target_table: str) -> DataFrame:
     """``Duplicate Row Check`` over all columns."""
-    figures = duplicate_surplus(df).select(F.col("surplus").alias("a1"),
-                                           F.lit(None).cast("long").alias("a2"))
-    passed = F.col("a1") == 0
-    message = F.when(passed, F.lit("No duplicate rows found")).otherwise(
-        F.format_string("Found %d duplicate rows", F.col("a1")))
-    return _log_row(figures, job_name, DUPLICATE_ROW_CHECK, stage, target_table, NO_SOURCE,
-                    passed, message)
+    return _duplicate_row(duplicate_surplus(df), None, job_name, stage, target_table)
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str], job_name: str, stage: str,
@@ -93,17 +99,27 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str], job_name: str, stage: str
 
     With ``per`` each of its values is checked by itself and has its own row, with the value after the job's name.
     """
-    keys = list(keys)
-    shown = "[" + ", ".join(f"'{k}'" for k in keys) + "]"
-    figures = duplicate_surplus(df, keys, per).select(*([per] if per else []), F.col("surplus").alias("a1"),
-                                                      F.lit(None).cast("long").alias("a2"))
-    if per:
-        job_name = F.concat_ws(" ", F.lit(job_name), F.col(per).cast("string"))
-    passed = F.col("a1") == 0
-    message = F.when(passed, F.lit(f"Unique keys confirmed on {shown}")).otherwise(
-        F.format_string(f"Found %d duplicate keys on {shown}", F.col("a1")))
-    return _log_row(figures, job_name, DUPLICATE_KEY_CHECK, stage, target_table, NO_SOURCE,
-                    passed, message)
+    job = F.concat_ws(" ", F.lit(job_name), F.col(per).cast("string")) if per else job_name
+    return _duplicate_row(duplicate_surplus(df, keys, per), list(keys), job, stage, target_table)
+
+
+def duplicate_audit(df: DataFrame, key_lists: Sequence[Sequence[str]], job_name: str, stage: str, target_table: str) -> list[DataFrame]:
+    """The duplicate row check of a table and one duplicate key check for each of ``key_lists``, from a single scan.
+
+    The table is grouped by all of these column lists at once (grouping sets), and each one's surplus is read from the few sums.
+    """
+    columns = df.columns
+    lists = [columns, *(list(keys) for keys in key_lists)]
+    # A column that is left out of a list sets its bit in the grouping id, the last column the lowest.
+    ids = [sum(1 << i for i, c in enumerate(reversed(columns)) if c not in keys) for keys in lists]
+    sets = [[F.col(c) for c in keys] for i, keys in enumerate(lists) if ids.index(ids[i]) == i]
+    sums = (df.groupingSets(sets, *columns).agg(F.grouping_id().alias("_list"), F.count(F.lit(1)).alias("_n"))
+            .groupBy("_list").agg(F.sum(F.col("_n") - 1).alias("_surplus")).checkpoint(eager=True))
+
+    def figures(i: int) -> DataFrame:
+        return sums.agg(F.coalesce(F.sum(F.when(F.col("_list") == ids[i], F.col("_surplus"))), F.lit(0)).alias("surplus"))
+
+    return [_duplicate_row(figures(i), keys if i else None, job_name, stage, target_table) for i, keys in enumerate(lists)]
 
 
 def date_range_count(calendar: DataFrame, start: _dt.date, end: _dt.date, job_name: str,

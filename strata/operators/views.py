@@ -13,10 +13,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException, ParseException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.sources.tables import TableStore
 
+VIEWS = ("gold", "views")
 
 
 @dataclass(frozen=True)
@@ -70,6 +72,34 @@ def apply_spec(spec: ViewSpec, source: DataFrame) -> DataFrame:
     return out
 
 
+def is_valid(spec: ViewSpec, tables: dict[str, DataFrame]) -> bool:
+    """Whether ``spec`` gives a view over ``tables``, found by table name."""
+    try:
+        return spec.source_table in tables and bool(apply_spec(spec, tables[spec.source_table]).columns)
+    except (ValueError, AnalysisException, ParseException):
+        return False
+
+
+def store_views(specs: list[ViewSpec], store: TableStore, layers: dict[str, str]) -> None:
+    """Keep the definition of every valid spec beside the tables of ``store``, in place of those kept before.
+
+    ``layers`` says where each source table is.  Only the definition is stored: :func:`stored_view` applies it to what
+    the table holds when the view is read, in any session that can read the store.
+    """
+    tables = {name: store.read(layer, name) for name, layer in layers.items()}
+    rows = [(s.view_name, layers[s.source_table], *(getattr(s, f) for f in ViewSpec.__dataclass_fields__)) for s in specs if is_valid(s, tables)]
+    fields = ["view_name", "layer", *ViewSpec.__dataclass_fields__]
+    store.replace(store.spark.createDataFrame(rows, ", ".join(f"{f} string" for f in fields)).coalesce(1), *VIEWS)
+
+
+def stored_views(spark: SparkSession, root: str) -> dict[str, tuple[ViewSpec, DataFrame]]:
+    """The stored views under ``root`` by name, each over the current content of its table."""
+    store = TableStore(spark, root)
+    definitions = store.read(*VIEWS)
+    layers = {r["view_name"]: r["layer"] for r in definitions.collect()}
+    return {s.view_name: (s, apply_spec(s, store.read(layers[s.view_name], s.source_table))) for s in specs_from(definitions)}
+
+
 def publish_views(specs: list[ViewSpec], tables: dict[str, DataFrame]) -> list[tuple]:
     """Create or replace one temporary view per valid spec; an invalid spec skips
     only its own view.  Returns (target_view_name, view_name, status, column_names)."""
@@ -83,6 +113,6 @@ def publish_views(specs: list[ViewSpec], tables: dict[str, DataFrame]) -> list[t
         except (ValueError, AnalysisException, ParseException):
             outcomes.append((spec.target_view_name, spec.view_name, "skipped", None))
             continue
-        view.createOrReplaceTempView(spec.view_name)
+        view.createOrReplaceTempView("`" + spec.view_name.replace("`", "``") + "`")
         outcomes.append((spec.target_view_name, spec.view_name, "created", spec.display_names))
     return outcomes

@@ -449,6 +449,17 @@ def publish_days(table: HistoryTable, before: DataFrame, sources: DataFrame, day
             break
 
 
+def replayed_into(table: HistoryTable, sources: DataFrame, keys: list[str]) -> DataFrame:
+    """The history that merging ``sources`` day by day by ``keys`` creates from nothing, computed in one pass and stored in ``table``."""
+    spark = sources.sparkSession
+    versions, status = scd2.replay_versions(spark.createDataFrame([], RELEASE_HISTORY), sources, keys, "snapshot_date")
+    last = status.agg(F.max("snapshot_date")).first()[0]
+    if last is None:
+        return spark.createDataFrame([], RELEASE_HISTORY)
+    table.add(scd2.history_on(versions, last), last)
+    return table.read(last)
+
+
 def replay_history(spark: SparkSession, inputs: Inputs, store: TableStore,
                    stop_after: _dt.date | None = None, with_stats: bool = False,
                    compare: str = "columns", day_by_day: bool = False) -> list:

@@ -13,25 +13,33 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.functions.dates import utc_date
 from strata.functions.lists import join_items, join_non_empty, strip_unicode
 from strata.functions.payload import (credit_names, entry_field, extract_payload, group_entries,
                                       normalise_release_date, parse_payload, payload_groups,
                                       resolve_title, title_is_object)
 from strata.functions.text import has_url, release_key
-from strata.plans.history import LANDING_LAYER, LANDING_TABLE
+from strata.operators.latest import first_per_key, greatest_per_key
+from strata.plans.history import LANDING_LAYER, LANDING_TABLE, MERGE_KEY, history_table, replayed_into
 from strata.plans.inputs import Inputs, work_store
 from strata.sources.schemas import LANDING_COLUMNS
 from strata.sources.tables import TableStore
 
 ENTRY_KEY = ["page_id", "group_index", "entry_index"]
+# What an entry keeps of the page that it stands on.
+PAGE_FIELDS = ["region", "fetched_at"]
 
 
 def page_payloads(pages: DataFrame) -> DataFrame:
-    """Pages with ``payload`` (text) and ``parsed`` (VARIANT); the html is dropped."""
-    return (pages.select("page_id", "url", "http_status", "fetched_at",
+    """Pages with ``payload`` (text) and ``parsed`` (VARIANT); the html is dropped.
+
+    A payload that repeats a key is valid JSON, so the session is told to accept it (the last value counts).
+    """
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return (pages.select("page_id", "url", "http_status", *PAGE_FIELDS,
                          F.col("html").isNull().alias("no_html"),
                          extract_payload("html").alias("payload"))
             .withColumn("parsed", parse_payload("payload")))
@@ -40,11 +48,11 @@ def page_payloads(pages: DataFrame) -> DataFrame:
 def entry_rows(payloads: DataFrame) -> DataFrame:
     """One row per ``groups[].entries[]`` element: key and the entry as VARIANT."""
     groups = payloads.select(
-        "page_id", F.posexplode(payload_groups("parsed")).alias("group_index", "group"))
+        "page_id", *PAGE_FIELDS, F.posexplode(payload_groups("parsed")).alias("group_index", "group"))
     entries = groups.select(
-        "page_id", F.col("group_index").cast("int"),
+        "page_id", *PAGE_FIELDS, F.col("group_index").cast("int"),
         F.posexplode(group_entries("group")).alias("entry_index", "entry"))
-    return entries.select("page_id", "group_index", F.col("entry_index").cast("int"), "entry")
+    return entries.select("page_id", *PAGE_FIELDS, "group_index", F.col("entry_index").cast("int"), "entry")
 
 
 def entry_fields(entries: DataFrame) -> DataFrame:
@@ -54,7 +62,7 @@ def entry_fields(entries: DataFrame) -> DataFrame:
     """
     release_date, date_form = normalise_release_date("entry")
     return entries.select(
-        *ENTRY_KEY,
+        *ENTRY_KEY, *PAGE_FIELDS,
         entry_field("entry", "entry_id").alias("entry_id"),
         title_is_object("entry").alias("has_title_object"),
         resolve_title("entry").alias("movie_title"),
@@ -66,8 +74,8 @@ def entry_fields(entries: DataFrame) -> DataFrame:
     ).dropDuplicates(ENTRY_KEY)
 
 
-def drop_reason(as_of: _dt.date) -> Column:
-    """Why the ingest drops an entry, first failing rule first; NULL when kept."""
+def drop_reason(as_of: _dt.date | Column) -> Column:
+    """Why the ingest of day ``as_of`` drops an entry, first failing rule first; NULL when kept."""
     entry_id, title, day = F.col("entry_id"), F.col("movie_title"), F.col("release_date")
     return (F.when(entry_id.isNull() | (entry_id == ""), F.lit("no_id"))
             .when(title.isNull() | (title == ""), F.lit("no_title"))
@@ -75,11 +83,11 @@ def drop_reason(as_of: _dt.date) -> Column:
             .when(day < F.lit(as_of), F.lit("past_date")))
 
 
-def landing_rows(fields: DataFrame, as_of: _dt.date) -> DataFrame:
-    """Kept entries as landing rows: key columns plus the seven landing columns."""
+def landing_rows(fields: DataFrame, as_of: _dt.date | Column, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Kept entries as landing rows: key columns, ``carry`` and the seven landing columns."""
     kept = fields.where(drop_reason(as_of).isNull())
     return kept.select(
-        *ENTRY_KEY,
+        *ENTRY_KEY, *carry,
         release_key("entry_id", "release_date").alias("uk_release_id"),
         "movie_title", "release_date", F.col("entry_id").alias("imdb_id_ref"),
         "poster_url", "genres", "cast_members")
@@ -122,21 +130,49 @@ def cast_credit_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return _entries(spark, data_dir).select(*ENTRY_KEY, "cast_members")
 
 
+def dated_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields of every entry with an id and a valid date, past dates included."""
+    return _entries(spark, data_dir).where("entry_id != '' and release_date is not null")
+
+
 def release_id_compose(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge key ``<id>_<yyyy-MM-dd>`` of entries with an id and a valid date."""
-    fields = _entries(spark, data_dir)
-    ok = F.col("entry_id").isNotNull() & (F.col("entry_id") != "") & F.col("release_date").isNotNull()
-    return fields.where(ok).select(*ENTRY_KEY, release_key("entry_id", "release_date")
-                                   .alias("uk_release_id"))
+    return dated_listings(spark, data_dir).select(*ENTRY_KEY, release_key("entry_id", "release_date").alias("uk_release_id"))
+
+
+def regional_release_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per film and region that lists it: the latest announced date, and how many days after the film's first region it comes.
+
+    A film's date in a region is the one on the region's newest page that lists it, the earliest if there are several.
+    """
+    listings = dated_listings(spark, data_dir).select(F.col("entry_id").alias("imdb_id_ref"), "region", "fetched_at", "release_date")
+    latest = first_per_key(listings, ["imdb_id_ref", "region"], [F.desc("fetched_at"), F.asc("release_date")])
+    film = Window.partitionBy("imdb_id_ref")
+    return latest.select("imdb_id_ref", "region", "release_date",
+                         F.datediff("release_date", F.min("release_date").over(film)).alias("days_after_first"),
+                         F.count("*").over(film).alias("region_count"))
+
+
+def history_from_page_archive(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """The release history rebuilt from the stored pages alone, as if each day's pages had been ingested and merged that day.
+
+    The day is a column here: every page is read once, and each entry is judged by the date rule of the day its page was fetched.
+    """
+    inputs, store = Inputs(spark, data_dir), store or work_store(spark, "archive")
+    fetched_on = utc_date("fetched_at")
+    rows = landing_rows(entry_fields(entry_rows(page_payloads(inputs.pages))), fetched_on, ("fetched_at",)).withColumn("snapshot_date", fetched_on)
+    sources = greatest_per_key(rows, ["snapshot_date", MERGE_KEY], ["fetched_at", *ENTRY_KEY], LANDING_COLUMNS[1:]).select(
+        "snapshot_date", *LANDING_COLUMNS)
+    return replayed_into(history_table(store), sources, [MERGE_KEY])
 
 
 def ingest_pages(pages: DataFrame, as_of: _dt.date, store: TableStore) -> DataFrame:
-    """Landing rows of ``pages``; replaces the landing table unless empty.
+    """Landing rows of ``pages`` with their page's fetch time; replaces the landing table unless empty.
 
     The rows are materialised once so that the written table and the
     returned rows are the same extraction.
     """
-    rows = landing_rows(entry_fields(entry_rows(page_payloads(pages))), as_of).checkpoint(eager=True)
+    rows = landing_rows(entry_fields(entry_rows(page_payloads(pages))), as_of, ("fetched_at",)).checkpoint(eager=True)
     store.replace_if_rows(rows.select(*LANDING_COLUMNS), LANDING_LAYER, LANDING_TABLE)
     return rows
 
@@ -146,7 +182,7 @@ def release_ingest(spark: SparkSession, data_dir: str, as_of: _dt.date | None =
     """Stored pages to landing rows of upcoming releases; the landing table is replaced."""
     inputs = Inputs(spark, data_dir)
     as_of = as_of or inputs.pages_run_day()
-    return ingest_pages(inputs.pages, as_of, store or work_store(spark, "ingest"))
+    return ingest_pages(inputs.pages, as_of, store or work_store(spark, "ingest")).drop("fetched_at")
 
 
 def page_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

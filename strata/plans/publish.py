@@ -12,13 +12,15 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.views import apply_spec, publish_views, specs_from
-from strata.plans.calendar import build_calendar
-from strata.plans.dimensions import (build_actor_bridge, build_actor_dimension, build_fact,
+from strata.operators.views import apply_spec, publish_views, specs_from, store_views, stored_views
+from strata.plans.calendar import CALENDAR_LAYER, CALENDAR_TABLE, build_calendar, publish_calendar
+from strata.plans.dimensions import (SILVER, build_actor_bridge, build_actor_dimension, build_fact,
                                      build_film_dimension, build_genre_bridge,
-                                     build_genre_dimension, latest_films)
-from strata.plans.inputs import Inputs
+                                     build_genre_dimension, latest_films, publish_bridge,
+                                     publish_fact, publish_film_dimension, publish_plain)
+from strata.plans.inputs import Inputs, work_store
 from strata.sources.schemas import VIEW_SPECS
+from strata.sources.tables import TableStore
 
 CATALOGUE_SPEC = "Film Catalogue"
 
@@ -86,6 +88,26 @@ def gold_views_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(outcomes, schema)
 
 
+def stored_views_publish(spark: SparkSession, data_dir: str, as_of: _dt.date | None = None,
+                         store: TableStore | None = None) -> DataFrame:
+    """Store the silver tables and one lasting view per valid spec; what a later session finds in each view."""
+    inputs, store = Inputs(spark, data_dir), store or work_store(spark, "views")
+    latest = latest_films(inputs.history).checkpoint(eager=True)
+    films = publish_film_dimension(store, build_film_dimension(latest, inputs.film_dim))
+    publish_fact(store, build_fact(latest, films), films)
+    actors = publish_plain(store, build_actor_dimension(films, inputs.actor_keys), "actor_dim")
+    genres = publish_plain(store, build_genre_dimension(films), "genre_dim")
+    publish_bridge(store, build_actor_bridge(films, actors), "film_actor_bridge", "build_members")
+    publish_bridge(store, build_genre_bridge(films, genres), "film_genre_bridge", "build_members")
+    publish_calendar(store, spark, as_of or inputs.snapshot_run_day())
+    silver = ["film_release_dim", "film_release_fact", "actor_dim", "genre_dim", "film_actor_bridge", "film_genre_bridge"]
+    store_views(specs_from(inputs.view_specs), store, dict.fromkeys(silver, SILVER) | {CALENDAR_TABLE: CALENDAR_LAYER})
+
+    later = stored_views(spark.newSession(), store.root)
+    rows = [(spec.target_view_name, name, view.columns, view.count()) for name, (spec, view) in later.items()]
+    return spark.createDataFrame(rows, "target_view_name string, view_name string, column_names array<string>, row_count bigint")
+
+
 FILM_CATALOGUE_VIEW_SQL = """
 SELECT sk_film_release, movie_title AS title, imdb_id_ref AS film_ref, poster_url AS poster
 FROM film_dim_prior

@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from strata.functions.dates import utc_date, utc_midnight
 from strata.functions.text import release_key
 from strata.operators import quality
-from strata.plans.dimensions import latest_films
+from strata.plans.calendar import CALENDAR_START, CALENDAR_TABLE, build_calendar, calendar_end
+from strata.plans.dimensions import FILM_ID, FILM_KEY, latest_films
 from strata.plans.history import LANDING_LAYER, LANDING_TABLE, MERGE_KEY
 from strata.plans.inputs import Inputs, work_store
+from strata.session import shared_dir
 from strata.sources.schemas import LANDING_COLUMNS, QUALITY_LOG_COLUMNS, SNAPSHOT_COLUMNS
 from strata.sources.tables import TableStore
 
@@ -98,6 +100,22 @@ def quality_log_append(spark: SparkSession, data_dir: str, d: _dt.date | None =
     return store.read("main", "quality_log").select(*QUALITY_LOG_COLUMNS)
 
 
+def warehouse_quality_audit(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Check every stored warehouse table without stopping anything: all results are logged, failed ones too, and returned.
+
+    Each table is scanned once for all of its duplicate checks.
+    """
+    inputs, store, job = Inputs(spark, data_dir), store or work_store(spark, "audit"), "warehouse_quality_audit"
+    shared_dir(spark)
+    audited = [("release_snapshots", "Landing", [["snapshot_date", MERGE_KEY]]), ("release_history", "Bronze", [[MERGE_KEY, "valid_from_uda"]]),
+               ("film_dim_prior", "Silver", [[FILM_ID], [FILM_KEY]]), ("actor_keys", "Silver", [["actor_name"], ["sk_actor"]])]
+    checks = [check for name, stage, keys in audited for check in quality.duplicate_audit(inputs.table(name), keys, job, stage, name)]
+    as_of = inputs.snapshot_run_day()
+    checks += [quality.row_count_match(inputs.film_dim, latest_films(inputs.history), job, "Silver", "film_release_dim", "film_dim_prior"),
+               quality.date_range_count(build_calendar(spark, as_of), CALENDAR_START, calendar_end(as_of), job, "Silver", CALENDAR_TABLE)]
+    return quality.run_gate(store, checks, raise_on_failure=False)
+
+
 def duplicate_surplus_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per snapshot day: rows, repeated rows (all nine columns) and repeated keys."""
     snaps = Inputs(spark, data_dir).snapshots

@@ -43,7 +43,9 @@ def refresh_day(spark: SparkSession, inputs: Inputs, store: TableStore,
     done: list[tuple] = []
 
     def record(name: str, layer: str, table: str) -> None:
-        rows = store.read(layer, table).count() if store.exists(layer, table) else 0
+        rows = store.written.get((layer, table))
+        if rows is None:  # left by an earlier day
+            rows = store.read(layer, table).count() if store.exists(layer, table) else 0
         done.append((len(done) + 1, name, layer, table, rows))
 
     if not store.exists("main", "quality_log"):
@@ -58,8 +60,7 @@ def refresh_day(spark: SparkSession, inputs: Inputs, store: TableStore,
     ]))
     record("landing", "landing", "uk_releases")
 
-    fetched = inputs.pages.select("page_id", "fetched_at").dropDuplicates(["page_id"])
-    source = greatest_per_key(landing.join(fetched, "page_id", "left"), [MERGE_KEY],
+    source = greatest_per_key(landing, [MERGE_KEY],
                               ["fetched_at", "page_id", "group_index", "entry_index"],
                               carry=LANDING_COLUMNS[1:]).select(*LANDING_COLUMNS)
     history = merge_into_store(store, inputs.history, source, as_of)

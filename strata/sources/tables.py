@@ -15,7 +15,7 @@ warehouse.  One writer per table is assumed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strata.sources import schemas
@@ -68,6 +68,8 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        #: Rows of each table that this object has written, counted by the write itself.
+        self.written: dict[tuple[str, str], int] = {}
 
     def table_dir(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
@@ -100,10 +102,12 @@ class TableStore:
         numbers = self._all_version_numbers(layer, name)
         nxt = (numbers[-1] + 1) if numbers else 1
         path = f"{self.table_dir(layer, name)}/{VERSION_PREFIX}{nxt:08d}"
-        writer = df.write.mode("errorifexists")
+        seen = Observation()
+        writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        self.written[layer, name] = seen.get["rows"]
         return path
 
     def append(self, df: DataFrame, layer: str, name: str) -> str:
@@ -112,6 +116,7 @@ class TableStore:
         if path is None:
             return self.replace(df, layer, name)
         df.write.mode("append").parquet(path)
+        self.written.pop((layer, name), None)
         return path
 
     def replace_if_rows(self, df: DataFrame, layer: str, name: str) -> bool:
