@@ -6,6 +6,8 @@ them back from Parquet.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,13 @@ from strata.session import fresh_work_dir
 from strata.sources.tables import read_input
 
 
+def _beside(docs: DataFrame, added: str, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The columns of ``docs`` after a ``stage`` that adds a column ``added``; one of that name among them is kept."""
+    held = {c: f"_kept_{i}" for i, c in enumerate(docs.columns) if c.lower() == added}
+    done = stage(docs.withColumnsRenamed(held)).drop(added)
+    return done.withColumnsRenamed({new: old for old, new in held.items()}).select(*(f"`{c}`" for c in docs.columns))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose quality score reaches ``GOOD_SCORE``; the model learns from all labels.
 
@@ -28,7 +37,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     model = fit_quality(docs, read_input(spark, data_dir, "labels"))
     if not model.fitted:
         return docs
-    return with_quality(docs, model).where(F.col("score") >= GOOD_SCORE).drop("score")
+    return _beside(docs, "score", lambda rows: with_quality(rows, model).where(F.col("score") >= GOOD_SCORE))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -57,11 +66,11 @@ def drop_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents repeated or dropped so that large sources weigh less than their size."""
-    return poisson_mix(docs, tempered_rates(docs)).drop("copy")
+    return _beside(docs, "copy", lambda rows: poisson_mix(rows, tempered_rates(rows)))
 
 
 def into_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with their shard and slot, each shard with the mixture of the whole."""
+    """Documents with their shard and slot, each shard with the mixture of the whole; columns of these names are replaced."""
     return stratified_shards(docs)
 
 
