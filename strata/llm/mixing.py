@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.tables import small_side
 
+# A higher rate is drawn in several parts, since the chance of no copy would be too small for a double.
 MAX_RATE = 500.0
 
 
@@ -44,10 +45,11 @@ def poisson_mix(docs: DataFrame, rates: DataFrame, seed: int = 0, source: str =
                 key: str = "doc_id") -> DataFrame:
     """Every row of ``docs`` as often as its draw says, with ``copy`` from 0, in a random order.
 
-    ``rates`` holds (source, rate); a source without one counts as rate 0 and null is a source of its own.  Rates
-    above ``MAX_RATE`` raise an error.  Rows that agree in ``key`` get the same number of copies.  A column named
+    ``rates`` holds (source, rate); a source without one counts as rate 0 and null is a source of its own.  Rows that agree in ``key`` get the same number of copies.  A column named
     copy is replaced; all others are kept.  An empty table gives an empty one.
     """
+    # A sum of Poisson draws is a Poisson draw whose rate is the sum of theirs.
+    parts = F.greatest(F.ceil(F.col("rate") / MAX_RATE), F.lit(1)).cast("int")
     # Chances of at most 0, 1, 2, ... copies; past ten deviations none is left.
     k = F.sequence(F.lit(0), F.ceil(F.col("rate") + 10 * F.sqrt("rate") + 10).cast("int"))
     terms = F.transform(k, lambda i: F.struct(i.alias("i"), F.lit(0.0).alias("p")))
@@ -57,15 +59,19 @@ def poisson_mix(docs: DataFrame, rates: DataFrame, seed: int = 0, source: str =
         lambda acc, t: F.struct((acc["p"] * F.col("rate") / (t["i"] + 1)).alias("p"),
                                 (acc["sum"] + acc["p"]).alias("sum"),
                                 F.concat(acc["chances"], F.array(acc["sum"] + acc["p"])).alias("chances")))
-    checked = F.when(F.col("rate") > MAX_RATE, F.raise_error(F.lit("repetition rate too high")).cast("double")
-                     ).otherwise(F.col("rate"))
-    tables = small_side(rates.select("source", checked.alias("rate")).select(
-        F.struct("source").alias("_stratum"), steps["chances"].alias("_chances")), 10_000)
+    tables = small_side(rates.select("source", parts.alias("_parts"), (F.col("rate") / parts).alias("rate")).select(
+        F.struct("source").alias("_stratum"), "_parts", steps["chances"].alias("_chances")), 10_000)
 
-    draw = F.pmod(F.xxhash64(F.lit(seed), F.col(f"`{key}`")), F.lit(1 << 52)) / float(1 << 52)
-    copies = F.size(F.filter("_chances", lambda chance: chance <= F.col("_draw")))
+    def draw(*of: Column) -> Column:
+        return F.pmod(F.xxhash64(F.lit(seed), *of), F.lit(1 << 52)) / float(1 << 52)
+
+    def copies_at(drawn: Column) -> Column:
+        return F.size(F.filter("_chances", lambda chance: chance <= drawn))
+
+    others = F.aggregate(F.sequence(F.lit(2), F.col("_parts")), F.lit(0), lambda sum_, part: sum_ + copies_at(draw(F.col("_key"), part)))
+    copies = copies_at(F.col("_draw")) + F.when(F.col("_parts") > 1, others).otherwise(0)
     columns = [F.col(f"`{c}`") for c in docs.columns if c != "copy"]
-    drawn = (docs.select(*columns, F.struct(F.col(f"`{source}`")).alias("_stratum"), draw.alias("_draw"))
+    drawn = (docs.select(*columns, F.struct(F.col(f"`{source}`")).alias("_stratum"), F.col(f"`{key}`").alias("_key"), draw(F.col(f"`{key}`")).alias("_draw"))
              .join(tables, "_stratum").select(*columns, copies.alias("_copies")).where("_copies > 0"))
     mixed = drawn.select(*columns, F.explode(F.expr("sequence(0, _copies - 1)")).alias("copy"))
     order = F.xxhash64(F.lit(seed + 1), F.col(f"`{key}`"), "copy")
