@@ -8,6 +8,8 @@ that hold enough of them are checked shingle by shingle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,31 +21,40 @@ WIDTH = 5
 SIZE_CLASSES = ((16, 16, 6), (64, 24, 11), (1 << 40, 32, 16))
 
 
-def shingles(text: Column, width: int = WIDTH) -> Column:
-    """Distinct hashes of the runs of ``width`` words; a shorter text is one run, no words none.
+def words_of(text: Column) -> Column:
+    """Runs of letters and digits, in lower case."""
+    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
-    Words are runs of letters and digits in lower case.
-    """
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
+def shingles(text: Column, width: int = WIDTH) -> Column:
+    """Distinct hashes of the runs of ``width`` words; a shorter text is one run, no words none."""
     def runs(w: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(w) - width + 1, F.lit(1)))
         return F.array_distinct(F.transform(starts, lambda i: F.xxhash64(F.slice(w, i, width))))
 
     # One pass over a one-element array names the words, so that they are split once.
-    each = F.transform(F.array(words), lambda w: F.when(F.size(w) > 0, runs(w)))
+    each = F.transform(F.array(words_of(text)), lambda w: F.when(F.size(w) > 0, runs(w)))
     return F.coalesce(F.element_at(each, 1), F.array().cast("array<bigint>"))
 
 
+def _holders(docs: DataFrame, items: DataFrame, words: int) -> DataFrame:
+    """The documents that hold items of so many words each, as one run."""
+    runs = small_side(items.where("item_id is not null").select("item_id", F.explode(shingles(F.col("text"), words)).alias("run")).distinct())
+    held = docs.where("doc_id is not null").select("doc_id", F.explode(shingles(F.col("text"), words)).alias("run"))
+    return held.join(runs, "run").select("doc_id", "item_id", F.lit(1).alias("n_item"), F.lit(1).alias("n_shared"))
+
+
 def contained_items(docs: DataFrame, items: DataFrame, percent: int = 80, width: int = WIDTH) -> DataFrame:
     """(doc_id, item_id, n_item, n_shared) where a document holds ``percent`` of an item's shingles.
 
     Items are (item_id, text, ...), documents (doc_id, text, ...); other columns are ignored.  Null
-    or wordless texts match nothing, and items shorter than ``width`` words only documents of just those
-    words.  Rows without an id are passed over; rows that share an id count as one text each,
+    or wordless texts match nothing; an item shorter than ``width`` words is found wherever its words stand together.  Rows without an id are passed over; rows that share an id count as one text each,
     and give one result.  Empty tables give no rows.
     """
-    items = saved(items.where("item_id is not null").select("item_id", shingles(F.col("text"), width).alias("item"))
+    size = F.size(words_of(F.col("text")))
+    short = [r[0] for r in items.select(size.alias("n")).where(F.col("n").between(1, width - 1)).distinct().collect()]
+    found = [_holders(docs, items.where(size == n), n) for n in short]
+    items = saved(items.where("item_id is not null").where(size >= width).select("item_id", shingles(F.col("text"), width).alias("item"))
                   .withColumn("n_item", F.size("item")).where("n_item > 0"))
     functions, needed = F.lit(None), F.lit(None)
     for size, count, hits in reversed(SIZE_CLASSES):
@@ -59,8 +70,9 @@ def contained_items(docs: DataFrame, items: DataFrame, percent: int = 80, width:
     texts = docs.join(small_side(candidates.select("doc_id").distinct()), "doc_id", "left_semi").select(
         "doc_id", shingles(F.col("text"), width).alias("held"))
     shared = F.size(F.array_intersect("held", "item")).alias("n_shared")
-    return (candidates.join(texts, "doc_id").join(items, "item_id").select("doc_id", "item_id", "n_item", shared)
-            .where(100 * F.col("n_shared") >= percent * F.col("n_item"))
+    long = (candidates.join(texts, "doc_id").join(items, "item_id").select("doc_id", "item_id", "n_item", shared)
+            .where(100 * F.col("n_shared") >= percent * F.col("n_item")))
+    return (reduce(DataFrame.unionByName, found, long)
             .groupBy("doc_id", "item_id").agg(F.max("n_item").alias("n_item"), F.max("n_shared").alias("n_shared")))
 
 

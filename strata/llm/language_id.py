@@ -6,7 +6,6 @@ maximum goes into a softmax over the languages, and a text's windows are average
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,7 +23,6 @@ WIDTHS = (2, 3, 4, 5)
 BATCH = 64
 SAMPLE_PER_LANGUAGE = 500
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass
@@ -141,7 +139,7 @@ def with_language(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [t.as_py() or "" for t in batch.column(place)]
-            known = [i for i, t in enumerate(texts) if shared.value and _LETTER.search(t)]
+            known = [i for i, t in enumerate(texts) if shared.value and any(map(str.isalpha, t))]
             names, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
             for i, mean in zip(known, _means(shared.value, (texts[i].encode() for i in known)), strict=True):
                 names[i], scores[i] = shared.value.languages[mean.argmax()], float(min(mean.max(), 1))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,11 +60,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its personal numbers and dates replaced.
 
-    The key comes from the setting ``spark.strata.pseudonym.key``; without one, a key derived from the name of the
-    setting is used, which anyone can repeat.
+    The key comes from the setting ``spark.strata.pseudonym.key``.  Without one a random key is drawn and forgotten, so values stay linked
+    within the result, but not with other runs.
     """
-    key = spark.conf.get(PSEUDONYM_KEY, None) or PSEUDONYM_KEY
-    return pseudonymised(read_input(spark, data_dir, "documents").select("doc_id", "text"), key.encode()[:64])
+    key = (spark.conf.get(PSEUDONYM_KEY, None) or secrets.token_hex()).encode()
+    return pseudonymised(read_input(spark, data_dir, "documents").select("doc_id", "text"), hashlib.blake2b(key).digest())
 
 
 def tempered_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,7 @@ def _pivots(codes: DataFrame) -> dict[int, np.ndarray]:
     sample = codes.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOT_SAMPLE).collect()
     pivots = {}
     for width in {len(r.codes) for r in sample}:
-        rows = np.array([r.codes for r in sample if len(r.codes) == width]).reshape(-1, width)
+        rows = np.array([r.codes for r in sample if len(r.codes) == width])
         chosen, gap = [0], np.full(len(rows), np.inf)
         while len(chosen) < min(PIVOTS, len(rows)):
             gap = np.minimum(gap, ((rows - rows[chosen[-1]]) ** 2).sum(axis=1))
@@ -54,8 +54,8 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int = 5) -> Da
 
     Both inputs hold (vec_id, codes), ``codes`` being whole numbers as doubles.  A vector is no partner of the query
     with its own vec_id, nor of vectors of another length; of rows that repeat a vec_id one counts.  Equal scores rank by smaller
-    vec_id.  With fewer than ``k`` partners all are returned; empty inputs give no rows.  Scores are exact while
-    squared lengths stay below 2**53; longer vectors raise an error.
+    vec_id.  With fewer than ``k`` partners all are returned; empty inputs give no rows.  Scores are exact whole numbers; one
+    that passes 64 bits is ranked by its value and given as the end of their range.
 
     Of equal vectors only the ``k + 1`` smallest ids can be among the best, so the others are
     left out before the search, and a vector with many copies costs no more than another.
@@ -68,8 +68,6 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int = 5) -> Da
             distances = []
             for codes in batch["codes"]:
                 row = codes.values.to_numpy()
-                if row @ row >= 2 ** 53:
-                    raise ValueError("vector too long for exact scores")
                 distances.append(np.sqrt(((pivots.get(len(row), row[None, :0]) - row) ** 2).sum(axis=1))
                                  if len(row) in pivots else np.zeros(0))
             yield pa.RecordBatch.from_arrays(
@@ -105,6 +103,13 @@ def _matrix(table: pa.Table, column: str) -> np.ndarray:
     return values.flatten().to_numpy().reshape(len(values), -1) if len(values.flatten()) else np.zeros((len(values), 0))
 
 
+def _scores(codes: np.ndarray, q: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Exact inner products: as doubles, or as whole numbers of any length where doubles are too short."""
+    if lengths.max(initial=0) * (q @ q) < 2.0 ** 106:
+        return codes @ q
+    return np.array([sum(int(a) * int(b) for a, b in zip(row, q, strict=True)) for row in codes], object)
+
+
 def _search_block(asked: pa.Table, given: pa.Table, k: int) -> pa.Table:
     """The ``k`` best of one block of vectors for each query of one block of queries."""
     found: list[tuple[int, int, int]] = []
@@ -116,8 +121,8 @@ def _search_block(asked: pa.Table, given: pa.Table, k: int) -> pa.Table:
             apart = np.zeros(len(ids))
             for pivot in range(table.shape[1]):
                 np.maximum(apart, np.abs(table[:, pivot] - row[pivot]), out=apart)
-            # Half a unit covers rounding: scores are whole numbers.
-            bound = (q @ q + lengths - apart ** 2) / 2 + 0.5
+            # Half a unit covers rounding, as scores are whole numbers; long vectors round by more.
+            bound = (q @ q + lengths - apart ** 2) / 2 + 0.5 + 1e-12 * (q @ q + lengths)
             bound[ids == query] = -np.inf
             order = np.argsort(-bound)
             best_scores, best_ids, at, step = np.zeros(0), np.zeros(0, np.int64), 0, 64
@@ -125,11 +130,12 @@ def _search_block(asked: pa.Table, given: pa.Table, k: int) -> pa.Table:
                     len(best_ids) < k or bound[order[at]] >= best_scores[-1]):
                 part = order[at:at + step]
                 part = part[bound[part] > -np.inf]
-                scores = np.concatenate([best_scores, codes[part] @ q])
+                scores = np.concatenate([best_scores, _scores(codes[part], q, lengths[part])])
                 partners = np.concatenate([best_ids, ids[part]])
-                top = np.lexsort((partners, -scores))[:k]
+                top = np.lexsort((partners, -scores))[:k] if scores.dtype == float else \
+                    sorted(range(len(scores)), key=lambda i: (-scores[i], partners[i]))[:k]
                 best_scores, best_ids = scores[top], partners[top]
                 at, step = at + step, step * 4
-            found += [(query, i, int(s)) for i, s in zip(best_ids, best_scores, strict=True)]
+            found += [(query, i, min(max(int(s), -1 << 63), (1 << 63) - 1)) for i, s in zip(best_ids, best_scores, strict=True)]
     columns = np.array(found, np.int64).reshape(-1, 3).T
     return pa.table(dict(zip(("query_id", "vec_id", "score"), columns, strict=True)))
