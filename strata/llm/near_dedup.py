@@ -165,24 +165,30 @@ def _links(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFr
 
 
 def _block_links(block: pa.Table, percent: int) -> pa.Table:
-    """Links between different components of one block, at least one for each two that have any."""
+    """Links that join all components of one block that any link joins, fewer than it has documents.
+
+    A document that has come to the largest group by a link needs no look of its own: those still outside look at it.
+    """
     ids, component = (block[c].to_numpy() for c in ("id", "component"))
     lists = block["shingles"].combine_chunks()
     sizes = np.diff(lists.offsets.to_numpy())
     starts = np.concatenate([[0], np.cumsum(sizes)])
     _, flat = np.unique(lists.flatten().to_numpy(), return_inverse=True)
-    names, counts = np.unique(component, return_counts=True)
-    main = names[counts.argmax()]
+    _, group, members = np.unique(component, return_inverse=True, return_counts=True)
     marked = np.zeros(flat.max() + 1, np.int32)
     pairs = []
-    for p in np.flatnonzero(component != main):
+    for p in range(len(ids)):
+        if group[p] == members.argmax():
+            continue
         own = flat[starts[p]:starts[p + 1]]
         marked[own] = 1
         shared = np.add.reduceat(marked[flat], starts[:-1])
         marked[own] = 0
-        linked = np.flatnonzero((100 * shared >= percent * (sizes + sizes[p] - shared))
-                                & (component != component[p]))
-        _, one_each = np.unique(component[linked], return_index=True)
+        linked = np.flatnonzero((100 * shared >= percent * (sizes + sizes[p] - shared)) & (group != group[p]))
+        joined, one_each = np.unique(group[linked], return_index=True)
         pairs += [(ids[p], ids[q]) for q in linked[one_each]]
+        members[group[p]] += members[joined].sum()
+        members[joined] = 0
+        group[np.isin(group, joined)] = group[p]
     a, b = np.array(pairs, np.int64).reshape(-1, 2).T
     return pa.table({"a": a, "b": b})

@@ -50,3 +50,13 @@ def test_rows_that_share_an_id_are_judged_by_their_text(spark, tmp_path):
             (2, "quite another text under that id"), (None, "no id"), (None, "no id")]
     once = corpus_pipeline.keep_one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path))
     assert sorted(map(tuple, once.collect()), key=str) == sorted([rows[0], rows[2], *rows[4:]], key=str)
+
+
+def test_columns_named_like_a_stage_s_own_are_kept(spark, tmp_path):
+    rows = [(i, ("good plain words " if i % 2 else "$#% x9 !! ") * 20 + str(i), "s", f"score {i}", f"copy {i}") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, Score string, copy string")
+    spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    for stage in (corpus_pipeline.keep_good, corpus_pipeline.mix_sources):
+        done = stage(spark, docs, str(tmp_path))
+        assert done.columns == docs.columns
+        assert all((r.Score, r.copy) == (f"score {r.doc_id}", f"copy {r.doc_id}") for r in done.collect())
