@@ -20,6 +20,8 @@ VARIABLE = "<*>"
 MIN_FIXED = 2
 # How near copies of a text are told: words in a run, share of equal runs, hashes kept and hashes searched.
 RUN, COPY, SKETCH, KEYS = 5, 0.8, 256, 16
+# The lines to drop are sent to all tasks up to so many, in all texts together; beyond that they are joined to the texts.
+BROADCAST_LINES = 4_000_000
 
 
 def without_recurring_lines(docs: DataFrame, min_docs: int = 10, min_tokens: int = 4, alike: float = 0.7,
@@ -56,12 +58,11 @@ def without_recurring_lines(docs: DataFrame, min_docs: int = 10, min_tokens: int
     def by_family(rows: DataFrame) -> DataFrame:
         return rows.join(family, "source", "left").withColumn("source", F.coalesce("family", "source")).drop("family")
 
-    # One row for each family of texts and different line, numbers aside.
-    full = saved(by_family(split.join(leaves, "leaf").select("leaf", "pattern", "source", "wanted", "tokens"))
-                 .dropDuplicates(["leaf", "pattern", "source"]))
-    kinds = full.groupBy("leaf", "pattern", "wanted").agg(F.first("tokens").alias("tokens"))
+    # The words of each different line, numbers aside, are kept once, not for every text that has it.
+    full = saved(by_family(lines.select("leaf", "pattern", "source", "wanted")).distinct())
+    kinds = saved(split.join(leaves, "leaf").groupBy("leaf", "pattern", "wanted").agg(F.first("tokens").alias("tokens")))
     place = ["leaf", "at", "token"]
-    votes = (full.select("leaf", "source", "wanted", F.posexplode("tokens").alias("at", "token")).where(F.col("token") != VARIABLE)
+    votes = (full.join(kinds, ["leaf", "pattern", "wanted"]).select("leaf", "source", "wanted", F.posexplode("tokens").alias("at", "token")).where(F.col("token") != VARIABLE)
              .distinct().groupBy(*place, "wanted").agg(F.count("*").alias("n")).where("n >= wanted").drop("wanted"))
     known = (kinds.select("leaf", "pattern", F.posexplode("tokens").alias("at", "token")).join(votes, place)
              .groupBy("leaf", "pattern").agg(F.collect_list(F.struct("at", "token", "n")).alias("known")))
@@ -76,7 +77,9 @@ def without_recurring_lines(docs: DataFrame, min_docs: int = 10, min_tokens: int
     patterns = small_side(templates.join(recurring, "template", "left_semi").select("pattern").distinct())
     dropped = small_side(lines.join(patterns, "pattern", "left_semi").select("line_key")
                          .union(in_enough(by_family(lines), "line_key")).distinct())
-    by_text = small_side(lines.join(dropped, "line_key").groupBy("source").agg(F.collect_list("line_key").alias("dropped")), 200_000)
+    by_text = saved(lines.join(dropped, "line_key").groupBy("source").agg(F.collect_set("line_key").alias("dropped")))
+    if (by_text.agg(F.sum(F.size("dropped"))).first()[0] or 0) <= BROADCAST_LINES:
+        by_text = F.broadcast(by_text)
 
     cut = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("dropped", F.xxhash64(line)))
     cleaned = F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(cut, "\n"))
