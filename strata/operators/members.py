@@ -4,8 +4,8 @@ A joined list column (``"A, B, C"``) is split into one row per item with
 :func:`strata.functions.lists.split_items`; the distinct items form a member
 dimension with stable keys, and the (entity key, member key) pairs form a
 bridge.  ``explode`` is a narrow operator; the only shuffles are the
-distinct and the key join, both on the member name, and both aggregate
-partially before the exchange, so a very common name does not pin one task.
+distinct, which aggregates before the exchange, and the key join, where a very common name makes
+a large partition that adaptive execution splits.
 """
 
 from __future__ import annotations
