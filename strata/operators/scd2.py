@@ -258,6 +258,38 @@ def as_of_date(history: DataFrame, t: _dt.date) -> DataFrame:
                          & (F.col(VALID_TO).isNull() | (F.col(VALID_TO) >= day)))
 
 
+def newest_by_day(history: DataFrame, keys: Sequence[str], content: Sequence[str]) -> DataFrame:
+    """Per key, the longest runs of days on which its newest version shows the same ``content``, with their first and last day.
+
+    On each day the holding version with the latest start counts, ties to the greatest ``content``, NULL lowest; the current flag
+    is ignored.  A run without end has no last day, and days on which nothing holds are left out, as are rows without a key.
+
+    What is shown can change only when a version starts or on the day after one ended.  An older version is laid out only on
+    days of the second kind on which none starts, so a history that keeps the rules gains no rows.
+    """
+    keys, content = list(keys), list(content)
+    start, end, day, until = F.col(VALID_FROM), F.col(VALID_TO), F.col("_day"), F.col("_until")
+    spans = (history.dropna(subset=keys).where(start.isNotNull() & (end.isNull() | (end >= start)))
+             .groupBy(*keys, VALID_FROM, *content).agg(F.when(~F.bool_or(end.isNull()), F.max(end)).alias("_until")))
+    after_ends = spans.groupBy(*keys).agg(
+        F.array_except(F.collect_set(F.date_add(until, 1)), F.collect_set(start)).alias("_after_ends"))
+    own = F.filter("_after_ends", lambda d: (d > start) & (until.isNull() | (d <= F.date_add(until, 1))))
+    shown = F.when(until.isNull() | (day <= until), F.struct(VALID_FROM, *content))
+    newest = (spans.join(after_ends, keys).withColumn("_day", F.explode(F.array_append(own, start)))
+              .groupBy(*keys, "_day").agg(F.max(shown).alias("_shown")))
+    by_day = Window.partitionBy(*keys).orderBy("_day")
+    now = F.when(F.col("_shown").isNotNull(), F.struct(*(F.col(f"_shown.{c}") for c in content)))
+    turns = newest.withColumn("_now", now).withColumn("_before", F.lag("_now").over(by_day)).where("not _now <=> _before")
+    return (turns.withColumn(VALID_TO, F.date_sub(F.lead("_day").over(by_day), 1)).where("_now is not null")
+            .select(*keys, "_now.*", day.alias(VALID_FROM), VALID_TO))
+
+
+def repaired(history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The history with at most one version per key and day: see :func:`newest_by_day` for which one stays."""
+    runs = newest_by_day(history, keys, content_columns(history, keys))
+    return runs.withColumn(IS_CURRENT, F.col(VALID_TO).isNull()).select(*history.columns)
+
+
 def integrity_report(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, the counts of Type 2 rule breaks; only keys with a break.
 

@@ -85,7 +85,7 @@ def catch_up(inputs: Inputs, store: TableStore, stop_after: _dt.date | None = No
         known_films = inputs.film_dim if done is None else tables.read(FILMS, done)
         known_actors = inputs.actor_keys if done is None else tables.read(ACTORS, done)
         latest = first_per_key(scd2.current_rows(history.rows().where(F.col(DAY).isin(days))).where(F.col(FILM_ID).isNotNull()), [DAY, FILM_ID],
-                               [*latest_order(), *(F.col(c).desc_nulls_last() for c in FILM_ATTRIBUTES)])
+                               latest_order())
         films = keys_over_loads(latest, known_films.select(FILM_ID, FILM_KEY), FILM_ID, FILM_KEY, DAY, days, new_film_key_order()).checkpoint()
         cast = split_members(films, [DAY, FILM_KEY], "cast_members", "actor_name").distinct().checkpoint()
         actors = keys_over_loads(cast.select(DAY, "actor_name").distinct(), known_actors, "actor_name", "sk_actor", DAY, days,

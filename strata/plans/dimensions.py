@@ -31,9 +31,9 @@ WANTED_DIMENSION_COLUMNS = ["imdb_id_ref", "movie_title", "release_date", "poste
 
 
 def latest_order() -> list[Column]:
-    """Which current version of a film wins: newest start, latest date, smallest key."""
+    """Which current version of a film wins: newest start, latest date, smallest key, then the greatest attributes."""
     return [F.col("valid_from_uda").desc_nulls_last(), F.col("release_date").desc_nulls_last(),
-            F.col("uk_release_id").asc()]
+            F.col("uk_release_id").asc(), *(F.col(c).desc_nulls_last() for c in FILM_ATTRIBUTES)]
 
 
 def new_film_key_order() -> list[Column]:
@@ -269,7 +269,8 @@ def list_items_sql(col: str) -> str:
 LATEST_RELEASE_PER_FILM_SQL = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY imdb_id_ref
-      ORDER BY valid_from_uda DESC NULLS LAST, release_date DESC NULLS LAST, uk_release_id) AS rn
+      ORDER BY valid_from_uda DESC NULLS LAST, release_date DESC NULLS LAST, uk_release_id, movie_title DESC NULLS LAST,
+               poster_url DESC NULLS LAST, genres DESC NULLS LAST, cast_members DESC NULLS LAST) AS rn
   FROM release_history WHERE is_current_uda AND imdb_id_ref IS NOT NULL) AS r
 WHERE rn = 1
 """

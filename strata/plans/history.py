@@ -158,6 +158,24 @@ WHERE current_rows > 1 OR inverted_rows > 0 OR coalesce(p.overlap_pairs, 0) > 0
    OR flag_mismatches > 0
 """
 
+HISTORY_REPAIR_SQL = f"""
+WITH h AS (SELECT * FROM release_history WHERE valid_to_uda IS NULL OR valid_to_uda >= valid_from_uda),
+     days AS (SELECT uk_release_id, valid_from_uda AS day FROM h
+              UNION SELECT uk_release_id, valid_to_uda + 1 FROM h WHERE valid_to_uda IS NOT NULL),
+     shown AS (
+       SELECT d.uk_release_id, d.day, h.valid_from_uda IS NOT NULL AS held, {", ".join(f"h.{c}" for c in CONTENT_COLUMNS)}
+       FROM days d LEFT JOIN h ON h.uk_release_id = d.uk_release_id AND h.valid_from_uda <= d.day
+            AND (h.valid_to_uda IS NULL OR h.valid_to_uda >= d.day)
+       QUALIFY row_number() OVER (PARTITION BY d.uk_release_id, d.day ORDER BY h.valid_from_uda DESC NULLS LAST,
+                                  {", ".join(f"h.{c} DESC NULLS LAST" for c in CONTENT_COLUMNS)}) = 1),
+     turns AS (SELECT * FROM shown QUALIFY row(held, {", ".join(CONTENT_COLUMNS)}) IS DISTINCT FROM
+                 lag(row(held, {", ".join(CONTENT_COLUMNS)})) OVER (PARTITION BY uk_release_id ORDER BY day)),
+     runs AS (SELECT *, lead(day) OVER (PARTITION BY uk_release_id ORDER BY day) - 1 AS last_day FROM turns)
+SELECT uk_release_id, movie_title, release_date, imdb_id_ref, poster_url, genres, cast_members,
+       day AS valid_from_uda, last_day AS valid_to_uda, last_day IS NULL AS is_current_uda
+FROM runs WHERE held
+"""
+
 MERGE_RULE_SELECTION_SQL = """
 SELECT target_schema, target_table, merge_key,
        CASE WHEN merge_pattern = 'SCD2' AND merge_key IS NOT NULL THEN 'merge'
@@ -356,6 +374,16 @@ def history_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return scd2.integrity_report(Inputs(spark, data_dir).history, [MERGE_KEY])
 
 
+def history_repair(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Write and return the history mended: no inverted or overlapping versions, and flags that agree with the end dates.
+
+    Days on which a key had one version keep it; where several held, the newest stays.
+    """
+    store = store or work_store(spark, "repair")
+    store.replace(scd2.repaired(Inputs(spark, data_dir).history, [MERGE_KEY]), BRONZE_LAYER, HISTORY_TABLE)
+    return store.read(BRONZE_LAYER, HISTORY_TABLE)
+
+
 def release_date_slips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per film, first and latest announced release date and distinct dates seen."""
     snaps = Inputs(spark, data_dir).snapshots.where(F.col("imdb_id_ref").isNotNull())

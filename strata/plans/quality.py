@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.dates import utc_date, utc_midnight
@@ -26,6 +26,7 @@ from strata.sources.tables import TableStore
 
 LANDING_STAGE, SNAPSHOT_TABLE = "Landing", "release_snapshots"
 RECENT_DAYS = 7
+CHECK = ["target_table_name", "check_name"]
 
 
 def _day_rows(inputs: Inputs, d: _dt.date | None) -> tuple[_dt.date, DataFrame]:
@@ -155,6 +156,31 @@ def quality_failures_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(F.when(failed, F.col("run_time"))).alias("last_failure_at"))
 
 
+def quality_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From when to when each table kept failing a check, over how many runs, and when it passed again.
+
+    Log rows of one table, check and time are one run, which failed if any of them did.  Runs are put together within each day
+    first, so a check that runs all the time is spread over tasks and leaves few rows for the second step.
+    """
+    status = F.upper(F.trim(F.col("check_status")))
+    runs = (Inputs(spark, data_dir).quality_log.where(status.isin("PASS", "FAIL", "ERROR"))
+            .groupBy(*CHECK, F.col("run_time").alias("started_at")).agg(F.bool_or(status != "PASS").alias("bad"))
+            .withColumns({"ended_at": F.col("started_at"), "runs": F.lit(1).cast("long"), "day": utc_date("started_at")}))
+    stretches = _stretches(_stretches(runs, [*CHECK, "day"]), CHECK)
+    follows = F.lead("started_at").over(Window.partitionBy(*CHECK).orderBy("started_at"))
+    return stretches.withColumn("recovered_at", follows).where("bad").select(
+        *CHECK, "started_at", F.col("ended_at").alias("last_failed_at"), "recovered_at", F.col("runs").alias("failed_runs"))
+
+
+def _stretches(runs: DataFrame, keys: list[str]) -> DataFrame:
+    """Runs that follow each other within ``keys`` and are equally ``bad``, as one row."""
+    in_order = Window.partitionBy(*keys).orderBy("started_at")
+    turned = F.coalesce((F.col("bad") != F.lag("bad").over(in_order)).cast("int"), F.lit(0))
+    return (runs.withColumn("turned", turned).withColumn("stretch", F.sum("turned").over(in_order))
+            .groupBy(*keys, "stretch", "bad").agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"),
+                                                  F.sum("runs").alias("runs")))
+
+
 def recent_log(log: DataFrame, as_of: _dt.date, days: int = RECENT_DAYS) -> DataFrame:
     """Rows since 00:00 UTC of ``as_of - days`` (eight calendar dates for 7), no upper bound."""
     return log.where(F.col("run_time") >= utc_midnight(as_of - _dt.timedelta(days=days)))
@@ -257,6 +283,18 @@ SELECT target_table_name, check_name, CAST(count(*) AS BIGINT) AS total_checks,
 FROM quality_log GROUP BY 1, 2
 """
 
+QUALITY_INCIDENTS_SQL = """
+WITH runs AS (SELECT target_table_name, check_name, run_time, bool_or(upper(trim(check_status)) <> 'PASS') AS bad
+              FROM quality_log WHERE upper(trim(check_status)) IN ('PASS', 'FAIL', 'ERROR') GROUP BY 1, 2, 3),
+     placed AS (SELECT *, count(*) FILTER (WHERE NOT bad) OVER w AS passed,
+                       min(run_time) FILTER (WHERE NOT bad) OVER (PARTITION BY target_table_name, check_name ORDER BY run_time
+                           ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS next_pass
+                FROM runs WINDOW w AS (PARTITION BY target_table_name, check_name ORDER BY run_time))
+SELECT target_table_name, check_name, min(run_time) AS started_at, max(run_time) AS last_failed_at,
+       min(next_pass) AS recovered_at, count(*) AS failed_runs
+FROM placed WHERE bad GROUP BY target_table_name, check_name, passed
+"""
+
 _RECENT_SQL = """
 SELECT * FROM quality_log
 WHERE run_time >= CAST(CAST((SELECT max(run_time) FROM quality_log) AS DATE) - 7 AS TIMESTAMPTZ)

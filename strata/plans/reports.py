@@ -15,6 +15,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.functions.lists import split_items
 from strata.functions.text import has_url, ranked_label, safe_label
 from strata.plans.calendar import build_calendar, date_dimension_sql
 from strata.plans.dimensions import (FILM_DIMENSION_BUILD_SQL, FILM_ID, FILM_KEY,
@@ -24,6 +25,7 @@ from strata.plans.dimensions import (FILM_DIMENSION_BUILD_SQL, FILM_ID, FILM_KEY
                                      build_genre_dimension, latest_films, list_items_sql)
 from strata.plans.inputs import Inputs, work_store
 from strata.operators.profile import column_length_profile as profile_columns
+from strata.operators.scd2 import newest_by_day
 
 REPORT_SIZE = 20
 TOP_ACTORS = 100
@@ -104,6 +106,55 @@ def actor_release_counts(spark: SparkSession, data_dir: str,
     return top.select(rank.cast("int").alias("rank"), "actor_name", "sk_actor", "film_count")
 
 
+def release_clashes(spark: SparkSession, data_dir: str, as_of: _dt.date | None = None) -> DataFrame:
+    """How many films open in the same week as each upcoming film with a genre in common, and which of them shares most.
+
+    Films of a week with the same set of genres have the same rivals, so sets are compared, not films: a crowded week costs no
+    more than its different sets.
+    """
+    group = ["week", "genre_set"]
+    films = Star.build(spark, data_dir, as_of).upcoming().select(
+        FILM_KEY, "movie_title", F.col("date_actual").alias("release_date"), F.trunc("date_actual", "week").alias("week"),
+        F.array_sort(F.array_distinct(F.coalesce(split_items("genres"), F.array().cast("array<string>")))).alias("genre_set"))
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(FILM_KEY))
+    first_two = (films.select(*group, FILM_KEY).withColumn("place", place).where("place <= 2")
+                 .groupBy(*group).agg(F.min(FILM_KEY).alias("first"), F.max(F.when(F.col("place") == 2, F.col(FILM_KEY))).alias("second")))
+    sets = films.groupBy(*group).agg(F.count("*").alias("films")).join(first_two, group).checkpoint()
+    genres = sets.withColumn("genre", F.explode("genre_set"))
+    others = genres.select("week", "genre", F.col("genre_set").alias("other_set"), F.col("films").alias("other_films"),
+                           F.col("first").alias("closest"))
+    shared = (genres.join(others, ["week", "genre"]).groupBy(*group, "other_set", "other_films", "closest")
+              .agg((-F.count("*")).alias("order")))
+    best = F.struct("order", "closest")
+    rivals = shared.groupBy(*group).agg((F.sum("other_films") - 1).alias("rival_count"),
+                                        F.min(F.when(F.col("genre_set") != F.col("other_set"), best)).alias("beside"))
+    sibling = F.when(F.col(FILM_KEY) == F.col("first"), F.col("second")).otherwise(F.col("first"))
+    within = F.when(sibling.isNotNull(), F.struct((-F.size("genre_set")).cast("long").alias("order"), sibling.alias("closest")))
+    return films.join(sets.join(rivals, group), group, "left").select(
+        FILM_KEY, "movie_title", "release_date", F.coalesce("rival_count", F.lit(0)).cast("long").alias("rival_count"),
+        F.least(within, "beside")["closest"].alias("closest_rival"))
+
+
+def release_slate_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every past day, how many films were then expected in each coming month.
+
+    A film's expected date holds over a run of days, which counts as one more film on its first day and one less after its last;
+    running totals over these changes give the counts, so no film is laid out day by day.
+    """
+    history = Inputs(spark, data_dir).history
+    last = F.lit(history.agg(F.max("valid_from_uda")).first()[0]).cast("date")
+    expected = newest_by_day(history, [FILM_ID], ["release_date"]).select(
+        F.date_format("release_date", "yyyy-MM").alias("release_month"), "valid_from_uda",
+        F.least("valid_to_uda", "release_date", last).alias("until")).where("valid_from_uda <= until and release_month is not null")
+    changes = F.array(F.struct(F.col("valid_from_uda").alias("day"), F.lit(1).alias("films")),
+                      F.struct(F.date_add("until", 1).alias("day"), F.lit(-1).alias("films")))
+    by_day = Window.partitionBy("release_month").orderBy("day")
+    totals = (expected.select("release_month", F.inline(changes)).groupBy("release_month", "day").agg(F.sum("films").alias("films"))
+              .select("release_month", "day", F.sum("films").over(by_day).alias("film_count"), F.lead("day").over(by_day).alias("next_day")))
+    return totals.where("film_count > 0").select(
+        F.explode(F.sequence("day", F.date_sub("next_day", 1))).alias("known_on"), "release_month", "film_count")
+
+
 def upcoming_report_rows(star: Star, size: int = REPORT_SIZE) -> DataFrame:
     """The next ``size`` releases on or after the run day with rank, label and link flag.
 
@@ -208,6 +259,30 @@ SELECT CAST(row_number() OVER (ORDER BY film_count DESC, actor_name) AS INTEGER)
 FROM counts ORDER BY film_count DESC, actor_name LIMIT 100
 """
 
+RELEASE_CLASHES_SQL = f"""
+WITH {STAR_ROWS_CTE},
+films AS (SELECT sk_film_release, movie_title, date_actual AS release_date, date_trunc('week', date_actual) AS week,
+                 list_distinct({list_items_sql('genres')}) AS genre_set
+          FROM star WHERE day_offset >= 0),
+pairs AS (SELECT a.sk_film_release, b.sk_film_release AS rival, len(list_intersect(a.genre_set, b.genre_set)) AS shared
+          FROM films a JOIN films b ON a.week = b.week AND a.sk_film_release <> b.sk_film_release
+          WHERE list_has_any(a.genre_set, b.genre_set))
+SELECT f.sk_film_release, any_value(f.movie_title), any_value(f.release_date), count(p.rival),
+       first(p.rival ORDER BY p.shared DESC, p.rival)
+FROM films f LEFT JOIN pairs p USING (sk_film_release) GROUP BY 1
+"""
+
+RELEASE_SLATE_HISTORY_SQL = """
+WITH days AS (SELECT CAST(unnest(generate_series(min(valid_from_uda), max(valid_from_uda), INTERVAL 1 DAY)) AS DATE) AS t
+              FROM release_history),
+     expected AS (SELECT t, release_date FROM days JOIN release_history
+                    ON valid_from_uda <= t AND (valid_to_uda IS NULL OR valid_to_uda >= t)
+                  WHERE imdb_id_ref IS NOT NULL
+                  QUALIFY row_number() OVER (PARTITION BY t, imdb_id_ref ORDER BY valid_from_uda DESC, release_date DESC) = 1)
+SELECT t AS known_on, strftime(release_date, '%Y-%m') AS release_month, count(*) AS film_count
+FROM expected WHERE release_date >= t GROUP BY 1, 2
+"""
+
 UPCOMING_RELEASES_REPORT_SQL = f"""
 WITH {STAR_ROWS_CTE},
 top AS (SELECT sk_film_release, movie_title, date_actual AS release_date, poster_url, genres,
