@@ -115,15 +115,13 @@ def _slopes(net: ByteNetwork, windows: np.ndarray, truth: np.ndarray) -> list[np
 def fit_language(labelled: DataFrame, seed: int = 0) -> ByteNetwork | None:
     """A network from rows (doc_id, text, lang); None where no row has both text and language.
 
-    It learns from at most ``SAMPLE_PER_LANGUAGE`` rows of each language, chosen by a hash of doc_id, and four windows'
-    length of each, from a random place.
+    It learns from the whole texts of at most ``SAMPLE_PER_LANGUAGE`` rows of each language, chosen by a hash of doc_id, which the
+    driver holds at once.
     """
-    size = 4 * WINDOW
     sample = bounded_sample(labelled, "lang", SAMPLE_PER_LANGUAGE, seed).select("doc_id")
-    at = F.pmod(F.xxhash64("doc_id", F.lit(seed + 1)), F.greatest(F.length("text") - size, F.lit(1))) + 1
-    rows = sorted(labelled.where("length(text) > 0 and lang is not null").join(sample, "doc_id", "left_semi").select(
-        "lang", "doc_id", F.substring("text", at.cast("int"), F.lit(size)).alias("piece")).collect())
-    return train([r.piece.encode() for r in rows], [r.lang for r in rows], seed=seed) if rows else None
+    rows = sorted(labelled.where("length(text) > 0 and lang is not null").join(sample, "doc_id", "left_semi")
+                  .select("lang", "doc_id", "text").collect())
+    return train([r.text.encode() for r in rows], [r.lang for r in rows], seed=seed) if rows else None
 
 
 def with_language(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:

@@ -24,6 +24,11 @@ SAMPLE_PER_LABEL = 1_500
 LEVEL = 3
 
 
+def pieces_of(text: bytes) -> list[bytes]:
+    """The whole text in pieces of ``PIECE`` bytes."""
+    return [text[at:at + PIECE] for at in range(0, len(text), PIECE)]
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """Two dictionaries and the logistic curve over the two features of :meth:`features`."""
@@ -54,7 +59,7 @@ class QualityModel:
         found = np.full((len(texts), 2), np.nan)
         for i, text in enumerate(texts):
             if text:
-                pieces = [text[at:at + PIECE] for at in range(0, len(text), PIECE)]
+                pieces = pieces_of(text)
                 good, bad = (sum(len(tool.compress(p)) for p in pieces) for tool in tools)
                 found[i] = (bad - good) / (bad + good), np.log((good + bad) / 2 / len(text))
         return found
@@ -68,23 +73,22 @@ class QualityModel:
 def fit_quality(docs: DataFrame, labels: DataFrame, seed: int = 0) -> QualityModel:
     """A model from the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, quality) marks good 1 or bad 0.
 
-    It learns from at most ``SAMPLE_PER_LABEL`` documents of each label, chosen by a hash of doc_id, and from one random
-    piece of ``PIECE`` characters of each.  Rows with null text or another label are passed over.
+    It learns from the whole texts of at most ``SAMPLE_PER_LABEL`` documents of each label, chosen by a hash of doc_id, which the
+    driver holds at once.  Rows with null or empty text or another label are passed over.
     The curve follows the share of good rows among all labels, so a score is the chance that a text is good.
     Where a label has no rows, every text scores one half and the model isn't ``fitted``.
     """
     labels = labels.where("quality in (0, 1)")
     sample = bounded_sample(labels, "quality", SAMPLE_PER_LABEL, seed)
-    at = F.pmod(F.xxhash64("doc_id", F.lit(seed + 1)), F.greatest(F.length("text") - PIECE, F.lit(1))) + 1
-    rows = sorted(docs.select("doc_id", "text").where("length(text) > 0").join(sample, "doc_id").select(
-        "quality", "doc_id", F.substring("text", at.cast("int"), F.lit(PIECE)).alias("piece")).collect())
-    pieces = {label: [r.piece.encode() for r in rows if r.quality == label] for label in (0, 1)}
-    if not all(pieces.values()):
+    rows = sorted(docs.select("doc_id", "text").where("length(text) > 0").join(sample, "doc_id")
+                  .select("quality", "doc_id", "text").collect())
+    texts = {label: [r.text.encode() for r in rows if r.quality == label] for label in (0, 1)}
+    if not all(texts.values()):
         return QualityModel(b"", b"")
     # Two thirds build the dictionaries and the others the curve; a single row does both.
-    model = QualityModel(*(_dictionary([p for i, p in enumerate(pieces[label]) if i % 3 or len(pieces[label]) < 3])
+    model = QualityModel(*(_dictionary([p for i, t in enumerate(texts[label]) if i % 3 or len(texts[label]) < 3 for p in pieces_of(t)])
                            for label in (1, 0)))
-    held = {label: [p for i, p in enumerate(pieces[label]) if not i % 3] for label in (0, 1)}
+    held = {label: texts[label][::3] for label in (0, 1)}
     y = np.repeat([0.0, 1.0], [len(held[0]), len(held[1])])
     good = labels.agg(F.avg("quality")).first()[0]
     return replace(model, **_logistic(model.features(held[0] + held[1]), y, good))
