@@ -9,13 +9,14 @@ different texts are dropped, and so are lines that recur word for word in as man
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.tables import connected_components, saved, small_side
 
 DEPTH = 3
-VARIABLE = "<*>"
+# Tokens are compared by their hashes; this one stands for every token that holds a digit.
+VARIABLE = 0
 # A template says something from so many fixed tokens on.
 MIN_FIXED = 2
 # How near copies of a text are told: words in a run, share of equal runs, hashes kept and hashes searched.
@@ -34,17 +35,19 @@ def without_recurring_lines(docs: DataFrame, min_docs: int = 10, min_tokens: int
     tokens stay, as do all others, in their order.  A null text stays null with no lines; an empty one has one empty line.
     Repeated rows repeat their result; other columns are ignored.
     """
-    def masked(tokens: Column) -> Column:
-        return F.transform(tokens, lambda t: F.when(t.rlike("[0-9]"), VARIABLE).otherwise(t))
+    def hashed(words: Column) -> Column:
+        return F.transform(words, lambda t: F.when(t.rlike("[0-9]"), F.lit(VARIABLE).cast("long")).otherwise(F.xxhash64(t)))
+
+    def lines_of(rows: DataFrame) -> DataFrame:
+        # Lines are split within the array, so that the filter on their words does not split them a second time.
+        line = F.transform(F.split("text", "\n"), lambda t: F.struct(
+            F.xxhash64(t).alias("line_key"), F.split(F.trim(t), r"\s+").alias("words")))
+        return (rows.select("source", F.inline(line)).where(F.size("words") >= min_tokens)
+                .withColumn("leaf", F.xxhash64(F.size("words"), hashed(F.slice("words", 1, DEPTH))))
+                .withColumn("wanted", F.when(F.size("words") >= long_tokens, min_docs_long).otherwise(min_docs)))
 
     texts = docs.select("doc_id", "text").withColumn("source", F.xxhash64("text"))
-    split = (texts.select("source", F.explode(F.split("text", "\n")).alias("line"))
-             .select("source", F.xxhash64("line").alias("line_key"), F.split(F.trim("line"), r"\s+").alias("tokens"))
-             .where(F.size("tokens") >= min_tokens)
-             .withColumn("leaf", F.xxhash64(F.size("tokens"), masked(F.slice("tokens", 1, DEPTH)))))
-    split = split.withColumn("tokens", masked(F.col("tokens"))).withColumn("pattern", F.xxhash64("tokens"))
-    split = split.withColumn("wanted", F.when(F.size("tokens") >= long_tokens, min_docs_long).otherwise(min_docs))
-    lines = saved(split.select("leaf", "pattern", "line_key", "source", "wanted").distinct())
+    lines = saved(lines_of(texts).select("leaf", "line_key", "source", "wanted").distinct())
 
     def in_enough(rows: DataFrame, key: str) -> DataFrame:
         return (rows.select(key, "source", "wanted").distinct().groupBy(key, "wanted").agg(F.count("*").alias("n"))
@@ -52,22 +55,32 @@ def without_recurring_lines(docs: DataFrame, min_docs: int = 10, min_tokens: int
 
     leaves = small_side(in_enough(lines, "leaf"))
     lines = saved(lines.join(leaves, "leaf"))
+    # The tokens of each different line are read once, from one of the texts that have it.
+    tellers = small_side(lines.groupBy("line_key").agg(F.min("source").alias("source")).select("source").distinct())
+    told = saved(lines_of(texts.join(tellers, "source", "left_semi")).join(leaves, "leaf")
+                 .select("leaf", "wanted", "line_key", hashed(F.col("words")).alias("tokens"))
+                 .withColumn("pattern", F.xxhash64("tokens")).dropDuplicates(["line_key"]))
+    kinds = saved(told.drop("line_key").dropDuplicates(["pattern"]))
+    lines = saved(lines.join(small_side(told.select("line_key", "pattern")), "line_key"))
     holders = small_side(lines.select("source").distinct())
     family = small_side(near_copies(texts.join(holders, "source", "left_semi")))
 
     def by_family(rows: DataFrame) -> DataFrame:
         return rows.join(family, "source", "left").withColumn("source", F.coalesce("family", "source")).drop("family")
 
-    # The words of each different line, numbers aside, are kept once, not for every text that has it.
+    # A text with one pattern in a leaf is counted with the pattern; only one with several there votes by itself, once a token.
     full = saved(by_family(lines.select("leaf", "pattern", "source", "wanted")).distinct())
-    kinds = saved(split.join(leaves, "leaf").groupBy("leaf", "pattern", "wanted").agg(F.first("tokens").alias("tokens")))
+    several = F.when(F.count("*").over(Window.partitionBy("leaf", "source")) > 1, F.col("source"))
     place = ["leaf", "at", "token"]
-    votes = (full.join(kinds, ["leaf", "pattern", "wanted"]).select("leaf", "source", "wanted", F.posexplode("tokens").alias("at", "token")).where(F.col("token") != VARIABLE)
-             .distinct().groupBy(*place, "wanted").agg(F.count("*").alias("n")).where("n >= wanted").drop("wanted"))
+    votes = (full.select("pattern", several.alias("several")).groupBy("pattern", "several").agg(F.count("*").alias("n"))
+             .join(kinds, "pattern").select("leaf", "wanted", "several", "n", F.posexplode("tokens").alias("at", "token"))
+             .where(F.col("token") != VARIABLE).groupBy(*place, "wanted", "several")
+             .agg(F.when(F.col("several").isNull(), F.sum("n")).otherwise(1).alias("n"))
+             .groupBy(*place, "wanted").agg(F.sum("n").alias("n")).where("n >= wanted").drop("wanted"))
     known = (kinds.select("leaf", "pattern", F.posexplode("tokens").alias("at", "token")).join(votes, place)
-             .groupBy("leaf", "pattern").agg(F.collect_list(F.struct("at", "token", "n")).alias("known")))
+             .groupBy("leaf", "pattern").agg(F.sort_array(F.collect_list(F.struct("at", "token", "n"))).alias("known")))
     least = F.explode(F.expr("transform(sequence(0, int(log2(array_max(known.n) / wanted))), k -> wanted * shiftleft(1L, k))"))
-    fixed = F.array_sort(F.filter("known", lambda t: t["n"] >= F.col("least")))
+    fixed = F.filter("known", lambda t: t["n"] >= F.col("least"))
     templates = (known.join(kinds.select("leaf", "pattern", "wanted", F.size(F.filter("tokens", lambda t: t != VARIABLE)).alias("words")), ["leaf", "pattern"])
                  .select("leaf", "pattern", "words", "known", least.alias("least")).withColumn("fixed", fixed)
                  .where(F.size("fixed") >= F.greatest(F.lit(MIN_FIXED), alike * F.col("words")))
@@ -97,10 +110,11 @@ def near_copies(texts: DataFrame) -> DataFrame:
     ``SKETCH`` smallest hashes of both, which are all runs of a shorter text; chains of near copies are one family.
     Each text is held against the first one under each of its ``KEYS`` smallest hashes, so the work grows with the texts alone.
     """
-    words = F.split(F.lower(F.trim("text")), r"\s+")
-    runs = F.expr(f"transform(sequence(1, greatest(size(words) - {RUN - 1}, 1)), i -> xxhash64(slice(words, i, {RUN})))")
+    words = F.transform(F.split(F.lower(F.trim("text")), r"\s+"), lambda word: F.xxhash64(word))
+    runs = F.transform("words", lambda word, i: F.xxhash64(word, *(F.get("words", i + k) for k in range(1, RUN))))
+    whole = F.slice(runs, 1, F.greatest(F.size("words") - (RUN - 1), F.lit(1)))
     sketches = saved(texts.select("source", words.alias("words")).select(
-        "source", F.slice(F.array_sort(F.array_distinct(runs)), 1, SKETCH).alias("sketch")).dropDuplicates(["source"]))
+        "source", F.slice(F.sort_array(F.array_distinct(whole)), 1, SKETCH).alias("sketch")).dropDuplicates(["source"]))
     posts = sketches.select("source", F.size("sketch").alias("keys"), F.explode(F.slice("sketch", 1, KEYS)).alias("value"))
     firsts = small_side(posts.groupBy("value").agg(F.min("source").alias("first"), F.count("*").alias("n")).where("n > 1"))
     # Near copies share most of their smallest hashes, so a pair that meets under only one of several is passed over.
