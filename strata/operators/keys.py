@@ -105,22 +105,26 @@ def attach_keys(rows: DataFrame, existing: DataFrame, business_key: str, key_col
 
 
 def keys_over_loads(presence: DataFrame, existing: DataFrame, business_key: str, key_col: str, load_col: str,
-                    loads: Sequence, order: Sequence[Column]) -> DataFrame:
+                    loads: Sequence, order: Sequence[Column], until_col: str | None = None) -> DataFrame:
     """``presence`` with the ``key_col`` that each business key has in each load, as :func:`assign_keys` would give it load by load.
 
     ``presence`` holds one row per load and business key, ``loads`` all loads in order, and ``existing`` the table before the first.
+    With ``until_col`` a row stands for every load from its ``load_col`` up to, but not including, that column's.
     A key stays as long as its business key is in every load.  One that is new, or returns after an absence, gets the next number above the largest key
     of the load before, in ``order`` among the new ones.
 
     All new keys are numbered in one go, by load and ``order``.  The number that each load starts from depends on which keys
     were left in the load before; that takes one number per pair of loads, which is all the driver sees.
     """
-    at = F.array_position(F.array(*(F.lit(load) for load in loads)), F.col(load_col))
+    every = F.array(*(F.lit(load) for load in loads))
+    at = F.array_position(every, F.col(load_col))
+    to = F.size(F.filter(every, lambda load: load < F.col(until_col))).cast("long") if until_col else at
     by_key = Window.partitionBy(business_key).orderBy("_at")
-    rows = presence.withColumn("_at", at).withColumn("_begins", F.coalesce(F.col("_at") - F.lag("_at").over(by_key) > 1, F.lit(True)).cast("int"))
+    reached = F.max("_to").over(by_key.rowsBetween(Window.unboundedPreceding, -1))
+    rows = presence.withColumns({"_at": at, "_to": to}).withColumn("_begins", F.coalesce(F.col("_at") - reached > 1, F.lit(True)).cast("int"))
     rows = rows.withColumn("_stay", F.sum("_begins").over(by_key)).checkpoint(eager=True)
-    ends = rows.groupBy(business_key, "_stay").agg(F.max("_at").alias("_last"))
-    stays = (rows.where("_begins = 1").drop(load_col, "_begins").withColumnRenamed("_at", "_first").join(ends, [business_key, "_stay"])
+    ends = rows.groupBy(business_key, "_stay").agg(F.max("_to").alias("_last"))
+    stays = (rows.where("_begins = 1").drop(load_col, "_to", "_begins").withColumnRenamed("_at", "_first").join(ends, [business_key, "_stay"])
              .join(existing.select(business_key, F.col(key_col).alias("_known")), business_key, "left")
              .withColumn("_known", F.when(F.col("_first") == 1, F.col("_known"))))
     new = dense_sequence(stays.where("_known is null"), [F.col("_first"), *order], "_number")
@@ -138,4 +142,4 @@ def keys_over_loads(presence: DataFrame, existing: DataFrame, business_key: str,
     shift = F.element_at(F.array(*(F.lit(base[i] - before.get(i, 0)).cast("long") for i in range(1, len(base)))), F.col("_first").cast("int"))
     keyed = (known.select(business_key, "_stay", F.col("_known").cast("long").alias(key_col))
              .unionByName(new.select(business_key, "_stay", (F.col("_number") + shift).alias(key_col))))
-    return rows.join(keyed, [business_key, "_stay"]).drop("_at", "_begins", "_stay")
+    return rows.join(keyed, [business_key, "_stay"]).drop("_at", "_to", "_begins", "_stay")

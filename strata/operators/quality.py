@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.spans import repeats_by_day
 from strata.sources import schemas
 from strata.sources.tables import TableStore, align_by_name
 
@@ -94,13 +95,15 @@ def duplicate_rows(df: DataFrame, job_name: str, stage: str, target_table: str)
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str], job_name: str, stage: str,
-                   target_table: str, per: str | None = None) -> DataFrame:
+                   target_table: str, per: str | None = None, days: Sequence[_dt.date] | None = None) -> DataFrame:
     """``Duplicate Key Check`` over ``keys``; the message names them as a list.
 
     With ``per`` each of its values is checked by itself and has its own row, with the value after the job's name.
+    With ``days`` as well, rows hold for spans of days (:mod:`strata.operators.spans`) and each of these days is checked, under the name ``per``.
     """
     job = F.concat_ws(" ", F.lit(job_name), F.col(per).cast("string")) if per else job_name
-    return _duplicate_row(duplicate_surplus(df, keys, per), list(keys), job, stage, target_table)
+    surplus = repeats_by_day(df, keys, days, per).withColumnRenamed("repeats", "surplus") if days else duplicate_surplus(df, keys, per)
+    return _duplicate_row(surplus, list(keys), job, stage, target_table)
 
 
 def duplicate_audit(df: DataFrame, key_lists: Sequence[Sequence[str]], job_name: str, stage: str, target_table: str) -> list[DataFrame]:
