@@ -110,13 +110,15 @@ def duplicate_audit(df: DataFrame, key_lists: Sequence[Sequence[str]], job_name:
     """The duplicate row check of a table and one duplicate key check for each of ``key_lists``, from a single scan.
 
     The table is grouped by all of these column lists at once (grouping sets), and each one's surplus is read from the few sums.
+    Rows are dealt out in even portions first: a task that groups a whole file block would need memory for all different rows in it.
     """
     columns = df.columns
     lists = [columns, *(list(keys) for keys in key_lists)]
     # A column that is left out of a list sets its bit in the grouping id, the last column the lowest.
     ids = [sum(1 << i for i, c in enumerate(reversed(columns)) if c not in keys) for keys in lists]
     sets = [[F.col(c) for c in keys] for i, keys in enumerate(lists) if ids.index(ids[i]) == i]
-    sums = (df.groupingSets(sets, *columns).agg(F.grouping_id().alias("_list"), F.count(F.lit(1)).alias("_n"))
+    portions = df.hint("rebalance", *lists[-1])
+    sums = (portions.groupingSets(sets, *columns).agg(F.grouping_id().alias("_list"), F.count(F.lit(1)).alias("_n"))
             .groupBy("_list").agg(F.sum(F.col("_n") - 1).alias("_surplus")).checkpoint(eager=True))
 
     def figures(i: int) -> DataFrame:

@@ -68,6 +68,20 @@ def test_one_scan_gives_all_duplicate_checks(spark):
     assert [(r.check_status, r.actual_1) for r in empty] == [("PASS", 0)] * 2
 
 
+def test_audit_groups_portions_not_whole_file_blocks(spark, sf0001, monkeypatch):
+    """The first grouping stands on rows that were dealt out, so its memory doesn't grow with the files."""
+    rows, plans = spark.read.parquet(os.path.join(sf0001, "release_snapshots.parquet")), []
+    checkpoint = type(rows).checkpoint
+
+    def noted(self, eager=True):
+        plans.append(self._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(self, eager)
+
+    monkeypatch.setattr(type(rows), "checkpoint", noted)
+    quality.duplicate_audit(rows, [["snapshot_date", "uk_release_id"]], "job", "Landing", "release_snapshots")
+    assert len(plans) == 1 and plans[0].rindex("Exchange") > plans[0].rindex("HashAggregate")
+
+
 def test_audit_logs_every_check_and_goes_on(spark, sf0001):
     store = work_store(spark, "audit")
     rows = warehouse_quality_audit(spark, sf0001, store).collect()
